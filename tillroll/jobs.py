@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import BY_CODE, BY_NAME
 from tillroll.operators import diagnostics, metrics, present, promo_plan, rankings, summaries
-from tillroll.plans import report
+from tillroll.plans import refresh, report
 from tillroll.plans.report import landed
 from tillroll.session import output_path, scratch_path
 from tillroll.sinks import tables as sinks
@@ -354,6 +354,16 @@ def plan_project_detail(spark: SparkSession, tables_dir: str, projid: str | None
     return promo_plan.plan_project_detail(plan, projid)
 
 
+def refresh_daily_metrics(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the daily shop metrics up to date with the loads in ``tables_dir``.
+
+    The maintained table defaults to one per source folder under the output root.
+    """
+    target = target or output_path(spark, "daily_metrics", tables_dir.rstrip("/").rsplit("/", 1)[-1])
+    pos, loy = _exports(spark, tables_dir)
+    return refresh.refresh_daily_metrics(spark, pos, loy, read_source(spark, tables_dir, DICTIONARY), target)
+
+
 # Contacts -----------------------------------------------------------------------
 
 def scan_semicolon_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
