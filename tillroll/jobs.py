@@ -19,7 +19,7 @@ from tillroll.config import BY_CODE, BY_NAME
 from tillroll.operators import diagnostics, metrics, present, promo_plan, rankings, summaries
 from tillroll.plans import refresh, report
 from tillroll.plans.report import landed
-from tillroll.session import output_path, scratch_path
+from tillroll.session import materialize, output_path, scratch_path
 from tillroll.sinks import tables as sinks
 from tillroll.sources import xml_exports as X
 from tillroll.sources.contacts import parse_contact_lines
@@ -81,7 +81,7 @@ def salvage_xml_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every sales fragment: ok, repaired or rejected (quarantined)."""
     out = output_path(spark, "salvage")
     classified = X.classify_sales_fragments(X.distinct_fragments(read_source(spark, tables_dir, POS)))
-    classified = classified.checkpoint(eager=True)
+    classified = materialize(classified)
     sinks.write_table(X.quarantined_fragments(classified), f"{out}/quarantine")
     return landed(classified.select("file_name", "file_offset", "status"), f"{out}/status")
 

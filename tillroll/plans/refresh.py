@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import metrics
 from tillroll.streaming import incremental as inc
+from tillroll.session import materialize
 
 LOADS = "_processed_loads"
 TABLE = "shop_day_metrics"
@@ -42,7 +43,7 @@ def refresh_daily_metrics(spark: SparkSession, pos_export: DataFrame, loyalty_ex
         current = current.join(log.select("feed", "file_name", "loaded_at"),
                                ["feed", "file_name", "loaded_at"], "left_anti")
         batch_id = (log.agg(F.max(inc.BATCH)).first()[0] or 0) + 1
-    new_loads = current.checkpoint(eager=True)
+    new_loads = materialize(current)
     if not new_loads.take(1):
         return inc.metrics_table(spark, target, TABLE, COLUMNS)
 
@@ -52,7 +53,7 @@ def refresh_daily_metrics(spark: SparkSession, pos_export: DataFrame, loyalty_ex
 
     lines = inc.land_sales_batch(of_feed(pos_export, "sales"), target, batch_id)
     discounts = inc.land_loyalty_batch(of_feed(loyalty_export, "loyalty"), target, batch_id)
-    days = inc.touched_days(lines, discounts).checkpoint(eager=True)
+    days = materialize(inc.touched_days(lines, discounts))
     inc.recompute_days(spark, target, days, dictionary, metrics.shop_day_metrics_by_receipt_key, TABLE)
     inc.write_batch(new_loads, log_path, batch_id)
     return inc.metrics_table(spark, target, TABLE, COLUMNS)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import BY_CODE, BY_NAME, ReportConfig
@@ -18,6 +19,7 @@ from tillroll.operators import facts as facts_ops
 from tillroll.operators import metrics, present, rankings, summaries
 from tillroll.sinks.tables import read_table, run_stamp, write_bundle, write_by_shop, write_table
 from tillroll.sources import xml_exports as X
+from tillroll.session import materialize
 
 
 def landed(df: DataFrame, path: str) -> DataFrame:
@@ -35,18 +37,26 @@ class Landed:
 def land_receipt_lines(pos_export: DataFrame, out: str) -> DataFrame:
     """Land the sales export: ``out/receipt_lines`` and ``out/receipt_quarantine``.
 
-    Fragments are parsed once into a checkpoint, then split into lines and the
-    quarantine of unreadable fragments.
+    Fragments are parsed once and kept (memory, spilling to disk) while both
+    outputs are written; a lost executor recomputes its share from the export.
     """
-    classified = X.classify_sales_fragments(X.distinct_fragments(pos_export)).checkpoint(eager=True)
-    write_table(X.quarantined_fragments(classified), f"{out}/receipt_quarantine")
-    return landed(X.receipt_lines_from_classified(classified), f"{out}/receipt_lines")
+    classified = X.classify_sales_fragments(X.distinct_fragments(pos_export), keep_text_of_rejected_only=True)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(X.quarantined_fragments(classified), f"{out}/receipt_quarantine")
+        return landed(X.receipt_lines_from_classified(classified), f"{out}/receipt_lines")
+    finally:
+        classified.unpersist()
 
 
 def land_discount_lines(loyalty_export: DataFrame, out: str) -> DataFrame:
     """Land the loyalty export strictly: fail, writing nothing, on malformed XML."""
-    X.require_well_formed(loyalty_export)
-    return landed(X.discount_lines(loyalty_export), f"{out}/discount_lines")
+    parsed = X.parse_loyalty_fragments(X.distinct_fragments(loyalty_export)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        X.require_valid(parsed)
+        return landed(X.discount_lines_from_parsed(parsed), f"{out}/discount_lines")
+    finally:
+        parsed.unpersist()
 
 
 def land_exports(pos_export: DataFrame, loyalty_export: DataFrame, out: str) -> Landed:
@@ -75,7 +85,7 @@ def enriched_table(facts: DataFrame, out: str, cfg: ReportConfig = BY_NAME,
 
 def report_datasets(enriched: DataFrame, cfg: ReportConfig = BY_NAME) -> dict[str, DataFrame]:
     """The bundle of the named report: detail, two summaries and three rankings."""
-    series = summaries.promo_series(enriched, cfg).checkpoint(eager=True)
+    series = materialize(summaries.promo_series(enriched, cfg))
     key = cfg.promo_key
     shares = summaries.with_turnover_share(series.select(key, "sales"), key)
     return {
@@ -119,7 +129,7 @@ def promo_report_by_code(spark: SparkSession, pos_export: DataFrame, loyalty_exp
     joined = joined_table(pos_export, loyalty_export, out)
     enriched = by_code_enriched(joined, out)
     cfg = BY_CODE
-    series = summaries.promo_series(enriched, cfg).checkpoint(eager=True)
+    series = materialize(summaries.promo_series(enriched, cfg))
     shares = summaries.with_turnover_share(series.select(cfg.promo_key, "sales"), cfg.promo_key)
     for name, df in {
         "top_share": rankings.top_by_share(shares, cfg.promo_key, cfg.top_share),

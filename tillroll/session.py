@@ -49,9 +49,16 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "tillroll-" + uuid.uuid4().hex, *parts])
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh checkpoint-folder path and read it back.
+
+    This cuts lineage like a reliable checkpoint, but computes ``df`` in a single
+    pass (an eager ``checkpoint()`` runs its input twice) and leaves a columnar
+    table later scans can prune.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:

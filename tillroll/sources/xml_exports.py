@@ -60,11 +60,9 @@ DISCOUNT_SCHEMA = _text_struct(DISCOUNT_ATTRS)
 
 # One <discount> start tag at any depth; quoted attribute values may hold '>'.
 DISCOUNT_TAG = r"""<discount(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
-_ATTRS = r"""(\s+[^\s=/>]+\s*=\s*("[^"]*"|'[^']*'))*\s*"""
-# The whole fragment is one self-closing <purchase .../> element.
-SELF_CLOSING_PURCHASE = r"^<purchase" + _ATTRS + r"/>$"
-PURCHASE_START = r"<purchase[\s/>]"
-PURCHASE_END = r"</purchase\s*>"
+# The fragment starts with a <purchase> start tag and ends with its end tag.
+PURCHASE_START_AT_HEAD = r"^<purchase[\s/>]"
+PURCHASE_END_AT_TAIL = r"^purchase\s*>$"
 
 RECEIPT_LINE_COLUMNS = [
     "oper_day", "shop", "till", "shift", "receipt_no", "fiscal_doc", "receipt_total", "receipt_discount",
@@ -83,20 +81,34 @@ def distinct_fragments(export: DataFrame) -> DataFrame:
     return export.select("file_name", "file_offset", "loaded_at", "xml").dropDuplicates(list(FRAGMENT_ID))
 
 
+def _occurrences(x: Column, token: str) -> Column:
+    """How often ``token`` occurs in ``x`` (plain substring search, no regex)."""
+    return (F.length(x) - F.length(F.replace(x, F.lit(token), F.lit("")))) / len(token)
+
+
 def _single_purchase(x: Column) -> Column:
-    """The trimmed text holds exactly one <purchase> element and nothing after it."""
-    starts = F.size(F.regexp_extract_all(x, F.lit(PURCHASE_START), F.lit(0)))
-    ends = F.size(F.regexp_extract_all(x, F.lit(PURCHASE_END), F.lit(0)))
-    closed = (ends == 1) & x.rlike(PURCHASE_END + "$")
-    return x.startswith("<purchase") & (starts == 1) & (closed | ((ends == 0) & x.rlike(SELF_CLOSING_PURCHASE)))
+    """The trimmed text holds exactly one <purchase> element and nothing after it.
+
+    Together with a successful parse of the first element this rejects a second
+    root element or trailing content. Only substring counts and short prefix or
+    suffix checks are used, so the cost stays linear in the text.
+    """
+    opens = _occurrences(x, "<purchase")
+    closes = _occurrences(x, "</purchase")
+    head_ok = F.substring(x, 1, 10).rlike(PURCHASE_START_AT_HEAD)
+    closed = (closes == 1) & F.substring_index(x, "</", -1).rlike(PURCHASE_END_AT_TAIL)
+    self_closed = (closes == 0) & (_occurrences(x, "<") == 1) & x.endswith("/>")
+    return head_ok & (opens == 1) & (closed | self_closed)
 
 
-def classify_sales_fragments(fragments: DataFrame) -> DataFrame:
+def classify_sales_fragments(fragments: DataFrame, keep_text_of_rejected_only: bool = False) -> DataFrame:
     """Parse each sales fragment once, repairing bare ampersands when needed.
 
     Adds ``status`` ('ok', 'repaired' or 'rejected') and ``purchase``, the parsed
     element (NULL when rejected). The repaired text is parsed only for the few
-    fragments that failed as written and hold a bare ``&``.
+    fragments that failed as written and hold a bare ``&``. With
+    ``keep_text_of_rejected_only`` the ``xml`` text is kept for rejected
+    fragments only (the quarantine needs it; readable ones are fully parsed).
     """
     x = strip_space(F.col("xml"))
     staged = fragments.select(
@@ -110,7 +122,10 @@ def classify_sales_fragments(fragments: DataFrame) -> DataFrame:
     fixed_ok = F.col("_fixed").isNotNull() & F.col(f"_fixed.{CORRUPT}").isNull() & _single_purchase(F.col("_text"))
     status = F.when(F.col("_raw_ok"), "ok").when(fixed_ok, "repaired").otherwise("rejected")
     purchase = F.when(F.col("_raw_ok"), F.col("_raw")).when(fixed_ok, F.col("_fixed"))
-    return staged.select(*fragments.columns, status.alias("status"), purchase.alias("purchase"))
+    out = staged.select(*fragments.columns, status.alias("status"), purchase.alias("purchase"))
+    if keep_text_of_rejected_only:
+        out = out.withColumn("xml", F.when(F.col("status") == "rejected", F.col("xml")))
+    return out
 
 
 def salvage_status(export: DataFrame) -> DataFrame:
@@ -228,7 +243,12 @@ class MalformedExportError(ValueError):
 
 def require_well_formed(export: DataFrame) -> None:
     """Fail when any loyalty fragment is malformed, naming the first one found."""
-    bad = malformed_loyalty_fragments(export).select("file_name", "file_offset").take(1)
+    require_valid(parse_loyalty_fragments(distinct_fragments(export)))
+
+
+def require_valid(parsed: DataFrame) -> None:
+    """Fail when any already parsed loyalty fragment is not a single purchase element."""
+    bad = parsed.where(~F.col("valid")).select("file_name", "file_offset").take(1)
     if bad:
         raise MalformedExportError(
             f"malformed loyalty fragment in {bad[0]['file_name']} at offset {bad[0]['file_offset']}")

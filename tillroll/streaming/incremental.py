@@ -29,6 +29,7 @@ from tillroll.operators import facts as facts_ops
 from tillroll.operators import metrics
 from tillroll.sinks.tables import write_table
 from tillroll.sources import xml_exports as X
+from tillroll.session import materialize
 
 EXPORT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -82,7 +83,7 @@ def land_sales_batch(fragments: DataFrame, target: str, batch_id: int) -> DataFr
     """Land one batch of sales fragments; returns the batch's new lines."""
     spark = fragments.sparkSession
     classified = X.classify_sales_fragments(_unseen(fragments, spark, target, [LINES, QUARANTINE], batch_id))
-    classified = classified.checkpoint(eager=True)
+    classified = materialize(classified)
     write_batch(X.quarantined_fragments(classified), f"{target}/{QUARANTINE}", batch_id)
     return write_batch(X.receipt_lines_from_classified(classified), f"{target}/{LINES}", batch_id)
 
@@ -93,9 +94,9 @@ def land_loyalty_batch(fragments: DataFrame, target: str, batch_id: int) -> Data
     A malformed fragment raises before anything of the batch is written.
     """
     spark = fragments.sparkSession
-    unseen = _unseen(fragments, spark, target, [DISCOUNTS], batch_id).checkpoint(eager=True)
-    X.require_well_formed(unseen)
-    return write_batch(X.discount_lines(unseen), f"{target}/{DISCOUNTS}", batch_id)
+    parsed = materialize(X.parse_loyalty_fragments(_unseen(fragments, spark, target, [DISCOUNTS], batch_id)))
+    X.require_valid(parsed)
+    return write_batch(X.discount_lines_from_parsed(parsed), f"{target}/{DISCOUNTS}", batch_id)
 
 
 def recompute_days(spark: SparkSession, target: str, days: DataFrame, dictionary: DataFrame,
@@ -121,7 +122,7 @@ def recompute_days(spark: SparkSession, target: str, days: DataFrame, dictionary
     # metric rows; readers drop markers (their key columns are NULL).
     markers = day_set.select(*[F.col(c) if c == "oper_day" else F.lit(None).cast(t).alias(c)
                                for c, t in ((f.name, f.dataType) for f in result.schema.fields)])
-    write_table(result.unionByName(markers).checkpoint(eager=True), f"{target}/{table}",
+    write_table(materialize(result.unionByName(markers)), f"{target}/{table}",
                 partition_by="oper_day", dynamic=True)
 
 

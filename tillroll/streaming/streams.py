@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import metrics
 from tillroll.sources import xml_exports as X
 from tillroll.streaming import incremental as inc
+from tillroll.session import materialize
 
 FEED = "__feed"
 SHOP_DAY_TABLE = "shop_day_metrics"
@@ -72,14 +73,14 @@ def start_day_metrics(spark: SparkSession, sales_dir: str, loyalty_dir: str, dic
                      else (metrics.promo_day_metrics, PROMO_DAY_TABLE))
     sales = export_stream(spark, sales_dir, max_files_per_trigger).withColumn(FEED, F.lit("sales"))
     loyalty = export_stream(spark, loyalty_dir, max_files_per_trigger).withColumn(FEED, F.lit("loyalty"))
-    fixed_dictionary = dictionary.checkpoint(eager=True)
+    fixed_dictionary = materialize(dictionary)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             lines = inc.land_sales_batch(batch.where(F.col(FEED) == "sales").drop(FEED), target, batch_id)
             discounts = inc.land_loyalty_batch(batch.where(F.col(FEED) == "loyalty").drop(FEED), target, batch_id)
-            days = inc.touched_days(lines, discounts).checkpoint(eager=True)
+            days = materialize(inc.touched_days(lines, discounts))
             inc.recompute_days(spark, target, days, fixed_dictionary, metric, table)
         finally:
             batch.unpersist()
