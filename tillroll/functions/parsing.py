@@ -50,15 +50,19 @@ def business_day(c: Column) -> Column:
 
 
 def plain_decimal(c: Column, dtype: T.DecimalType) -> Column:
-    """Trimmed plain decimal text as ``dtype``; commas, ``NaN`` or junk give NULL."""
-    t = strip_space(c)
+    """Trimmed plain decimal text as ``dtype``; commas, ``NaN`` or junk give NULL.
+
+    Attribute values reach us after XML attribute-value normalisation (tabs and
+    line breaks become spaces), so trimming spaces trims all white space.
+    """
+    t = F.trim(c)
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(dtype))
 
 
 def integral_id(c: Column) -> Column:
     """Trimmed integral text (``007``, ``12.0``) as bigint; fractions give NULL."""
-    t = strip_space(c)
-    return F.when(t.rlike(PLAIN_INTEGRAL), F.regexp_replace(t, r"\.0*$", "").try_cast(T.LongType()))
+    t = F.trim(c)
+    return F.when(t.rlike(PLAIN_INTEGRAL), F.substring_index(t, ".", 1).try_cast(T.LongType()))
 
 
 def display_day(c: Column) -> Column:

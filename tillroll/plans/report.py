@@ -40,13 +40,13 @@ def land_receipt_lines(pos_export: DataFrame, out: str) -> DataFrame:
     Fragments are parsed once and kept (memory, spilling to disk) while both
     outputs are written; a lost executor recomputes its share from the export.
     """
-    classified = X.classify_sales_fragments(X.distinct_fragments(pos_export), keep_text_of_rejected_only=True)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = X.sales_landing_rows(X.classify_sales_fragments(X.distinct_fragments(pos_export)))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(X.quarantined_fragments(classified), f"{out}/receipt_quarantine")
-        return landed(X.receipt_lines_from_classified(classified), f"{out}/receipt_lines")
+        write_table(X.quarantine_of_landing_rows(rows), f"{out}/receipt_quarantine")
+        return landed(X.lines_of_landing_rows(rows), f"{out}/receipt_lines")
     finally:
-        classified.unpersist()
+        rows.unpersist()
 
 
 def land_discount_lines(loyalty_export: DataFrame, out: str) -> DataFrame:

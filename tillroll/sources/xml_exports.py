@@ -60,6 +60,8 @@ DISCOUNT_SCHEMA = _text_struct(DISCOUNT_ATTRS)
 
 # One <discount> start tag at any depth; quoted attribute values may hold '>'.
 DISCOUNT_TAG = r"""<discount(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# Comments and CDATA sections, where a bare '&' is allowed.
+MARKUP_SECTIONS = r"<!--[\s\S]*?-->|<!\[CDATA\[[\s\S]*?\]\]>"
 # The fragment starts with a <purchase> start tag and ends with its end tag.
 PURCHASE_START_AT_HEAD = r"^<purchase[\s/>]"
 PURCHASE_END_AT_TAIL = r"^purchase\s*>$"
@@ -77,8 +79,25 @@ QUARANTINE_COLUMNS = ["file_name", "file_offset", "xml"]
 
 
 def distinct_fragments(export: DataFrame) -> DataFrame:
-    """One row per ``(file_name, file_offset)``; repeated loads are exact copies."""
-    return export.select("file_name", "file_offset", "loaded_at", "xml").dropDuplicates(list(FRAGMENT_ID))
+    """One row per ``(file_name, file_offset)``.
+
+    Rows sharing that key are exact copies (retried loads), so a plain
+    ``distinct`` over the fragment columns removes them. It plans as a hash
+    aggregate that drops copies on the map side before the shuffle, where
+    ``dropDuplicates`` would sort every fragment's text to keep a first row.
+    """
+    return export.select("file_name", "file_offset", "xml").distinct()
+
+
+def parsed_once(parse: Column) -> Column:
+    """Evaluate ``parse`` exactly once per row.
+
+    The optimizer may copy a deterministic expression into every filter and
+    field extraction that reads its result, which for ``from_xml`` means parsing
+    the same text many times. Exploding a one-element array makes the parse a
+    generator output, which is computed once and never copied.
+    """
+    return F.explode(F.array(parse))
 
 
 def _occurrences(x: Column, token: str) -> Column:
@@ -101,31 +120,32 @@ def _single_purchase(x: Column) -> Column:
     return head_ok & (opens == 1) & (closed | self_closed)
 
 
-def classify_sales_fragments(fragments: DataFrame, keep_text_of_rejected_only: bool = False) -> DataFrame:
-    """Parse each sales fragment once, repairing bare ampersands when needed.
+def _needs_repair(text: Column) -> Column:
+    """The text holds a bare ``&`` outside comments and CDATA sections.
+
+    A bare ``&`` there always breaks well-formedness, so such a fragment can only
+    be read after repair, and the text as written need not be parsed at all.
+    """
+    markup_free = F.when(text.contains("<!"), F.regexp_replace(text, MARKUP_SECTIONS, "")).otherwise(text)
+    return has_bare_ampersand(markup_free)
+
+
+def classify_sales_fragments(fragments: DataFrame) -> DataFrame:
+    """Parse each sales fragment once, repairing bare ampersands where needed.
 
     Adds ``status`` ('ok', 'repaired' or 'rejected') and ``purchase``, the parsed
-    element (NULL when rejected). The repaired text is parsed only for the few
-    fragments that failed as written and hold a bare ``&``. With
-    ``keep_text_of_rejected_only`` the ``xml`` text is kept for rejected
-    fragments only (the quarantine needs it; readable ones are fully parsed).
+    element (NULL when rejected). Each fragment is parsed exactly once: as
+    written, or after repair when it holds a bare ``&`` (see :func:`_needs_repair`).
     """
-    x = strip_space(F.col("xml"))
-    staged = fragments.select(
-        "*",
-        x.alias("_text"),
-        F.from_xml(x, SALE_SCHEMA, XML_OPTIONS).alias("_raw"),
-    ).select("*", (_single_purchase(F.col("_text")) & F.col(f"_raw.{CORRUPT}").isNull()).alias("_raw_ok"))
-    repaired = F.when(~F.col("_raw_ok") & has_bare_ampersand(F.col("_text")),
-                      F.from_xml(repair_bare_ampersands(F.col("_text")), SALE_SCHEMA, XML_OPTIONS))
-    staged = staged.select("*", repaired.alias("_fixed"))
-    fixed_ok = F.col("_fixed").isNotNull() & F.col(f"_fixed.{CORRUPT}").isNull() & _single_purchase(F.col("_text"))
-    status = F.when(F.col("_raw_ok"), "ok").when(fixed_ok, "repaired").otherwise("rejected")
-    purchase = F.when(F.col("_raw_ok"), F.col("_raw")).when(fixed_ok, F.col("_fixed"))
-    out = staged.select(*fragments.columns, status.alias("status"), purchase.alias("purchase"))
-    if keep_text_of_rejected_only:
-        out = out.withColumn("xml", F.when(F.col("status") == "rejected", F.col("xml")))
-    return out
+    text = strip_space(F.col("xml"))
+    staged = fragments.select("*", text.alias("_text")).select(
+        "*", _needs_repair(F.col("_text")).alias("_repair"))
+    source = F.when(F.col("_repair"), repair_bare_ampersands(F.col("_text"))).otherwise(F.col("_text"))
+    parsed = staged.select("*", parsed_once(F.from_xml(source, SALE_SCHEMA, XML_OPTIONS)).alias("_parsed"))
+    readable = F.col(f"_parsed.{CORRUPT}").isNull() & _single_purchase(F.col("_text"))
+    status = F.when(readable & ~F.col("_repair"), "ok").when(readable, "repaired").otherwise("rejected")
+    return parsed.select(*fragments.columns, status.alias("status"),
+                         F.when(readable, F.col("_parsed")).alias("purchase"))
 
 
 def salvage_status(export: DataFrame) -> DataFrame:
@@ -133,17 +153,8 @@ def salvage_status(export: DataFrame) -> DataFrame:
     return classify_sales_fragments(distinct_fragments(export)).select("file_name", "file_offset", "status")
 
 
-def receipt_lines_from_classified(classified: DataFrame) -> DataFrame:
-    """Explode readable purchases to one typed row per position, in document order.
-
-    The header is repeated on every line; a position's own ``order`` wins over a
-    header ``order``. A purchase without positions yields no line.
-    """
-    h = F.col("purchase")
-    p = F.col("p")
-    exploded = classified.where(F.col("status") != "rejected").select(
-        "file_name", "file_offset", "purchase", F.posexplode("purchase.positions.position").alias("pos", "p"))
-    return exploded.select(
+def _typed_line_columns(h: Column, p: Column) -> list[Column]:
+    return [
         business_day(h.operDay).alias("oper_day"),
         integral_id(h.shop).alias("shop"),
         integral_id(h.cash).alias("till"),
@@ -165,10 +176,45 @@ def receipt_lines_from_classified(classified: DataFrame) -> DataFrame:
         p.departNumber.alias("depart_number"),
         p.dateCommit.alias("date_commit"),
         p.insertType.alias("insert_type"),
-        "file_name",
-        "file_offset",
+        F.col("file_name"),
+        F.col("file_offset"),
         (F.col("pos") + 1).cast("int").alias("position_index"),
-    )
+    ]
+
+
+def receipt_lines_from_classified(classified: DataFrame) -> DataFrame:
+    """Explode readable purchases to one typed row per position, in document order.
+
+    The header is repeated on every line; a position's own ``order`` wins over a
+    header ``order``. A purchase without positions yields no line.
+    """
+    exploded = classified.where(F.col("status") != "rejected").select(
+        "file_name", "file_offset", "purchase", F.posexplode("purchase.positions.position").alias("pos", "p"))
+    return exploded.select(*_typed_line_columns(F.col("purchase"), F.col("p")))
+
+
+def sales_landing_rows(classified: DataFrame) -> DataFrame:
+    """Typed lines and rejected fragments of one parse, as one flat table.
+
+    Readable purchases give one row per position (``status`` ok or repaired,
+    ``xml`` NULL); each rejected fragment gives one row with its ``xml`` and NULL
+    line columns. Flat rows are cheap to keep in memory while the lines and the
+    quarantine are written from them, unlike the nested parsed elements.
+    """
+    positions = F.when(F.col("status") != "rejected", F.col("purchase.positions.position"))
+    exploded = classified.select("file_name", "file_offset", "status", "purchase",
+                                 F.when(F.col("status") == "rejected", F.col("xml")).alias("xml"),
+                                 F.posexplode_outer(positions).alias("pos", "p"))
+    kept = exploded.where(F.col("pos").isNotNull() | (F.col("status") == "rejected"))
+    return kept.select(*_typed_line_columns(F.col("purchase"), F.col("p")), "status", "xml")
+
+
+def lines_of_landing_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("status") != "rejected").select(*RECEIPT_LINE_COLUMNS)
+
+
+def quarantine_of_landing_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("status") == "rejected").select(*QUARANTINE_COLUMNS)
 
 
 def quarantined_fragments(classified: DataFrame) -> DataFrame:
@@ -184,7 +230,7 @@ def receipt_lines(export: DataFrame) -> DataFrame:
 def parse_loyalty_fragments(fragments: DataFrame) -> DataFrame:
     """Parse loyalty fragments; adds ``purchase`` and ``valid`` (exactly one element)."""
     x = strip_space(F.col("xml"))
-    parsed = fragments.select("*", x.alias("_text"), F.from_xml(x, LOYALTY_SCHEMA, XML_OPTIONS).alias("purchase"))
+    parsed = fragments.select("*", x.alias("_text"), parsed_once(F.from_xml(x, LOYALTY_SCHEMA, XML_OPTIONS)).alias("purchase"))
     valid = _single_purchase(F.col("_text")) & F.col(f"purchase.{CORRUPT}").isNull()
     return parsed.select("*", valid.alias("valid"))
 
