@@ -227,3 +227,11 @@ def test_rounding_removed_before_join_keeps_the_sale(spark, example):
     facts = F_.build_facts_without_rounding(example["lines"], example["discounts"], dictionary, code="RND")
     tea = [r for r in facts.collect() if r.goods_code == 300]
     assert len(tea) == 1 and tea[0].promo_code is None and tea[0].line_amount == Decimal("49.50")
+
+
+def test_display_labels_rename_present_columns_only(example):
+    detail = present.with_display_labels(present.detail_report(example["enriched"]), present.DETAIL_LABELS)
+    assert detail.columns == list(present.DETAIL_LABELS.values())
+    summary = present.with_display_labels(summaries.promo_summary(example["enriched"]).drop("mechanic"),
+                                          present.PROMO_SUMMARY_LABELS)
+    assert summary.columns == ["Код акции", "Сумма продаж по акции", "Число чеков", "Общая сумма скидок"]

@@ -25,6 +25,59 @@ PROMOTED_LINE_COLUMNS = [
     "item_share_of_promo", "avg_promo_price"]
 
 
+# Business labels shown as column headers of the report sheets (Russian), by our
+# column names, in display order: the detail sheet, then the two summaries.
+DETAIL_LABELS = {
+    "oper_day": "Дата",
+    "shop": "Магазин",
+    "promo_name": "Наименование акции",
+    "mechanic": "Механика акции",
+    "fiscal_doc": "Номер чека",
+    "receipt_total": "Сумма чека",
+    "goods_code": "ID Товара:",
+    "goods_name": "Наименование товара",
+    "line_qty": "Количество товара в чеке",
+    "unit_price": "Цена товара (ВЦ) в чеке",
+    "line_discount": "Размер скидки на товар в чеке",
+    "net_unit_price": "Цена товара со скидкой в чеке",
+    "line_amount": "Итого товар со скидкой в чеке",
+    "item_sales": "Итого проданного товара, руб",
+    "item_receipts": "Всего чеков товара, шт",
+    "item_qty": "Количество проданного товара, шт",
+    "promo_sales": "Сумма продаж акции,руб",
+    "promo_receipts": "Всего чеков акции, шт",
+    "shop_sales": "Сумма продаж магазина,руб",
+    "shop_receipts": "Всего чеков магазин",
+    "discount_share": "Доля скидки в цене товара",
+    "promo_share_of_shop": "Доля продаж всех товаров акции",
+    "item_share_of_promo": "Доля продаж товара в акции",
+    "avg_promo_price": "Средняя цена товара акции",
+}
+PROMO_SUMMARY_LABELS = {
+    "promo_name": "Код акции",
+    "mechanic": "Механика акции",
+    "sales": "Сумма продаж по акции",
+    "receipts": "Число чеков",
+    "discount": "Общая сумма скидок",
+}
+PRODUCT_SUMMARY_LABELS = {
+    "goods_name": "Наименование товара",
+    "sales": "Сумма продаж по товару",
+    "qty": "Количество проданного",
+    "avg_price": "Средняя цена",
+    "avg_discount_share": "Доля скидки (%)",
+}
+
+
+def with_display_labels(df: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """Rename columns to their business labels for display; absent columns are ignored.
+
+    This is the last step before a table is shown or exported: the labels are
+    for people, the column names are for code.
+    """
+    return df.withColumnsRenamed({k: v for k, v in labels.items() if k in df.columns})
+
+
 def detail_report(enriched: DataFrame) -> DataFrame:
     """The detail sheet: 24 columns, the day as dd-MM-yyyy, missing names labelled."""
     labelled = {
