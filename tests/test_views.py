@@ -140,3 +140,42 @@ def test_prefix_sum_spans_chunks(spark):
     for i in range(1, 101):
         running += i % 3
         assert got[i] == running
+
+
+def test_receipt_total_mismatch(odd):
+    per = defaultdict(list)
+    for r in odd["b_lines"]:
+        per[(r["file_name"], r["file_offset"])].append(r)
+    expected = []
+    for (name, offset), rs in per.items():
+        total = rs[0]["receipt_total"]
+        amounts = [r["line_amount"] for r in rs if r["line_amount"] is not None]
+        lines_total = sum(amounts) if amounts else None
+        if total != lines_total:
+            diff = None if total is None or lines_total is None else total - lines_total
+            expected.append(tuple(rs[0][k] for k in bf.RECEIPT_KEY) + (rs[0]["fiscal_doc"], name, offset, total,
+                                                                      lines_total, diff, len(rs)))
+    assert_same_rows(rows_of(diagnostics.receipt_total_mismatch(odd["lines"])), expected)
+
+
+def test_after_midnight_discounts(odd):
+    import datetime as dt
+
+    line_keys = {tuple(r[k] for k in bf.LINE_KEY) for r in odd["b_lines"]}
+    receipts = {tuple(r[k] for k in bf.RECEIPT_KEY) for r in odd["b_lines"]}
+    by_key = defaultdict(list)
+    for r in odd["b_lines"]:
+        by_key[tuple(r[k] for k in bf.LINE_KEY)].append(r)
+    expected = []
+    for d in odd["b_disc"]:
+        key = tuple(d[k] for k in bf.LINE_KEY)
+        if key in line_keys or tuple(d[k] for k in bf.RECEIPT_KEY) in receipts or d["oper_day"] is None:
+            continue
+        shifted = (d["oper_day"] - dt.timedelta(days=1),) + key[1:]
+        for line in by_key.get(shifted, []):
+            expected.append((d["oper_day"], shifted[0], d["shop"], d["till"], d["shift"], d["receipt_no"],
+                             d["line_no"], d["goods_code"], d["promo_code"], d["promo_qty"], d["file_name"],
+                             d["file_offset"], d["discount_index"], line["fiscal_doc"], line["file_name"],
+                             line["file_offset"], line["position_index"], line["line_amount"], line["line_discount"]))
+    assert expected, "the sample holds sales after midnight"
+    assert_same_rows(rows_of(diagnostics.after_midnight_discounts(odd["lines"], odd["discounts"])), expected)

@@ -54,15 +54,14 @@ def _kept(spark, tables_dir) -> DataFrame:
     return metrics.without_rounding(_facts(spark, tables_dir, scratch_path(spark)))
 
 
-def _enriched(spark, tables_dir, by_receipt_key: bool = False) -> DataFrame:
-    out = scratch_path(spark)
-    return report.enriched_table(_facts(spark, tables_dir, out), out, by_receipt_key=by_receipt_key)
+def _enriched(spark, tables_dir) -> DataFrame:
+    """Enriched rows planned over the landed facts (views of it need no written copy)."""
+    return metrics.enrich_facts(_facts(spark, tables_dir, scratch_path(spark)))
 
 
 def _enriched_by_code(spark, tables_dir) -> DataFrame:
-    out = scratch_path(spark)
     pos, loy = _exports(spark, tables_dir)
-    return report.by_code_enriched(report.joined_table(pos, loy, out), out)
+    return metrics.enrich_facts(report.joined_table(pos, loy, scratch_path(spark)), BY_CODE)
 
 
 # Landing ------------------------------------------------------------------
@@ -280,23 +279,42 @@ def fiscal_doc_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.fiscal_doc_collisions(lines)
 
 
+def receipt_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported receipts whose header total differs from their lines' sum."""
+    lines = report.land_receipt_lines(read_source(spark, tables_dir, POS), scratch_path(spark))
+    return diagnostics.receipt_total_mismatch(lines)
+
+
+def after_midnight_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discounts lost to the day key: they match a line of the previous business day."""
+    pos, loy = _exports(spark, tables_dir)
+    exp = report.land_exports(pos, loy, scratch_path(spark))
+    return diagnostics.after_midnight_discounts(exp.lines, exp.discounts)
+
+
 # Writers and whole reports --------------------------------------------------
 
+def _landed_enriched(spark, tables_dir) -> DataFrame:
+    """Enriched rows written once, for jobs that read them several times."""
+    out = scratch_path(spark)
+    return report.enriched_table(_facts(spark, tables_dir, out), out)
+
+
 def write_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sinks.write_by_shop(_enriched(spark, tables_dir), output_path(spark, "enriched_by_shop"))
+    return sinks.write_by_shop(_landed_enriched(spark, tables_dir), output_path(spark, "enriched_by_shop"))
 
 
 def republish_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sinks.republish_partitions(_enriched(spark, tables_dir), output_path(spark, "published"))
+    return sinks.republish_partitions(_landed_enriched(spark, tables_dir), output_path(spark, "published"))
 
 
 def write_by_promo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sinks.write_by_promo(_enriched(spark, tables_dir), output_path(spark, "enriched_by_promo"))
+    return sinks.write_by_promo(_landed_enriched(spark, tables_dir), output_path(spark, "enriched_by_promo"))
 
 
 def write_report_bundle(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     run_date = run_date or dt.date.today()
-    datasets = report.report_datasets(_enriched(spark, tables_dir))
+    datasets = report.report_datasets(_landed_enriched(spark, tables_dir))
     return sinks.write_bundle(datasets, output_path(spark, "reports"), run_date)
 
 

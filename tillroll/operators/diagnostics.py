@@ -66,3 +66,45 @@ def fiscal_doc_collisions(lines: DataFrame) -> DataFrame:
                  F.count_distinct("shop").alias("shops"),
                  F.count_distinct("oper_day").alias("days"))
             .where(F.col("receipts") > 1))
+
+
+def receipt_total_mismatch(lines: DataFrame) -> DataFrame:
+    """Exported receipts whose header total differs from the sum of their line amounts.
+
+    Each fragment is one exported receipt, so lines are summed per fragment; a
+    re-exported receipt is checked once per export. A truncated or hand-edited
+    receipt shows here before it distorts the shop turnover, which sums header
+    totals. A NULL on either side counts as a difference.
+    """
+    # The header columns are the same on every line of a fragment, so grouping by
+    # them too keeps one group per fragment and stays a hash aggregate.
+    header = ("file_name", "file_offset", *RECEIPT_KEY, "fiscal_doc", "receipt_total")
+    per_receipt = lines.groupBy(*header).agg(
+        F.sum("line_amount").cast(SUM_MONEY).alias("lines_total"),
+        F.count(F.lit(1)).alias("line_count"))
+    difference = (F.col("receipt_total") - F.col("lines_total")).cast(SUM_MONEY)
+    return (per_receipt.withColumn("difference", difference)
+            .where(~F.col("receipt_total").eqNullSafe(F.col("lines_total")))
+            .select(*RECEIPT_KEY, "fiscal_doc", "file_name", "file_offset", "receipt_total", "lines_total",
+                    "difference", "line_count"))
+
+
+def after_midnight_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Discounts that match no line on their own day but match one on the day before.
+
+    The loyalty export dates a sale after midnight by its calendar day while the
+    sales export keeps the business day, so the day-keyed join drops those
+    discounts. This view finds them and the line they belong to, with the
+    line's amount and discount, to size what the report loses.
+    """
+    orphans = orphan_discounts(lines, discounts).where(~F.col("receipt_found"))
+    shifted = orphans.withColumn("loyalty_day", F.col("oper_day")).withColumn(
+        "oper_day", F.date_sub(F.col("oper_day"), 1))
+    matched_lines = lines.select(*LINE_KEY, "fiscal_doc", "line_amount", "line_discount",
+                                 F.col("file_name").alias("line_file"), F.col("file_offset").alias("line_offset"),
+                                 "position_index")
+    joined = null_safe_join(shifted.drop("receipt_found"), matched_lines, LINE_KEY, "inner")
+    return joined.select(
+        F.col("loyalty_day"), F.col("oper_day").alias("business_day"), "shop", "till", "shift", "receipt_no",
+        "line_no", "goods_code", "promo_code", "promo_qty", "file_name", "file_offset", "discount_index",
+        "fiscal_doc", "line_file", "line_offset", "position_index", "line_amount", "line_discount")
