@@ -235,3 +235,8 @@ def test_display_labels_rename_present_columns_only(example):
     summary = present.with_display_labels(summaries.promo_summary(example["enriched"]).drop("mechanic"),
                                           present.PROMO_SUMMARY_LABELS)
     assert summary.columns == ["Код акции", "Сумма продаж по акции", "Число чеков", "Общая сумма скидок"]
+
+
+def test_percent_label_is_null_when_kept_shares_sum_to_zero(spark):
+    shares = spark.createDataFrame([("A", 0.0), ("B", 0.0)], "promo_name string, share double")
+    assert [r.percent_label for r in rankings.top_by_share(shares).collect()] == [None, None]

@@ -32,8 +32,8 @@ def round_cents_half_even(x: Column) -> Column:
 
 
 def percent_label(x: Column) -> Column:
-    """A percentage with one decimal and a trailing ``%``, e.g. ``79.6%``."""
-    return F.format_string("%.1f%%", x)
+    """A percentage with one decimal and a trailing ``%``, e.g. ``79.6%``; NULL stays NULL."""
+    return F.when(x.isNotNull(), F.format_string("%.1f%%", x))
 
 
 def shop_label(shop: Column) -> Column:
