@@ -172,7 +172,7 @@ def shop_slice(spark: SparkSession, tables_dir: str, shop: int | None = None) ->
         return present.shop_slice(enriched, shop)
     biggest = (enriched.groupBy("shop").agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.desc("n"), F.asc("shop")).limit(1).select("shop"))
-    return enriched.join(F.broadcast(biggest), "shop", "left_semi")
+    return enriched.join(F.broadcast(biggest), "shop", "left_semi").select(*enriched.columns)
 
 
 def filter_by_promo_type(spark: SparkSession, tables_dir: str, mechanics=DEFAULT_MECHANICS) -> DataFrame:
