@@ -1,8 +1,11 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
 Each ``<query>.sql`` file beside the operator modules reads the source tables
-as views named after them (``promo_dictionary``, ``promo_plan``). The tests run
-these statements on DuckDB and compare the Spark queries with them.
+as views named after them (``pos_export``, ``loyalty_export``,
+``promo_dictionary``, ``promo_plan``). Statements over the exports begin with
+the shared ``export_lines.sql`` (and ``export_facts.sql``) common table
+expressions. The tests run these statements on DuckDB and compare the Spark
+queries with them.
 """
 
 from __future__ import annotations
@@ -15,9 +18,36 @@ QUERIES = ("duplicate_dictionary_pairs", "shared_promo_names", "plan_project_ite
            "profile_table")
 
 
-def reference_sql(name: str) -> str:
+# Statements over the exports, with the shared expressions each one starts from.
+EXPORT_QUERIES = {
+    "salvage_xml_records": ("export_lines",),
+    "land_receipt_lines": ("export_lines",),
+    "land_discount_lines": ("export_lines",),
+    "join_lines_discounts": ("export_lines", "export_facts"),
+    "build_facts": ("export_lines", "export_facts"),
+    "item_day_metrics": ("export_lines", "export_facts"),
+    "promo_day_metrics": ("export_lines", "export_facts"),
+    "first_row_per_receipt": ("export_lines", "export_facts"),
+    "shop_day_metrics": ("export_lines", "export_facts"),
+    "shop_day_metrics_by_receipt_key": ("export_lines", "export_facts"),
+    "promo_summary": ("export_lines", "export_facts"),
+    "sales_by_promo": ("export_lines", "export_facts"),
+    "receipts_by_promo": ("export_lines", "export_facts"),
+    "discount_by_promo": ("export_lines", "export_facts"),
+    "orphan_discounts": ("export_lines",),
+    "fiscal_doc_collisions": ("export_lines",),
+    "unlisted_promo_codes": ("export_lines", "export_facts"),
+}
+
+
+def _read(name: str) -> str:
     return (HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def reference_sql(name: str) -> str:
+    parts = [*EXPORT_QUERIES.get(name, ()), name]
+    return "\n".join(_read(p) for p in parts)
+
+
 def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in QUERIES}
+    return {name: reference_sql(name) for name in (*QUERIES, *EXPORT_QUERIES)}
