@@ -18,25 +18,63 @@ QUERIES = ("duplicate_dictionary_pairs", "shared_promo_names", "plan_project_ite
            "profile_table")
 
 
-# Statements over the exports, with the shared expressions each one starts from.
+# Statements over the exports: the shared expressions each one starts from, then the
+# file with its final part. Some queries return what another one does (a stage table
+# holds the facts; the streams and the refresh end equal to their batch queries).
+_L = ("export_lines",)
+_F = ("export_lines", "export_facts")
+_E = ("export_lines", "export_facts", "export_enriched")
+_S = ("export_lines", "export_facts", "export_enriched", "promo_series")
+_C = ("export_lines", "export_facts", "export_enriched_by_code")
 EXPORT_QUERIES = {
-    "salvage_xml_records": ("export_lines",),
-    "land_receipt_lines": ("export_lines",),
-    "land_discount_lines": ("export_lines",),
-    "join_lines_discounts": ("export_lines", "export_facts"),
-    "build_facts": ("export_lines", "export_facts"),
-    "item_day_metrics": ("export_lines", "export_facts"),
-    "promo_day_metrics": ("export_lines", "export_facts"),
-    "first_row_per_receipt": ("export_lines", "export_facts"),
-    "shop_day_metrics": ("export_lines", "export_facts"),
-    "shop_day_metrics_by_receipt_key": ("export_lines", "export_facts"),
-    "promo_summary": ("export_lines", "export_facts"),
-    "sales_by_promo": ("export_lines", "export_facts"),
-    "receipts_by_promo": ("export_lines", "export_facts"),
-    "discount_by_promo": ("export_lines", "export_facts"),
-    "orphan_discounts": ("export_lines",),
-    "fiscal_doc_collisions": ("export_lines",),
-    "unlisted_promo_codes": ("export_lines", "export_facts"),
+    "salvage_xml_records": (*_L, "salvage_xml_records"),
+    "land_receipt_lines": (*_L, "land_receipt_lines"),
+    "land_discount_lines": (*_L, "land_discount_lines"),
+    "stream_land_receipts": (*_L, "land_receipt_lines"),
+    "stream_land_discounts": (*_L, "land_discount_lines"),
+    "orphan_discounts": (*_L, "orphan_discounts"),
+    "fiscal_doc_collisions": (*_L, "fiscal_doc_collisions"),
+    "facts_without_rounding_discounts": (*_L, "facts_without_rounding_discounts"),
+    "join_lines_discounts": (*_F, "join_lines_discounts"),
+    "build_facts": (*_F, "build_facts"),
+    "write_stage_table": (*_F, "build_facts"),
+    "unlisted_promo_codes": (*_F, "unlisted_promo_codes"),
+    "item_day_metrics": (*_F, "item_day_metrics"),
+    "promo_day_metrics": (*_F, "promo_day_metrics"),
+    "stream_promo_day_metrics": (*_F, "promo_day_metrics"),
+    "first_row_per_receipt": (*_F, "first_row_per_receipt"),
+    "shop_day_metrics": (*_F, "shop_day_metrics"),
+    "shop_day_metrics_by_receipt_key": (*_F, "shop_day_metrics_by_receipt_key"),
+    "refresh_daily_metrics": (*_F, "shop_day_metrics_by_receipt_key"),
+    "stream_shop_day_metrics": (*_F, "shop_day_metrics_by_receipt_key"),
+    "promo_summary": (*_F, "promo_summary"),
+    "sales_by_promo": (*_F, "sales_by_promo"),
+    "receipts_by_promo": (*_F, "receipts_by_promo"),
+    "discount_by_promo": (*_F, "discount_by_promo"),
+    "promo_period_counts": (*_F, "promo_period_counts"),
+    "promo_shop_day_shares": (*_E, "promo_shop_day_shares"),
+    "enrich_facts": (*_E, "enrich_facts"),
+    "enrich_facts_by_receipt_key": (*_E, "enrich_facts_by_receipt_key"),
+    "detail_report": (*_E, "detail_report"),
+    "promo_report": (*_E, "promo_report"),
+    "distinct_shops": (*_E, "distinct_shops"),
+    "filter_by_promo_type": (*_E, "filter_by_promo_type"),
+    "shop_slice": (*_E, "shop_slice"),
+    "promo_summary_lines_once": (*_E, "promo_summary_lines_once"),
+    "product_summary": (*_E, "product_summary"),
+    "top_promos_per_shop": (*_E, "top_promos_per_shop"),
+    "write_by_shop": (*_E, "write_by_shop"),
+    "republish_partitions": (*_E, "republish_partitions"),
+    "write_by_promo": (*_E, "write_by_promo"),
+    "promo_turnover_share": (*_S, "promo_turnover_share"),
+    "top_promos_by_share": (*_S, "top_promos_by_share"),
+    "top_promos_by_receipts": (*_S, "top_promos_by_receipts"),
+    "top_promos_by_discount": (*_S, "top_promos_by_discount"),
+    "write_report_bundle": (*_S, "write_report_bundle"),
+    "item_price_realisation": (*_C, "item_price_realisation"),
+    "top_items_by_realisation": (*_C, "top_items_by_realisation"),
+    "promoted_lines_only": (*_C, "promoted_lines_only"),
+    "promo_report_by_code": (*_C, "promo_report_by_code"),
 }
 
 
@@ -45,8 +83,7 @@ def _read(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    parts = [*EXPORT_QUERIES.get(name, ()), name]
-    return "\n".join(_read(p) for p in parts)
+    return "\n".join(_read(p) for p in EXPORT_QUERIES.get(name, (name,)))
 
 
 def all_reference_sql() -> dict[str, str]:
