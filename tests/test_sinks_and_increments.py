@@ -160,3 +160,12 @@ def test_malformed_loyalty_stops_the_stream(spark, scratch):
         query.awaitTermination()
     landed = streams.landed_discount_lines(spark, f"{root}/out")
     assert landed is None or landed.count() == 0
+
+
+def test_landed_tables_keep_their_columns(spark, scratch):
+    root = _fresh(scratch, "stream_cols")
+    _arrive(spark, f"{root}/in", "a", fragment_rows([_loy(1)], "s1_loy.xml"))
+    streams.start_discount_landing(spark, f"{root}/in/*/*.parquet", f"{root}/out", f"{root}/chk").awaitTermination()
+    landed = streams.landed_discount_lines(spark, f"{root}/out")
+    assert landed.columns == X.DISCOUNT_LINE_COLUMNS
+    assert streams.landed_discount_lines(spark, f"{root}/out").columns == X.DISCOUNT_LINE_COLUMNS

@@ -56,7 +56,9 @@ def landed_table(spark: SparkSession, target: str, name: str, like: DataFrame) -
     path = f"{target}/{name}"
     if not path_exists(spark, path):
         return None
-    return spark.read.schema(like.schema.add(BATCH, T.LongType())).parquet(path).select(*like.columns)
+    columns = list(like.columns)
+    schema = T.StructType([*like.schema.fields, T.StructField(BATCH, T.LongType())])
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
