@@ -20,11 +20,13 @@ ALL_SHOPS = "all_shops"
 BY_SHOP = "by_shop"
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None, dynamic: bool = False) -> None:
+def write_table(df: DataFrame, path: str, partition_by: str | tuple[str, ...] | None = None,
+                dynamic: bool = False) -> None:
     """Replace the table at ``path`` (or, with ``dynamic``, only the parts written)."""
-    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+    parts = (partition_by,) if isinstance(partition_by, str) else tuple(partition_by or ())
+    writer = (df.hint("rebalance", *parts) if parts else df).write.mode("overwrite")
+    if parts:
+        writer = writer.partitionBy(*parts)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

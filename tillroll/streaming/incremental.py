@@ -61,10 +61,15 @@ def landed_table(spark: SparkSession, target: str, name: str, like: DataFrame) -
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Write ``df`` as batch ``batch_id`` of the table at ``path``; return that batch read back."""
+def write_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = False) -> DataFrame:
+    """Write ``df`` as batch ``batch_id`` of the table at ``path``; return that batch read back.
+
+    With ``by_day`` the table is partitioned by business day first, so recomputing
+    a few days reads only their partitions.
+    """
     tagged = df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    write_table(tagged, path, partition_by=BATCH, dynamic=True)
+    parts = ("oper_day", BATCH) if by_day else (BATCH,)
+    write_table(tagged, path, partition_by=parts, dynamic=True)
     return (df.sparkSession.read.schema(tagged.schema).parquet(path)
             .where(F.col(BATCH) == batch_id).select(*df.columns))
 
@@ -87,7 +92,7 @@ def land_sales_batch(fragments: DataFrame, target: str, batch_id: int) -> DataFr
     classified = X.classify_sales_fragments(_unseen(fragments, spark, target, [LINES, QUARANTINE], batch_id))
     classified = materialize(classified)
     write_batch(X.quarantined_fragments(classified), f"{target}/{QUARANTINE}", batch_id)
-    return write_batch(X.receipt_lines_from_classified(classified), f"{target}/{LINES}", batch_id)
+    return write_batch(X.receipt_lines_from_classified(classified), f"{target}/{LINES}", batch_id, by_day=True)
 
 
 def land_loyalty_batch(fragments: DataFrame, target: str, batch_id: int) -> DataFrame:
@@ -98,7 +103,7 @@ def land_loyalty_batch(fragments: DataFrame, target: str, batch_id: int) -> Data
     spark = fragments.sparkSession
     parsed = materialize(X.parse_loyalty_fragments(_unseen(fragments, spark, target, [DISCOUNTS], batch_id)))
     X.require_valid(parsed)
-    return write_batch(X.discount_lines_from_parsed(parsed), f"{target}/{DISCOUNTS}", batch_id)
+    return write_batch(X.discount_lines_from_parsed(parsed), f"{target}/{DISCOUNTS}", batch_id, by_day=True)
 
 
 def recompute_days(spark: SparkSession, target: str, days: DataFrame, dictionary: DataFrame,
@@ -116,8 +121,11 @@ def recompute_days(spark: SparkSession, target: str, days: DataFrame, dictionary
     if discounts is None:
         discounts = discount_lines_like(spark)
     day_set = days.where(F.col("oper_day").isNotNull()).select("oper_day").distinct()
-    lines = lines.join(day_set, "oper_day", "left_semi")
-    discounts = discounts.join(day_set, "oper_day", "left_semi")
+    # A batch touches a handful of calendar days; naming them lets the scans
+    # read only those days' partitions of the landed tables.
+    day_list = [r.oper_day for r in day_set.collect()]
+    lines = lines.where(F.col("oper_day").isin(day_list))
+    discounts = discounts.where(F.col("oper_day").isin(day_list))
     kept = metrics.without_rounding(facts_ops.build_facts(lines, discounts, dictionary))
     result = metric(kept)
     # One marker row per recomputed day replaces a day even when it now has no
