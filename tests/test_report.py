@@ -106,7 +106,7 @@ def test_by_code_realisation_matches(odd):
     assert [(r[1], r[2]) for r in top] == ordered[:10]
 
 
-# The worked example: receipts and discounts written for this test.
+# The worked example: receipts, discounts and dictionary rows made up for this test.
 EXAMPLE_SALES = [
     '<purchase operDay="2025-04-29+03:00" shop="1" cash="1" shift="10" number="1" fiscalDocNum="F1" amount="250.00" discountAmount="50.00"><positions>'
     '<position order="1" goodsCode="100" count="2" cost="100.00" discountValue="40.00" costWithDiscount="80.00" amount="160.00"/>'

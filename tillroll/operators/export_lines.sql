@@ -1,4 +1,4 @@
--- Receipt lines and discount lines of the two exports, for the reference statements.
+-- Receipt lines and discount lines of the two exports, as plain SQL over the fragment text.
 -- The fragments hold only <purchase>, <positions>, <position>, <loyalty>, <discounts>
 -- and <discount> elements with double-quoted attributes, so a fragment is well formed
 -- exactly when it matches the element structure below, a bare '&' being allowed in
