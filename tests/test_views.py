@@ -179,3 +179,31 @@ def test_after_midnight_discounts(odd):
                              line["file_offset"], line["position_index"], line["line_amount"], line["line_discount"]))
     assert expected, "the sample holds sales after midnight"
     assert_same_rows(rows_of(diagnostics.after_midnight_discounts(odd["lines"], odd["discounts"])), expected)
+
+
+def test_card_day_metrics(odd):
+    kept = [r for r in bf.excluding(odd["b_facts"], "promo_name", bf.ROUNDING)
+            if r["card_number"] is not None and r["oper_day"] is not None]
+    lines = {}
+    for r in kept:
+        lines[(r["card_number"], r["oper_day"], r["file_name"], r["file_offset"], r["position_index"])] = r
+    groups = defaultdict(list)
+    for (card, day, *_), r in lines.items():
+        groups[(card, day)].append(r)
+    expected = [(card, day, len({tuple(r[k] for k in bf.RECEIPT_KEY) for r in rs}), len(rs),
+                 sum((r["line_amount"] or 0) for r in rs), sum((r["line_discount"] or 0) for r in rs))
+                for (card, day), rs in groups.items()]
+    assert expected, "the sample holds loyalty cards"
+    kept_df = metrics.without_rounding(odd["facts"])
+    assert_same_rows(rows_of(summaries.card_day_metrics(kept_df)), expected)
+
+
+def test_promo_daily_trend(odd):
+    kept = [r for r in bf.excluding(odd["b_facts"], "promo_name", bf.ROUNDING)
+            if r["promo_name"] is not None and r["oper_day"] is not None]
+    groups = defaultdict(list)
+    for r in kept:
+        groups[(r["promo_name"], r["oper_day"])].append(r)
+    expected = [k + (sum((r["line_amount"] or 0) for r in rs), len({r["fiscal_doc"] for r in rs} - {None}),
+                     sum((r["line_discount"] or 0) for r in rs)) for k, rs in groups.items()]
+    assert_same_rows(rows_of(summaries.promo_daily_trend(metrics.without_rounding(odd["facts"]))), expected)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import BY_CODE, BY_NAME
+from tillroll.functions.measures import distinct_with_null
 from tillroll.operators import diagnostics, metrics, present, promo_plan, rankings, summaries
 from tillroll.plans import refresh, report
 from tillroll.plans.report import landed
@@ -150,6 +151,16 @@ def approx_item_day_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.approx_item_day_receipts(_kept(spark, tables_dir))
 
 
+def card_day_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loyalty card and day: receipts, lines, turnover and discount."""
+    return summaries.card_day_metrics(_kept(spark, tables_dir))
+
+
+def promo_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per promotion name and day across shops: sales, receipts and discount."""
+    return summaries.promo_daily_trend(_kept(spark, tables_dir))
+
+
 def promo_period_counts(spark: SparkSession, tables_dir: str, from_day=None, to_day=None) -> DataFrame:
     """Promotions with sales in the period (the whole period when no bounds are given)."""
     return summaries.promo_period_counts(_kept(spark, tables_dir), from_day, to_day)
@@ -227,7 +238,6 @@ def top_promos_by_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_promos_per_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shop, the promotions on most receipts (shopper ticket excluded)."""
     kept = metrics.excluding(_enriched(spark, tables_dir), "promo_name", BY_NAME.ticket)
-    from tillroll.functions.measures import distinct_with_null
     per_shop = kept.groupBy("shop", "promo_name").agg(distinct_with_null(F.col("fiscal_doc")).alias("receipts"))
     return rankings.top_per_group(per_shop, "shop", "receipts", "promo_name", BY_NAME.top_receipts)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import BY_NAME, ReportConfig
 from tillroll.functions.measures import distinct_with_null, nonzero_ratio, round_cents_half_even
+from tillroll.operators.joins import RECEIPT_KEY
 from tillroll.operators.metrics import SUM_MONEY, SUM_QTY, excluding
 
 LINE_ID = ["file_name", "file_offset", "position_index"]
@@ -141,3 +142,37 @@ def promo_period_counts(kept: DataFrame, from_day=None, to_day=None, key: str =
         F.count_distinct("fiscal_doc").alias("receipts"),
         F.min("oper_day").alias("first_day"),
         F.max("oper_day").alias("last_day"))
+
+
+def card_day_metrics(kept: DataFrame) -> DataFrame:
+    """Per loyalty card and business day: receipts, turnover and discount of its lines.
+
+    A line carrying several discounts of the same card counts once; receipts are
+    distinct receipt keys, so a re-exported receipt counts once. Lines are first
+    reduced per (card, day, line), a partial aggregate that also absorbs a card
+    or day holding a large share of the rows.
+    """
+    carded = kept.where(F.col("card_number").isNotNull() & F.col("oper_day").isNotNull())
+    per_line = carded.groupBy("card_number", "oper_day", *LINE_ID).agg(
+        F.max("line_amount").alias("line_amount"),
+        F.max("line_discount").alias("line_discount"),
+        F.min(F.struct(*RECEIPT_KEY)).alias("receipt"))
+    return per_line.groupBy("card_number", "oper_day").agg(
+        F.count_distinct("receipt").alias("receipts"),
+        F.count(F.lit(1)).alias("lines"),
+        _money_sum("line_amount").alias("sales"),
+        _money_sum("line_discount").alias("discount"))
+
+
+def promo_daily_trend(kept: DataFrame, key: str = "promo_name") -> DataFrame:
+    """Per promotion and business day across all shops: sales, receipts and discount.
+
+    Sums follow the report (a line with two discounts of the promotion counts
+    twice); receipts are distinct fiscal numbers. The rows chart a promotion
+    over its period.
+    """
+    return (kept.where(F.col(key).isNotNull() & F.col("oper_day").isNotNull())
+            .groupBy(key, "oper_day")
+            .agg(_money_sum("line_amount").alias("sales"),
+                 F.count_distinct("fiscal_doc").alias("receipts"),
+                 _money_sum("line_discount").alias("discount")))
