@@ -325,7 +325,7 @@ def write_by_promo(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_report_bundle(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     run_date = run_date or dt.date.today()
     datasets = report.report_datasets(_landed_enriched(spark, tables_dir))
-    return sinks.write_bundle(datasets, output_path(spark, "reports"), run_date)
+    return sinks.write_bundle(datasets, output_path(spark, "bundles"), run_date)
 
 
 def promo_report(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
