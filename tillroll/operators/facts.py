@@ -26,8 +26,10 @@ DICTIONARY_PAYLOAD = ["mechanic", "promo_name", "goods_name"]
 FACT_COLUMNS = JOINED_COLUMNS + DICTIONARY_PAYLOAD
 DICTIONARY_COLUMNS = ["promo_code", "goods_code", "mechanic", "promo_name", "goods_name"]
 
-# Dictionaries up to this many rows are broadcast to the fact join.
-DICTIONARY_BROADCAST_ROWS = 2_000_000
+# Dictionaries up to this many rows are broadcast to the fact join. A row holds
+# two names of up to a few hundred characters, so the bound keeps the broadcast
+# near 100 MB at worst; larger dictionaries are joined with a shuffle instead.
+DICTIONARY_BROADCAST_ROWS = 250_000
 
 
 def join_lines_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
