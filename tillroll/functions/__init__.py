@@ -1 +1 @@
-"""functions"""
+"""Column expressions: typed parsing of export text, ratios, rounding and labels."""

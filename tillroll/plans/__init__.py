@@ -1 +1 @@
-"""plans"""
+"""Composed jobs: the full reports and the incremental daily refresh."""

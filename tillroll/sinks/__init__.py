@@ -1 +1 @@
-"""sinks"""
+"""Table writers: stage tables, partitioned parts, partial republish and dated bundles."""

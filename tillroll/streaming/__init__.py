@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming landing and stream-maintained day metrics."""
