@@ -82,3 +82,30 @@ def test_sample_loyalty_copies_count_once(spark, data_dir):
     twice = rows_of(X.discount_lines(export.unionByName(export)))
     assert_same_rows(once, twice)
     assert len(once) == len(bf.discount_lines(read_rows(path)))
+
+
+@st.composite
+def loyalty_fragment(draw):
+    head = _attrs(draw, [("saletime", DAY_TEXT), ("shop", ID_TEXT), ("cash", ID_TEXT), ("number", ID_TEXT)])
+    groups = []
+    for _ in range(draw(st.integers(0, 3))):
+        tags = "".join(
+            "<discount " + _attrs(draw, [("positionId", ID_TEXT), ("goodCode", ID_TEXT),
+                                         ("AdvertActExternalCode", TEXT), ("quantity", MONEY_TEXT),
+                                         ("card-number", TEXT)]) + "/>"
+            for _ in range(draw(st.integers(1, 3))))
+        wrapper = draw(st.sampled_from(["{}", "<discounts>{}</discounts>", "<loyalty><discounts>{}</discounts></loyalty>"]))
+        groups.append(wrapper.format(tags))
+    return f"<purchase {head}>{''.join(groups)}</purchase>".replace(" & ", " &amp; ")
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(loyalty_fragment(), min_size=1, max_size=5))
+def test_generated_loyalty_fragments_land_like_the_plain_rules(spark, fragments):
+    rows = fragment_rows(fragments, "s1_loy_gen.xml")
+    df = spark.createDataFrame(rows, EXPORT_SCHEMA)
+    as_dicts = [dict(zip(("file_name", "file_offset", "loaded_at", "xml"), r)) for r in rows]
+    cols = X.DISCOUNT_LINE_COLUMNS
+    X.require_well_formed(df)
+    assert_same_rows(rows_of(X.discount_lines(df), cols),
+                     [tuple(r[c] for c in cols) for r in bf.discount_lines(as_dicts)])
