@@ -5,7 +5,8 @@ files) is landed in three steps:
 
 1. Fragments already landed in earlier batches are dropped with an anti-join on
    ``(file_name, file_offset)`` against the landed tables, so a re-delivered
-   fragment adds nothing however late it comes.
+   fragment adds nothing however late it comes. Only the partitions of the
+   batch's own business days are read for it.
 2. The batch's lines (or discounts) and quarantined fragments are written under
    the batch's own id with dynamic partition overwrite. Replaying a batch after
    a crash rewrites exactly that batch, never a second copy.
@@ -74,25 +75,44 @@ def write_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = False) -
             .where(F.col(BATCH) == batch_id).select(*df.columns))
 
 
-def _unseen(fragments: DataFrame, spark: SparkSession, target: str, names: list[str], batch_id: int) -> DataFrame:
-    """Distinct fragments of the batch that no earlier batch has landed."""
-    frags = X.distinct_fragments(fragments)
-    for name in names:
-        path = f"{target}/{name}"
-        if path_exists(spark, path):
-            seen = (spark.read.schema(KEY_SCHEMA).parquet(path).where(F.col(BATCH) < batch_id)
-                    .select(*X.FRAGMENT_ID).distinct())
-            frags = frags.join(seen, list(X.FRAGMENT_ID), "left_anti")
-    return frags
+def _seen(spark: SparkSession, target: str, name: str, batch_id: int, days: list | None = None) -> DataFrame | None:
+    """Fragment ids landed in ``target/name`` by earlier batches (only the given days when set)."""
+    path = f"{target}/{name}"
+    if not path_exists(spark, path):
+        return None
+    schema = KEY_SCHEMA + (", oper_day date" if days is not None else "")
+    keys = spark.read.schema(schema).parquet(path).where(F.col(BATCH) < batch_id)
+    if days is not None:
+        keys = keys.where(F.col("oper_day").isin(days) | F.col("oper_day").isNull())
+    return keys.select(*X.FRAGMENT_ID).distinct()
+
+
+def _without_seen(rows: DataFrame, seen: list[DataFrame | None]) -> DataFrame:
+    for keys in seen:
+        if keys is not None:
+            rows = rows.join(keys, list(X.FRAGMENT_ID), "left_anti")
+    return rows
+
+
+def _days(rows: DataFrame) -> list:
+    """The business days of a batch's landed rows: a short list of calendar days."""
+    return [r.oper_day for r in rows.where(F.col("oper_day").isNotNull()).select("oper_day").distinct().collect()]
 
 
 def land_sales_batch(fragments: DataFrame, target: str, batch_id: int) -> DataFrame:
-    """Land one batch of sales fragments; returns the batch's new lines."""
+    """Land one batch of sales fragments; returns the batch's new lines.
+
+    The batch is parsed first. A fragment delivered again has the same content,
+    so its lines fall on the same business days: only those days' partitions of
+    the landed lines are read to find fragments landed before.
+    """
     spark = fragments.sparkSession
-    classified = X.classify_sales_fragments(_unseen(fragments, spark, target, [LINES, QUARANTINE], batch_id))
-    classified = materialize(classified)
-    write_batch(X.quarantined_fragments(classified), f"{target}/{QUARANTINE}", batch_id)
-    return write_batch(X.receipt_lines_from_classified(classified), f"{target}/{LINES}", batch_id, by_day=True)
+    rows = materialize(X.sales_landing_rows(X.classify_sales_fragments(X.distinct_fragments(fragments))))
+    days = _days(rows)
+    fresh = _without_seen(rows, [_seen(spark, target, LINES, batch_id, days),
+                                 _seen(spark, target, QUARANTINE, batch_id)])
+    write_batch(X.quarantine_of_landing_rows(fresh), f"{target}/{QUARANTINE}", batch_id)
+    return write_batch(X.lines_of_landing_rows(fresh), f"{target}/{LINES}", batch_id, by_day=True)
 
 
 def land_loyalty_batch(fragments: DataFrame, target: str, batch_id: int) -> DataFrame:
@@ -101,9 +121,11 @@ def land_loyalty_batch(fragments: DataFrame, target: str, batch_id: int) -> Data
     A malformed fragment raises before anything of the batch is written.
     """
     spark = fragments.sparkSession
-    parsed = materialize(X.parse_loyalty_fragments(_unseen(fragments, spark, target, [DISCOUNTS], batch_id)))
+    parsed = materialize(X.parse_loyalty_fragments(X.distinct_fragments(fragments)))
     X.require_valid(parsed)
-    return write_batch(X.discount_lines_from_parsed(parsed), f"{target}/{DISCOUNTS}", batch_id, by_day=True)
+    discounts = materialize(X.discount_lines_from_parsed(parsed))
+    fresh = _without_seen(discounts, [_seen(spark, target, DISCOUNTS, batch_id, _days(discounts))])
+    return write_batch(fresh, f"{target}/{DISCOUNTS}", batch_id, by_day=True)
 
 
 def recompute_days(spark: SparkSession, target: str, days: DataFrame, dictionary: DataFrame,
