@@ -207,3 +207,17 @@ def test_promo_daily_trend(odd):
     expected = [k + (sum((r["line_amount"] or 0) for r in rs), len({r["fiscal_doc"] for r in rs} - {None}),
                      sum((r["line_discount"] or 0) for r in rs)) for k, rs in groups.items()]
     assert_same_rows(rows_of(summaries.promo_daily_trend(metrics.without_rounding(odd["facts"]))), expected)
+
+
+def test_head_rows_are_the_first_rows_in_file_order(spark, data_dir):
+    import pandas as pd
+
+    from tillroll.operators.promo_plan import head_rows, profile_table
+
+    path = str(data_dir / "sf0.01" / "promo_plan.parquet")
+    first = pd.read_parquet(path).head(37)
+    got = head_rows(spark.read.parquet(path), 37).select("RECID", "RECID44").collect()
+    assert [(r.RECID, r.RECID44) for r in got] == list(zip(first["RECID"], first["RECID44"]))
+    profile = {r.column_name: (r.non_null, r.total_rows) for r in profile_table(head_rows(spark.read.parquet(path), 37)).collect()}
+    assert profile["PROJID"] == (37, 37)
+    assert profile["NAME17"][0] == int(first["NAME17"].notna().sum())
