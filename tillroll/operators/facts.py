@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import ROUNDING_PROMO_CODE
 from tillroll.operators.joins import LINE_KEY, broadcast_if_small, null_safe_join
-from tillroll.sources.xml_exports import DISCOUNT_LINE_COLUMNS, RECEIPT_LINE_COLUMNS
+from tillroll.sources.xml_exports import RECEIPT_LINE_COLUMNS
 
 DISCOUNT_PAYLOAD = ["promo_code", "promo_qty", "advert_guid", "card_number", "advert_type",
                     "is_discount_purchase", "discount_type", "discount_file", "discount_offset", "discount_index"]
