@@ -78,7 +78,7 @@ class Benchmark:
         words = hash_words(*text_bytes(pa.array([t or "" for t in texts], pa.large_string())))
         item = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
         starts = np.flatnonzero(gram_starts(words.bounds, WINDOW))
-        self.prints = np.unique(fingerprints(*words)[1])
+        self.prints = np.unique(fingerprints(words.hashes, words.bounds)[1])
         self.windows = {WINDOW: Lookup.of(hash_grams(words.hashes, WINDOW)[starts], item[starts])}
         lengths = np.diff(words.bounds)
         for n in np.unique(lengths[(lengths > 0) & (lengths < WINDOW)]).tolist():
@@ -173,7 +173,7 @@ def _find(texts: pa.Array, block: Benchmark) -> list[pa.Array]:
     spans: list[list[dict]] = [[] for _ in range(len(texts))]
     items: list[set[str]] = [set() for _ in range(len(texts))]
     for first, end, data, offsets in text_runs(texts):
-        hashes, bounds = hash_words(data, offsets)
+        hashes, bounds, _ = hash_words(data, offsets)
         n_words[first:end] = np.diff(bounds)
         change = np.zeros(len(hashes) + 1, np.int64)
         for n, starts, found in block.hits(hashes, bounds):

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tillroll.llm.rows import broadcast_if_small
+
 BUCKET_ENTRIES = 16_384
 # The directory is refined from a histogram over this many leading key bits, so it
 # has at most 2 ** MAX_DEPTH rows; buckets of the last depth may hold more entries.
@@ -84,4 +86,4 @@ def mark_copies(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text
 def drop_copies(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows whose text a row with a smaller id already has."""
     dropped = mark_copies(docs, id_column=id_column, text=text).where("not kept").select(id_column)
-    return docs.join(dropped, id_column, "left_anti")
+    return docs.join(broadcast_if_small(dropped, 8), id_column, "left_anti")

@@ -12,8 +12,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillroll.llm import decontamination, exact_dedup, language_id, token_counts, toxicity, word_encoding
+from tillroll.llm import decontamination, exact_dedup, language_id, markov_scoring, ngram_join, token_counts, toxicity, warc, word_encoding
 from tillroll.llm.sampling import remainder
+from tillroll.session import scratch_path
 
 MODEL_TOKEN_LIMIT = 4096
 TOXIC_FROM = 0.7
@@ -77,3 +78,21 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language_id.identify_language(docs, model, keep=["doc_id"])
     return found.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"),
                         F.col("language.language").alias("lang_pred"), "language.score", "language.ambiguous")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archives, then list the records read back from them."""
+    manifest = warc.write_archives(_table(spark, tables_dir, "pages"), scratch_path(spark, "archives"))
+    return warc.read_archives(manifest).drop("payload")
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likelihood under a model of nine tenths of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = markov_scoring.score_texts(docs, docs.where(remainder("doc_id", 10) != 0))
+    return scored.withColumn("held_out", remainder("doc_id", 10) == 0)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its class of near duplicates and its number of similar texts."""
+    return ngram_join.near_duplicates(_table(spark, tables_dir, "documents"))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType
 
 # Texts are worked on in runs of about this many bytes, so that the arrays
@@ -68,3 +68,16 @@ def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int
         end = min(max(end, first + 1), len(texts))
         yield first, end, data[bounds[first]:bounds[end]], bounds[first:end + 1] - bounds[first]
         first = end
+
+
+# Tables of fixed-width rows up to this size are broadcast to joins; larger ones are shuffled.
+BROADCAST_BYTES = 16 << 20
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
+    """``table``, computed once, and marked for broadcast if its rows fit BROADCAST_BYTES.
+
+    Only for tables whose columns all have a fixed width of ``row_bytes`` together.
+    """
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table

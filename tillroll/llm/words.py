@@ -43,13 +43,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Words(NamedTuple):
     hashes: np.ndarray  # one per word, in text order
     bounds: np.ndarray  # text i has the words bounds[i]:bounds[i + 1]
+    ends: np.ndarray  # the byte after each word
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of the texts ``data[offsets[i]:offsets[i + 1]]``."""
+def hash_words(data: np.ndarray, offsets: np.ndarray, inside_word: np.ndarray = IS_WORD) -> Words:
+    """The words of the texts ``data[offsets[i]:offsets[i + 1]]``.
+
+    ``inside_word`` says for each byte value whether it belongs to words.
+    """
     if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    inside = IS_WORD[data]
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64))
+    inside = inside_word[data]
     edge = np.empty(len(data), bool)
     edge[0] = True
     np.not_equal(inside[1:], inside[:-1], out=edge[1:])
@@ -61,7 +65,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * powers(_BASE, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts])
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return Words(hashes, np.searchsorted(starts, offsets), ends)
 
 
 def hash_grams(hashes: np.ndarray, n: int) -> np.ndarray:
