@@ -51,7 +51,15 @@ class Sequences(NamedTuple):
     bounds: np.ndarray
 
 
-def tokens_of(data: np.ndarray, offsets: np.ndarray) -> Sequences:
+def tokens_of(texts: pa.Array) -> Sequences:
+    """The tokens of all ``texts``; the bytes are gone through in short runs."""
+    parts = [_run_tokens(data, offsets) for _, _, data, offsets in text_runs(texts)]
+    lengths = np.concatenate([np.diff(p.bounds) for p in parts])
+    return Sequences(np.concatenate([p.hashes for p in parts]), np.concatenate([p.suffixes for p in parts]),
+                     np.concatenate([[0], np.cumsum(lengths)]))
+
+
+def _run_tokens(data: np.ndarray, offsets: np.ndarray) -> Sequences:
     words = hash_words(data, offsets, _IN_TOKEN)
     lengths = np.diff(words.bounds) + 1
     bounds = np.concatenate([[0], np.cumsum(lengths)])
@@ -71,8 +79,8 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """``token, suffix, n`` for every distinct token of ``docs``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [tokens_of(data, offsets) for _, _, data, offsets in _runs(batch.column(0), 16 * RUN_BYTES)]
-            for part in parts:
+            for texts in _slices(batch.column(0), 32 * RUN_BYTES):
+                part = tokens_of(texts)
                 tokens, first, n = np.unique(part.hashes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(part.suffixes[first]),
                                                   pa.array(n)], names=["token", "suffix", "n"])
@@ -82,8 +90,11 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("token").agg(F.min("suffix").alias("suffix"), F.sum("n").alias("n"))
 
 
-def _runs(texts: pa.Array, run_bytes: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    return text_runs(texts.cast(pa.large_string()).fill_null(""), run_bytes)
+def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``slice_bytes``, with nulls as empty texts."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    for first, end, _, _ in text_runs(texts, slice_bytes):
+        yield texts[first:end]
 
 
 class Vocabulary(NamedTuple):
@@ -166,8 +177,8 @@ def _expected(texts: DataFrame, vocabulary: Broadcast[Vocabulary], model: States
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
         for batch in batches:
-            for _, _, data, offsets in _runs(batch.column(0), 4 * RUN_BYTES):
-                part = tokens_of(data, offsets)
+            for texts in _slices(batch.column(0), 4 * RUN_BYTES):
+                part = tokens_of(texts)
                 total = total + expected_counts(vocabulary.value.classes(part), part.bounds, shared.value)
         if np.ndim(total):
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["at", "n"])
@@ -279,8 +290,8 @@ def _score(texts: pa.Array, vocabulary: Vocabulary, model: States) -> list[pa.Ar
     """Per text: tokens, known ones, sum of log10(c + 0.1) over frequent ones, class part, rare tokens."""
     columns: list[list[np.ndarray]] = [[], [], [], []]
     sizes, tokens, times = [], [], []
-    for first, end, data, offsets in text_runs(texts, 16 * RUN_BYTES):
-        part = tokens_of(data, offsets)
+    for run in _slices(texts, 8 * RUN_BYTES):
+        part = tokens_of(run)
         classes = vocabulary.classes(part)
         frequent, n = vocabulary.lookup(part.hashes)
         starts = part.bounds[:-1]
@@ -289,12 +300,12 @@ def _score(texts: pa.Array, vocabulary: Vocabulary, model: States) -> list[pa.Ar
         for column, values in zip(columns, (np.diff(part.bounds), np.add.reduceat(frequent, starts, dtype=np.int64),
                                             np.add.reduceat(log_counts, starts), class_part)):
             column.append(values)
-        owners = np.repeat(np.arange(end - first), np.diff(part.bounds))[~frequent]
+        owners = np.repeat(np.arange(len(run)), np.diff(part.bounds))[~frequent]
         hashes = part.hashes[~frequent]
         order = np.lexsort((hashes, owners))
         owners, hashes = owners[order], hashes[order]
         new = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (hashes[1:] != hashes[:-1]))[:len(owners)])
-        sizes.append(np.bincount(owners[new], minlength=end - first))
+        sizes.append(np.bincount(owners[new], minlength=len(run)))
         tokens.append(hashes[new].view(np.int64))
         times.append(np.diff(np.append(new, len(owners))))
     if not sizes:
