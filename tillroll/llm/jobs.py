@@ -59,18 +59,13 @@ def word_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from two thirds of the labels."""
     docs = _table(spark, tables_dir, "documents")
-    lexicon = toxicity.learn_lexicon(_labelled(spark, tables_dir, docs))
+    # A third of the labels is held out for evaluation.
+    lexicon = toxicity.learn_lexicon(docs, _table(spark, tables_dir, "labels").where(remainder("doc_id", 3) != 1))
     scored = toxicity.score_toxicity(docs, lexicon, keep=["doc_id"])
     return scored.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "toxicity.score",
                          (F.col("toxicity.score") >= TOXIC_FROM).cast("int").alias("predicted"), "toxicity.weight")
 
 
-def _labelled(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
-    """Documents with their toxicity label, without the third held out for evaluation."""
-    labels = _table(spark, tables_dir, "labels").where(remainder("doc_id", 3) != 1)
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-
-
 def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of the documents that state one."""
     docs = _table(spark, tables_dir, "documents")

@@ -102,14 +102,16 @@ class Matcher:
                    if word not in self._exceptions and phrase not in self._exceptions)
 
 
-def learn_lexicon(labelled: DataFrame, *, label: str = "toxic", text: str = "text",
+def learn_lexicon(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", text: str = "text",
                   id_column: str = "doc_id", per_label: int = SAMPLE_PER_LABEL) -> Lexicon:
     """Fit a lexicon on about ``per_label`` documents of each label (1 toxic, 0 not; others ignored).
 
     Without toxic documents the lexicon is empty and every text scores near 0.
     """
-    rows = labelled.select(id_column, text, F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    sample = sample_per_class(rows, "label", id_column, per_label).select("label", text)
+    rows = labels.select(id_column, F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    # The sample is bounded by ``per_label``, so it is broadcast and the texts stay where they are.
+    chosen = F.broadcast(sample_per_class(rows, "label", id_column, per_label))
+    sample = docs.select(id_column, text).join(chosen, id_column).select("label", text)
     totals, counts = _count_terms(sample, text)
     candidates = _candidates(totals, counts)
     found = _hits_by_document(sample, text, candidates)

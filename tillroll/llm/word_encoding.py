@@ -28,8 +28,8 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.rows import free_name, with_text_result
 
-# Encodings of this many words are remembered between batches (about 150 MB a task).
-REMEMBERED = 500_000
+# Encodings of this many words are remembered between batches (about 100 MB a task).
+REMEMBERED = 300_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -139,7 +139,8 @@ _WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_DIGIT}]|[^{_SPACE}{
 class TextEncoder:
     """Encodes whole texts; keeps each word's ids and tokens as text, ready to be joined."""
 
-    def __init__(self, tokenizer: bytes) -> None:
+    def __init__(self, tokenizer: bytes, decode: bool = True) -> None:
+        self._decode = decode
         self._words = WordTrieEncoder(tokenizer)
         self._rules = Tokenizer.from_buffer(tokenizer)
         self._bytes = byte_characters()
@@ -169,47 +170,49 @@ class TextEncoder:
         return [bytes(map(self._codes.__getitem__, piece)).decode() for piece, _ in pieces]
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
-        """For each text: number of tokens, ids joined by spaces, decoded text."""
+        """For each text: number of tokens, ids joined by spaces, decoded text (empty without ``decode``)."""
         split = [self.split(t) for t in texts]
         ids, tokens = self._known_ids, self._known_tokens
         if len(ids) > REMEMBERED:
             for known in (ids, tokens):
-                for word in [w for w in known if w not in self._fixed_ids]:
-                    del known[word]
+                fixed = {text: known[text] for text in self._fixed_ids}
+                known.clear()
+                known.update(fixed)
         new = set().union(*split) - ids.keys()
         written = {w if w.isascii() and w.isprintable() else "".join(map(self._bytes.__getitem__, w.encode())): w for w in new}
         written_ids = self._words.written_ids
         for chars, found in self._words.encode_words(written).items():
             word = written[chars]
             ids[word] = " ".join(map(written_ids.__getitem__, found))
-            tokens[word] = " ".join(found)
+            if self._decode:
+                tokens[word] = " ".join(found)
         del new, written
         result = []
         for words in split:
             joined = " ".join(map(ids.__getitem__, words))
             n = joined.count(" ") + 1 if words else 0
-            result.append((n, joined, " ".join(map(tokens.__getitem__, words))))
+            result.append((n, joined, " ".join(map(tokens.__getitem__, words)) if self._decode else ""))
         return result
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: bytes) -> TextEncoder:
+def _encoder(tokenizer: bytes, decode: bool) -> TextEncoder:
     """Kept while a Python worker lives, so that its next tasks start with known words."""
-    return TextEncoder(tokenizer)
+    return TextEncoder(tokenizer, decode)
 
 
 def encode_texts(docs: DataFrame, tokenizer: bytes, *, name: str = "encoded", text: str = "text",
-                 keep: list[str] | None = None, digests: bool = False) -> DataFrame:
+                 keep: list[str] | None = None, decode: bool = True, digests: bool = False) -> DataFrame:
     """``docs`` with a struct column ``n_tokens, ids, decoded``.
 
     ``ids`` are the decimal token ids joined by single spaces. ``decoded`` is what the
     vocabulary gives back for them: its tokens joined by single spaces. With ``digests`` both are
-    replaced by their SHA-256 in hex. Null and empty texts have no tokens.
+    replaced by their SHA-256 in hex. Without ``decode``, ``decoded`` is of an empty text. Null and empty texts have no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def start() -> Callable[[pa.Array], list[pa.Array]]:
-        encoder = _encoder(shared.value)
+        encoder = _encoder(shared.value, decode)
         return lambda texts: _encode(encoder, texts, digests)
 
     name = free_name(keep or docs.columns, name)
