@@ -18,8 +18,7 @@ from tillroll.session import scratch_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold; the lexicon is learned from all labels."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = toxicity.learn_lexicon(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     name = free_name(docs.columns, "toxicity")
     return toxicity.score_toxicity(docs, lexicon, name=name).where(F.col(name)["score"] < TOXIC_FROM).drop(name)
 
@@ -44,7 +43,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of each document: ``doc_id, n_tokens, ids``."""
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_bytes()
-    encoded = word_encoding.encode_texts(docs, tokenizer, name="encoded", keep=["doc_id"])
+    encoded = word_encoding.encode_texts(docs, tokenizer, name="encoded", keep=["doc_id"], decode=False)
     ids = F.when(F.col("encoded.n_tokens") > 0, F.split("encoded.ids", " ")).otherwise(F.array())
     return encoded.select("doc_id", "encoded.n_tokens", ids.cast("array<int>").alias("ids"))
 
