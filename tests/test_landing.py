@@ -120,3 +120,41 @@ def test_sample_tables_match_brute_force(spark, data_dir):
     cols = X.DISCOUNT_LINE_COLUMNS
     assert_same_rows(rows_of(X.discount_lines(loy), cols),
                      [tuple(r[c] for c in cols) for r in bf.discount_lines(loy_rows)])
+
+
+# Made-up fragments in forms that are valid XML but rare in exports.
+UNUSUAL_SALES = [
+    # positions in two blocks, one of them empty
+    '<purchase shop="1" number="1"><positions><position order="1" goodsCode="10"/></positions><positions/>'
+    '<positions><position order="2" goodsCode="11"/></positions></purchase>',
+    # a child whose name starts like the element's own
+    '<purchase shop="1" number="2"><purchaseInfo a="1"></purchaseInfo><positions><position order="1" goodsCode="12"/>'
+    '</positions></purchase>',
+    # a declaration, and comments that hold tags
+    '<?xml version="1.0"?><purchase shop="1" number="3"><!-- </purchase> <purchase> --><positions>'
+    '<position order="1" goodsCode="13"/></positions></purchase><!-- end -->',
+]
+
+
+def test_unusual_but_valid_fragments_lose_no_line(spark):
+    export = spark.createDataFrame([("f.xml", i, None, x) for i, x in enumerate(UNUSUAL_SALES)], EXPORT_SCHEMA)
+    assert {r.status for r in X.salvage_status(export).collect()} == {"ok"}
+    lines = [(r.receipt_no, r.line_no, r.goods_code, r.position_index) for r in X.receipt_lines(export).collect()]
+    assert sorted(lines) == [(1, 1, 10, 1), (1, 2, 11, 2), (2, 1, 12, 1), (3, 1, 13, 1)]
+
+
+def test_discounts_in_comments_and_character_data_do_not_count(spark):
+    # Made up for this test.
+    xml = ('<purchase shop="1" number="1"><purchaseDiscounts/><!-- <discount positionId="8"/> -->'
+           '<note><![CDATA[<discount positionId="9"/>]]></note><discount positionId="1" goodCode="5"/></purchase>')
+    export = spark.createDataFrame([("f.xml", 0, None, xml)], EXPORT_SCHEMA)
+    X.require_well_formed(export)
+    assert [(r.line_no, r.goods_code) for r in X.discount_lines(export).collect()] == [(1, 5)]
+
+
+def test_texts_are_not_shuffled_to_drop_copies(spark):
+    rows = [("f.xml", i, None, UNUSUAL_SALES[0]) for i in range(4)]
+    unique = X.distinct_fragments(spark.createDataFrame(rows, EXPORT_SCHEMA))
+    assert "Exchange" not in unique._jdf.queryExecution().executedPlan().toString()
+    copied = X.distinct_fragments(spark.createDataFrame(rows + rows[:1], EXPORT_SCHEMA))
+    assert sorted(r.file_offset for r in copied.collect()) == [0, 1, 2, 3]

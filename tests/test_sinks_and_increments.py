@@ -63,6 +63,13 @@ def test_write_by_promo_keeps_exact_codes(spark, scratch, small):
     assert manifest == {"P1": 1, "P1 ": 1, "P2": 2, None: 2}
 
 
+def test_write_by_promo_keeps_empty_and_null_codes_apart(spark, scratch):
+    rows = spark.createDataFrame([("", 1), (None, 2), (None, 3), ("none", 4)], "promo_code string, v int")
+    target = _fresh(scratch, "by_promo_empty")
+    manifest = {r.promo_code: r.row_count for r in sinks.write_by_promo(rows, target).collect()}
+    assert manifest == {"": 1, None: 2, "none": 1}
+
+
 def test_bundle_rerun_replaces_only_its_date(spark, scratch, small):
     root = _fresh(scratch, "reports")
     first, second = dt.date(2025, 4, 29), dt.date(2025, 4, 30)

@@ -10,6 +10,8 @@ needs internally land in a fresh folder of the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -387,7 +389,10 @@ def refresh_daily_metrics(spark: SparkSession, tables_dir: str, target: str | No
 
     The maintained table defaults to one per source folder under the output root.
     """
-    target = target or output_path(spark, "daily_metrics", tables_dir.rstrip("/").rsplit("/", 1)[-1])
+    folder = tables_dir.rstrip("/")
+    # Folders may share their last name, so the whole path tells their tables apart.
+    name = f"{folder.rsplit('/', 1)[-1]}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+    target = target or output_path(spark, "daily_metrics", name)
     pos, loy = _exports(spark, tables_dir)
     return refresh.refresh_daily_metrics(spark, pos, loy, read_source(spark, tables_dir, DICTIONARY), target)
 

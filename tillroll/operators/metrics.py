@@ -141,9 +141,13 @@ def enrich(kept: DataFrame, item_day: DataFrame, promo_day: DataFrame, shop_day:
     numeric NULL, ids included, becomes 0; text and dates stay NULL.
     """
     base_cols = kept.columns
-    joined = (kept
+    # Rows without a promotion match no promotion metrics. They may be most rows of a shop's day,
+    # so a second key spreads them over all tasks of that join.
+    spread = F.when(F.col(promo_key).isNull(), F.xxhash64(*DOCUMENT_ORDER)).otherwise(F.lit(0).cast("long"))
+    promo_day = promo_day.withColumn("_spread", F.lit(0).cast("long"))
+    joined = (kept.withColumn("_spread", spread)
               .join(item_day, ["oper_day", "shop", "goods_code"], "left")
-              .join(promo_day, ["oper_day", "shop", promo_key], "left")
+              .join(promo_day, ["oper_day", "shop", promo_key, "_spread"], "left")
               .join(shop_day, ["shop", "oper_day"], "left")
               .select(*base_cols, *ITEM_METRICS, *PROMO_METRICS, *SHOP_METRICS))
     filled = joined.na.fill(0, subset=_numeric_columns(joined))

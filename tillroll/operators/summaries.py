@@ -101,12 +101,17 @@ def approx_receipts_by_promo(enriched: DataFrame, cfg: ReportConfig = BY_NAME, r
     return excluding(enriched, key, cfg.ticket).groupBy(key).agg(estimate.cast("double").alias("receipts_estimate"))
 
 
-def approx_item_day_receipts(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (oper_day, shop, goods_code), approximate distinct fiscal numbers."""
+def approx_item_day_receipts(kept: DataFrame, sketch_bits: int = 12) -> DataFrame:
+    """Per (oper_day, shop, goods_code), approximate distinct fiscal numbers.
+
+    Sketches grow with what they hold, so the many groups of few receipts stay small. With
+    12 bits the relative error is about 1.6 %.
+    """
     keys = ["oper_day", "shop", "goods_code"]
     cond = F.col("oper_day").isNotNull() & F.col("shop").isNotNull() & F.col("goods_code").isNotNull()
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("fiscal_doc", F.lit(sketch_bits)))
     return kept.where(cond).groupBy(*keys).agg(
-        F.approx_count_distinct("fiscal_doc", rsd).cast("double").alias("item_receipts_estimate"))
+        F.coalesce(estimate, F.lit(0)).cast("double").alias("item_receipts_estimate"))
 
 
 def with_turnover_share(sales: DataFrame, key: str = "promo_name") -> DataFrame:

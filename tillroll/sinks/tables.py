@@ -71,8 +71,13 @@ def republish_partitions(enriched: DataFrame, target: str) -> DataFrame:
 
 
 def write_by_promo(enriched: DataFrame, target: str) -> DataFrame:
-    """Write the rows split by promotion code, NULL codes in their own part."""
-    write_table(enriched, target, partition_by="promo_code")
+    """Write the rows split by promotion code, NULL codes in their own part.
+
+    Parts are named ``code=<code>`` or ``none``, as an empty code and a NULL one would otherwise share
+    a folder. The code stays a column of the data.
+    """
+    part = F.coalesce(F.concat(F.lit("code="), F.col("promo_code")), F.lit("none"))
+    write_table(enriched.withColumn("promo_part", part), target, partition_by="promo_part")
     parts = read_table(enriched.sparkSession, target, like=enriched)
     return parts.groupBy("promo_code").agg(F.count(F.lit(1)).alias("row_count"))
 

@@ -30,8 +30,11 @@ from tillroll.functions.parsing import (
     repair_bare_ampersands,
     strip_space,
 )
+from tillroll.session import materialize
 
 FRAGMENT_ID = ("file_name", "file_offset")
+# Keys of repeated fragments are broadcast up to this size, and joined by shuffle beyond it.
+REPEATED_KEYS_BROADCAST_BYTES = 32 << 20
 CORRUPT = "_corrupt_record"
 XML_OPTIONS = {"attributePrefix": "", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                "ignoreSurroundingSpaces": "false"}
@@ -48,8 +51,8 @@ SALE_HEADER_ATTRS = ["operDay", "shop", "cash", "shift", "number", "fiscalDocNum
                      "discountAmount", "order"]
 SALE_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in SALE_HEADER_ATTRS]
-    + [T.StructField("positions", T.StructType([
-        T.StructField("position", T.ArrayType(_text_struct(POSITION_ATTRS)))])),
+    + [T.StructField("positions", T.ArrayType(T.StructType([
+        T.StructField("position", T.ArrayType(_text_struct(POSITION_ATTRS)))]))),
        T.StructField(CORRUPT, T.StringType())])
 
 LOYALTY_HEADER_ATTRS = ["saletime", "shop", "cash", "shift", "number"]
@@ -60,8 +63,8 @@ DISCOUNT_SCHEMA = _text_struct(DISCOUNT_ATTRS)
 
 # One <discount> start tag at any depth; quoted attribute values may hold '>'.
 DISCOUNT_TAG = r"""<discount(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
-# Comments and CDATA sections, where a bare '&' is allowed.
-MARKUP_SECTIONS = r"<!--[\s\S]*?-->|<!\[CDATA\[[\s\S]*?\]\]>"
+# Comments, CDATA sections and declarations: they hold no data, but may hold text that looks like it.
+MARKUP_SECTIONS = r"<!--[\s\S]*?-->|<!\[CDATA\[[\s\S]*?\]\]>|<\?[\s\S]*?\?>"
 # The fragment starts with a <purchase> start tag and ends with its end tag.
 PURCHASE_START_AT_HEAD = r"^<purchase[\s/>]"
 PURCHASE_END_AT_TAIL = r"^purchase\s*>$"
@@ -81,12 +84,19 @@ QUARANTINE_COLUMNS = ["file_name", "file_offset", "xml"]
 def distinct_fragments(export: DataFrame) -> DataFrame:
     """One row per ``(file_name, file_offset)``.
 
-    Rows sharing that key are exact copies (retried loads), so a plain
-    ``distinct`` over the fragment columns removes them. It plans as a hash
-    aggregate that drops copies on the map side before the shuffle, where
-    ``dropDuplicates`` would sort every fragment's text to keep a first row.
+    Rows sharing that key are exact copies (retried loads). The repeated keys are found from the two
+    key columns alone, and only rows with such a key are shuffled with their text to drop the
+    copies. When nothing is repeated, or few keys are, no other text moves before it is parsed.
     """
-    return export.select("file_name", "file_offset", "xml").distinct()
+    rows = export.select(*FRAGMENT_ID, "xml")
+    repeated = materialize(rows.groupBy(*FRAGMENT_ID).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*FRAGMENT_ID))
+    size = repeated.agg(F.sum(F.octet_length("file_name") + 64)).first()[0]
+    if size is None:
+        return rows
+    if size <= REPEATED_KEYS_BROADCAST_BYTES:
+        repeated = F.broadcast(repeated)
+    once = rows.join(repeated, list(FRAGMENT_ID), "left_anti")
+    return once.union(rows.join(repeated, list(FRAGMENT_ID), "left_semi").distinct())
 
 
 def parsed_once(parse: Column) -> Column:
@@ -105,29 +115,32 @@ def _occurrences(x: Column, token: str) -> Column:
     return (F.length(x) - F.length(F.replace(x, F.lit(token), F.lit("")))) / len(token)
 
 
+def _markup_free(text: Column) -> Column:
+    """The text without comments, CDATA sections and declarations, trimmed."""
+    marked = text.contains("<!") | text.contains("<?")
+    return F.when(marked, strip_space(F.regexp_replace(text, MARKUP_SECTIONS, ""))).otherwise(text)
+
+
 def _single_purchase(x: Column) -> Column:
-    """The trimmed text holds exactly one <purchase> element and nothing after it.
+    """The trimmed, markup-free text holds exactly one <purchase> element and nothing after it.
 
     Together with a successful parse of the first element this rejects a second
-    root element or trailing content. Only substring counts and short prefix or
-    suffix checks are used, so the cost stays linear in the text.
+    root element or trailing content. Substring counts settle most fragments; only
+    those with other elements named like ``purchase...`` are searched for the full name.
     """
-    opens = _occurrences(x, "<purchase")
-    closes = _occurrences(x, "</purchase")
+    opens = F.when(_occurrences(x, "<purchase") == 1, 1).otherwise(F.regexp_count(x, F.lit(r"<purchase[\s/>]")))
+    closes = F.when(_occurrences(x, "</purchase") <= 1, _occurrences(x, "</purchase")).otherwise(
+        F.regexp_count(x, F.lit(r"</purchase\s*>")))
     head_ok = F.substring(x, 1, 10).rlike(PURCHASE_START_AT_HEAD)
     closed = (closes == 1) & F.substring_index(x, "</", -1).rlike(PURCHASE_END_AT_TAIL)
     self_closed = (closes == 0) & (_occurrences(x, "<") == 1) & x.endswith("/>")
     return head_ok & (opens == 1) & (closed | self_closed)
 
 
-def _needs_repair(text: Column) -> Column:
-    """The text holds a bare ``&`` outside comments and CDATA sections.
-
-    A bare ``&`` there always breaks well-formedness, so such a fragment can only
-    be read after repair, and the text as written need not be parsed at all.
-    """
-    markup_free = F.when(text.contains("<!"), F.regexp_replace(text, MARKUP_SECTIONS, "")).otherwise(text)
-    return has_bare_ampersand(markup_free)
+def _positions(purchase: Column) -> Column:
+    """The positions of all ``<positions>`` blocks, in document order."""
+    blocks = F.filter(purchase["positions"]["position"], lambda block: block.isNotNull())
+    return F.flatten(blocks)
 
 
 def classify_sales_fragments(fragments: DataFrame) -> DataFrame:
@@ -135,11 +148,11 @@ def classify_sales_fragments(fragments: DataFrame) -> DataFrame:
 
     Adds ``status`` ('ok', 'repaired' or 'rejected') and ``purchase``, the parsed
     element (NULL when rejected). Each fragment is parsed exactly once: as
-    written, or after repair when it holds a bare ``&`` (see :func:`_needs_repair`).
+    written, or after repair when it holds a bare ``&`` outside comments and CDATA sections.
     """
-    text = strip_space(F.col("xml"))
+    text = _markup_free(strip_space(F.col("xml")))
     staged = fragments.select("*", text.alias("_text")).select(
-        "*", _needs_repair(F.col("_text")).alias("_repair"))
+        "*", has_bare_ampersand(F.col("_text")).alias("_repair"))
     source = F.when(F.col("_repair"), repair_bare_ampersands(F.col("_text"))).otherwise(F.col("_text"))
     parsed = staged.select("*", parsed_once(F.from_xml(source, SALE_SCHEMA, XML_OPTIONS)).alias("_parsed"))
     readable = F.col(f"_parsed.{CORRUPT}").isNull() & _single_purchase(F.col("_text"))
@@ -189,7 +202,7 @@ def receipt_lines_from_classified(classified: DataFrame) -> DataFrame:
     header ``order``. A purchase without positions yields no line.
     """
     exploded = classified.where(F.col("status") != "rejected").select(
-        "file_name", "file_offset", "purchase", F.posexplode("purchase.positions.position").alias("pos", "p"))
+        "file_name", "file_offset", "purchase", F.posexplode(_positions(F.col("purchase"))).alias("pos", "p"))
     return exploded.select(*_typed_line_columns(F.col("purchase"), F.col("p")))
 
 
@@ -201,7 +214,7 @@ def sales_landing_rows(classified: DataFrame) -> DataFrame:
     line columns. Flat rows are cheap to keep in memory while the lines and the
     quarantine are written from them, unlike the nested parsed elements.
     """
-    positions = F.when(F.col("status") != "rejected", F.col("purchase.positions.position"))
+    positions = F.when(F.col("status") != "rejected", _positions(F.col("purchase")))
     exploded = classified.select("file_name", "file_offset", "status", "purchase",
                                  F.when(F.col("status") == "rejected", F.col("xml")).alias("xml"),
                                  F.posexplode_outer(positions).alias("pos", "p"))
@@ -229,7 +242,7 @@ def receipt_lines(export: DataFrame) -> DataFrame:
 
 def parse_loyalty_fragments(fragments: DataFrame) -> DataFrame:
     """Parse loyalty fragments; adds ``purchase`` and ``valid`` (exactly one element)."""
-    x = strip_space(F.col("xml"))
+    x = _markup_free(strip_space(F.col("xml")))
     parsed = fragments.select("*", x.alias("_text"), parsed_once(F.from_xml(x, LOYALTY_SCHEMA, XML_OPTIONS)).alias("purchase"))
     valid = _single_purchase(F.col("_text")) & F.col(f"purchase.{CORRUPT}").isNull()
     return parsed.select("*", valid.alias("valid"))

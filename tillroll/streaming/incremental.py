@@ -183,7 +183,14 @@ def touched_days(*frames: DataFrame | None) -> DataFrame | None:
     return None if days is None else days.distinct()
 
 
+_SUM, _COUNT = metrics.SUM_MONEY, "bigint"
+METRIC_TYPES = {"shop": "bigint", "oper_day": "date", "promo_name": "string", "shop_sales": _SUM,
+                "shop_receipts": _COUNT, "promo_sales": _SUM, "promo_receipts": _COUNT}
+
+
 def metrics_table(spark: SparkSession, target: str, table: str, columns: list[str]) -> DataFrame:
-    """The maintained metrics without the day markers."""
+    """The maintained metrics without the day markers; no rows before the first landing."""
+    if not path_exists(spark, f"{target}/{table}"):
+        return spark.createDataFrame([], ", ".join(f"{c} {METRIC_TYPES[c]}" for c in columns))
     rows = spark.read.parquet(f"{target}/{table}")
     return rows.where(F.col("shop").isNotNull()).select(*columns)
