@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 # Texts are worked on in runs of about this many bytes, so that the arrays
 # derived from them (8 bytes or more per text byte) stay small.
 RUN_BYTES = 1 << 20
+# Results are returned for about this many bytes of text at a time.
+RESULT_BYTES = 8 << 20
 
 
 def free_name(columns: Sequence[str], wanted: str) -> str:
@@ -41,11 +43,11 @@ def with_text_result(docs: DataFrame, name: str, fields: str,
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text))
-            arrays = compute(texts.cast(pa.large_string()).fill_null(""))
-            added = pa.StructArray.from_arrays(list(arrays), names=names)
-            columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
-            yield pa.RecordBatch.from_arrays([*columns, added], names=[*kept, name])
+            texts = batch.column(batch.schema.get_field_index(text)).cast(pa.large_string()).fill_null("")
+            for first, end, _, _ in text_runs(texts, RESULT_BYTES):
+                added = pa.StructArray.from_arrays(list(compute(texts[first:end])), names=names)
+                columns = [batch.column(batch.schema.get_field_index(c))[first:end] for c in kept]
+                yield pa.RecordBatch.from_arrays([*columns, added], names=[*kept, name])
 
     return source.mapInArrow(run, schema)
 

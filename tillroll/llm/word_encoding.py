@@ -19,7 +19,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
@@ -87,6 +87,8 @@ class WordTrieEncoder:
     def _stay_apart(self, left: str, right: str) -> bool:
         known = self._apart.get((left, right))
         if known is None:
+            if len(self._apart) > REMEMBERED:
+                self._apart.clear()
             merged = self._merge(self._symbols(left) + self._symbols(right))
             known = self._apart[left, right] = merged == [left, right]
         return known
@@ -142,7 +144,7 @@ class TextEncoder:
     def __init__(self, tokenizer: bytes, decode: bool = True) -> None:
         self._decode = decode
         self._words = WordTrieEncoder(tokenizer)
-        self._rules = Tokenizer.from_buffer(tokenizer)
+        self._file = tokenizer
         self._bytes = byte_characters()
         self._codes = {char: byte for byte, char in self._bytes.items()}
         special = self._words.special
@@ -159,6 +161,11 @@ class TextEncoder:
         parts = self._special.split(text)
         return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self._split_plain(part))]
 
+    @cached_property
+    def _rules(self) -> Tokenizer:
+        """The library's own tokenizer, loaded only when a text needs its splitting rules."""
+        return Tokenizer.from_buffer(self._file)
+
     def _split_plain(self, text: str) -> list[str]:
         if text.isascii():
             return _WORD.findall(text.lower())
