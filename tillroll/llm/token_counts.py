@@ -49,7 +49,7 @@ class PieceCounter:
         text = text.replace(_SPACE, " ")
         plain = text[0] != " " and text[-1] != " " and "  " not in text
         frequencies = Counter(text.split(" ") if plain else _PRE_TOKEN.findall(" " + text))
-        if new := frequencies.keys() - self._known.keys():
+        if new := [w for w in frequencies if w not in self._known]:
             self._learn(new)
         total = sum(map(mul, frequencies.values(), map(self._known.__getitem__, frequencies)))
         for long in [w for w in new if len(w) > _LONG]:

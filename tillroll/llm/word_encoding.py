@@ -185,7 +185,7 @@ class TextEncoder:
                 fixed = {text: known[text] for text in self._fixed_ids}
                 known.clear()
                 known.update(fixed)
-        new = set().union(*split) - ids.keys()
+        new = {w for w in set().union(*split) if w not in ids}
         written = {w if w.isascii() and w.isprintable() else "".join(map(self._bytes.__getitem__, w.encode())): w for w in new}
         written_ids = self._words.written_ids
         for chars, found in self._words.encode_words(written).items():
