@@ -4,7 +4,7 @@ All metrics are taken after removing the cash-rounding promotion (a NULL name is
 kept, since NULL is not the rounding name). Group keys that are NULL are left out
 of the day metrics, so such rows later receive 0.
 
-Every aggregate here is a hash aggregate with partial (map-side) aggregation, so
+Every aggregate here is partial (map-side) first, so
 a hot shop or item is pre-aggregated before the shuffle. Distinct receipt counts
 shuffle on the group key plus ``fiscal_doc``, which spreads hot groups too. The
 "first row per receipt" is a ``min`` over a struct ordered like the document, an
