@@ -1,7 +1,7 @@
 """Job entry points: one function per report query, taking ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder holding the source tables as Parquet:
-``pos_export``, ``loyalty_export``, ``promo_dictionary``, ``promo_plan`` and
+``pos_export``, ``loyalty_export``, ``promo_dictionary``, ``promo_plan``, ``plan_promo_codes`` and
 ``crm_contact_lines`` (each ``<name>.parquet``). Each job reads what it needs,
 writes the tables its step produces under the session's output root (see
 ``tillroll.session``) and returns the result as a DataFrame. Stages a job only
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tillroll.config import BY_CODE, BY_NAME
 from tillroll.functions.measures import distinct_with_null
-from tillroll.operators import diagnostics, metrics, present, promo_plan, rankings, summaries
+from tillroll.operators import diagnostics, metrics, present, promo_effects, promo_plan, rankings, receipts, summaries
+from tillroll.operators.facts import build_facts as build_fact_rows
 from tillroll.plans import refresh, report
 from tillroll.plans.report import landed
-from tillroll.session import materialize, output_path, scratch_path
+from tillroll.session import materialize, output_path, run_path, scratch_path
 from tillroll.sinks import tables as sinks
 from tillroll.sources import xml_exports as X
 from tillroll.sources.contacts import parse_contact_lines
@@ -31,6 +32,7 @@ POS = "pos_export"
 LOYALTY = "loyalty_export"
 DICTIONARY = "promo_dictionary"
 PLAN = "promo_plan"
+PLAN_CODES = "plan_promo_codes"
 CONTACTS = "crm_contact_lines"
 
 # Mechanics selected by default when filtering by promotion type: percentage
@@ -71,17 +73,17 @@ def _enriched_by_code(spark, tables_dir) -> DataFrame:
 
 def land_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales export to typed receipt lines; unreadable fragments to a quarantine."""
-    return report.land_receipt_lines(read_source(spark, tables_dir, POS), output_path(spark, "landing"))
+    return report.land_receipt_lines(read_source(spark, tables_dir, POS), run_path(spark, "landing"))
 
 
 def land_discount_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loyalty export to typed discount lines; fails on any malformed fragment."""
-    return report.land_discount_lines(read_source(spark, tables_dir, LOYALTY), output_path(spark, "landing"))
+    return report.land_discount_lines(read_source(spark, tables_dir, LOYALTY), run_path(spark, "landing"))
 
 
 def salvage_xml_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every sales fragment: ok, repaired or rejected (quarantined)."""
-    out = output_path(spark, "salvage")
+    out = run_path(spark, "salvage")
     classified = X.classify_sales_fragments(X.distinct_fragments(read_source(spark, tables_dir, POS)))
     classified = materialize(classified)
     sinks.write_table(X.quarantined_fragments(classified), f"{out}/quarantine")
@@ -90,13 +92,13 @@ def salvage_xml_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipt lines with each matching discount and its dictionary names."""
-    return _facts(spark, tables_dir, output_path(spark, "facts_job"))
+    return _facts(spark, tables_dir, run_path(spark, "facts_job"))
 
 
 def join_lines_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipt lines with each matching discount, no dictionary: the by-code facts."""
     pos, loy = _exports(spark, tables_dir)
-    return report.joined_table(pos, loy, output_path(spark, "joined_job"))
+    return report.joined_table(pos, loy, run_path(spark, "joined_job"))
 
 
 def facts_without_rounding_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,12 +142,12 @@ def promo_shop_day_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fact row with its day metrics and ratios; writes the enriched table."""
-    out = output_path(spark, "enrich_job")
+    out = run_path(spark, "enrich_job")
     return report.enriched_table(_facts(spark, tables_dir, out), out)
 
 
 def enrich_facts_by_receipt_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_path(spark, "enrich_by_receipt_key_job")
+    out = run_path(spark, "enrich_by_receipt_key_job")
     return report.enriched_table(_facts(spark, tables_dir, out), out, by_receipt_key=True)
 
 
@@ -261,7 +263,7 @@ def promoted_lines_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def promo_report_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     pos, loy = _exports(spark, tables_dir)
-    return report.promo_report_by_code(spark, pos, loy, output_path(spark, "report_by_code"))
+    return report.promo_report_by_code(spark, pos, loy, run_path(spark, "report_by_code"))
 
 
 # Reconciliation --------------------------------------------------------------
@@ -304,6 +306,35 @@ def after_midnight_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.after_midnight_discounts(exp.lines, exp.discounts)
 
 
+# Receipts and promotion effects ------------------------------------------------
+
+def current_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the latest exported version of each receipt, so re-exported ones count once."""
+    fragments = X.distinct_fragments(read_source(spark, tables_dir, POS))
+    versions = materialize(X.receipt_version_rows(X.classify_sales_fragments(fragments)))
+    return landed(receipts.current_versions(versions), run_path(spark, "current_receipt_lines"))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items on the same receipts, to choose partners and placements for promotions."""
+    lines = X.receipt_lines(read_source(spark, tables_dir, POS))
+    return receipts.bought_together(materialize(receipts.receipt_items(lines)))
+
+
+def plan_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each planned item sold under its project's promotions, and its sales."""
+    exports = report.land_exports(*_exports(spark, tables_dir), scratch_path(spark))
+    return promo_effects.plan_vs_actual(read_source(spark, tables_dir, PLAN), read_source(spark, tables_dir, PLAN_CODES),
+                                        exports.lines, exports.discounts)
+
+
+def promo_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An item's mean daily units while a promotion ran, against its other days."""
+    exports = report.land_exports(*_exports(spark, tables_dir), scratch_path(spark))
+    facts = build_fact_rows(exports.lines, exports.discounts, read_source(spark, tables_dir, DICTIONARY))
+    return promo_effects.promo_uplift(facts, exports.lines)
+
+
 # Writers and whole reports --------------------------------------------------
 
 def _landed_enriched(spark, tables_dir) -> DataFrame:
@@ -333,7 +364,7 @@ def write_report_bundle(spark: SparkSession, tables_dir: str, run_date: dt.date
 def promo_report(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     pos, loy = _exports(spark, tables_dir)
     return report.promo_report(spark, pos, loy, read_source(spark, tables_dir, DICTIONARY),
-                               output_path(spark, "report"), output_path(spark, "reports"),
+                               run_path(spark, "report"), output_path(spark, "reports"),
                                run_date or dt.date.today())
 
 
@@ -345,7 +376,7 @@ def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the first 5,000 plan rows; writes the profile, a preview and the sample."""
-    out = output_path(spark, "plan_profile")
+    out = run_path(spark, "plan_profile")
     sample = landed(promo_plan.head_rows(read_source(spark, tables_dir, PLAN), PLAN_SAMPLE_ROWS), f"{out}/sample")
     sinks.write_table(promo_plan.head_rows(sample, PLAN_PREVIEW_ROWS), f"{out}/preview")
     return landed(promo_plan.profile_table(sample), f"{out}/profile")

@@ -8,13 +8,13 @@ Every aggregate here is partial (map-side) first, so
 a hot shop or item is pre-aggregated before the shuffle. Distinct receipt counts
 shuffle on the group key plus ``fiscal_doc``, which spreads hot groups too. The
 "first row per receipt" is a ``min`` over a struct ordered like the document, an
-aggregate rather than a window, so the large group of missing fiscal numbers is
-reduced on the map side as well.
+aggregate rather than a window. Rows are first reduced to one per exported receipt by a
+hash aggregate, so the large group of missing fiscal numbers is small when it is sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,15 +79,14 @@ def promo_day_metrics(kept: DataFrame, promo_key: str = "promo_name") -> DataFra
     )
 
 
-def _first_in_document_order(payload: Sequence[str]) -> Column:
-    """The payload of the group's first row in document order, NULLs first."""
-    return F.min(F.struct(*DOCUMENT_ORDER, *payload))
-
-
 def first_row_per_receipt(kept: DataFrame) -> DataFrame:
     """The first fact row of each fiscal number; all NULL numbers form one group."""
-    first = _first_in_document_order(["shop", "oper_day", "receipt_total"]).alias("first")
-    return kept.groupBy("fiscal_doc").agg(first).select(
+    # The lines of an exported receipt share its header, so one row stands for them.
+    header = ["shop", "oper_day", "receipt_total"]
+    exported = kept.groupBy("fiscal_doc", "file_name", "file_offset", *header).agg(
+        F.min("position_index").alias("position_index"))
+    first = F.min(F.struct("file_name", "file_offset", "position_index", *header)).alias("first")
+    return exported.groupBy("fiscal_doc").agg(first).select(
         "fiscal_doc", "first.shop", "first.oper_day", "first.receipt_total",
         "first.file_name", "first.file_offset", "first.position_index")
 
@@ -103,8 +102,9 @@ def shop_day_metrics(first_rows: DataFrame) -> DataFrame:
 
 def receipts_by_key(kept: DataFrame) -> DataFrame:
     """One row per receipt key (NULL equal to NULL) with its first row's total."""
-    first = _first_in_document_order(["receipt_total"]).alias("first")
-    return kept.groupBy(*RECEIPT_KEY).agg(first).select(*RECEIPT_KEY, "first.receipt_total")
+    columns = ["file_name", "file_offset", "receipt_total"]
+    exported = kept.select(*RECEIPT_KEY, *columns).distinct()
+    return exported.groupBy(*RECEIPT_KEY).agg(F.min(F.struct(*columns)).alias("first")).select(*RECEIPT_KEY, "first.receipt_total")
 
 
 def shop_day_metrics_by_receipt_key(kept: DataFrame) -> DataFrame:
@@ -160,15 +160,20 @@ def enrich(kept: DataFrame, item_day: DataFrame, promo_day: DataFrame, shop_day:
     )
 
 
-def enrich_facts(facts: DataFrame, cfg: ReportConfig = BY_NAME, by_receipt_key: bool = False) -> DataFrame:
+def enrich_facts(facts: DataFrame, cfg: ReportConfig = BY_NAME, by_receipt_key: bool = False,
+                 land: Callable[[DataFrame], DataFrame] = lambda metrics: metrics) -> DataFrame:
     """The enriched fact rows: rounding removed, day metrics and four ratios attached.
 
     ``by_receipt_key`` counts shop receipts by their full key instead of by fiscal
     number, the choice for multi-day data where fiscal numbers repeat.
+
+    ``land`` is applied to each table of day metrics before it is joined. Adaptive execution splits
+    hot keys only in joins with written tables, so pass ``materialize`` where all rows are wanted. Views that
+    read few columns are better off without: the optimizer then drops the joins they don't need.
     """
     kept = without_rounding(facts, cfg)
     item_day = item_day_metrics(kept)
     promo_day = promo_day_metrics(kept, cfg.promo_key)
     shop_day = (shop_day_metrics_by_receipt_key(kept) if by_receipt_key
                 else shop_day_metrics(first_row_per_receipt(kept)))
-    return enrich(kept, item_day, promo_day, shop_day, cfg.promo_key)
+    return enrich(kept, land(item_day), land(promo_day), land(shop_day), cfg.promo_key)

@@ -80,7 +80,7 @@ def joined_table(pos_export: DataFrame, loyalty_export: DataFrame, out: str) ->
 
 def enriched_table(facts: DataFrame, out: str, cfg: ReportConfig = BY_NAME,
                    by_receipt_key: bool = False, name: str = "enriched") -> DataFrame:
-    return landed(metrics.enrich_facts(facts, cfg, by_receipt_key), f"{out}/{name}")
+    return landed(metrics.enrich_facts(facts, cfg, by_receipt_key, land=materialize), f"{out}/{name}")
 
 
 def report_datasets(enriched: DataFrame, cfg: ReportConfig = BY_NAME) -> dict[str, DataFrame]:

@@ -36,6 +36,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), "tillroll", *parts])
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the output root for the tables that one run of a job returns.
+
+    Later or concurrent runs of the job leave it alone, so earlier results stay readable.
+    """
+    return output_path(spark, name, f"run-{uuid.uuid4().hex}")
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for one run's intermediate tables, in the checkpoint folder.
 

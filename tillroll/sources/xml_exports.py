@@ -206,6 +206,16 @@ def receipt_lines_from_classified(classified: DataFrame) -> DataFrame:
     return exploded.select(*_typed_line_columns(F.col("purchase"), F.col("p")))
 
 
+def receipt_version_rows(classified: DataFrame) -> DataFrame:
+    """As :func:`receipt_lines_from_classified`, but a purchase without positions gives one row.
+
+    That row has the receipt's header and a NULL ``position_index``.
+    """
+    exploded = classified.where(F.col("status") != "rejected").select(
+        "file_name", "file_offset", "purchase", F.posexplode_outer(_positions(F.col("purchase"))).alias("pos", "p"))
+    return exploded.select(*_typed_line_columns(F.col("purchase"), F.col("p")))
+
+
 def sales_landing_rows(classified: DataFrame) -> DataFrame:
     """Typed lines and rejected fragments of one parse, as one flat table.
 
