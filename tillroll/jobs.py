@@ -180,6 +180,11 @@ def detail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return present.detail_report(_enriched(spark, tables_dir))
 
 
+def detail_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detail report under the column headers that its readers know."""
+    return present.with_display_labels(detail_report(spark, tables_dir), present.DETAIL_LABELS)
+
+
 def shop_slice(spark: SparkSession, tables_dir: str, shop: int | None = None) -> DataFrame:
     """One shop's enriched rows; by default the shop with the most rows (ties: lowest number)."""
     enriched = _enriched(spark, tables_dir)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import metrics
 from tillroll.streaming import incremental as inc
-from tillroll.session import materialize
+from tillroll.session import materialize, temporary_tables
 
 LOADS = "_processed_loads"
 TABLE = "shop_day_metrics"
@@ -35,6 +35,12 @@ def refresh_daily_metrics(spark: SparkSession, pos_export: DataFrame, loyalty_ex
     later file counts once and the result does not depend on how loads were
     grouped into runs.
     """
+    with temporary_tables(spark):
+        _refresh(spark, pos_export, loyalty_export, dictionary, target)
+    return inc.metrics_table(spark, target, TABLE, COLUMNS)
+
+
+def _refresh(spark: SparkSession, pos_export: DataFrame, loyalty_export: DataFrame, dictionary: DataFrame, target: str) -> None:
     log_path = f"{target}/{LOADS}"
     current = _loads(pos_export, "sales").unionByName(_loads(loyalty_export, "loyalty"))
     batch_id = 0
@@ -45,7 +51,7 @@ def refresh_daily_metrics(spark: SparkSession, pos_export: DataFrame, loyalty_ex
         batch_id = (log.agg(F.max(inc.BATCH)).first()[0] or 0) + 1
     new_loads = materialize(current)
     if not new_loads.take(1):
-        return inc.metrics_table(spark, target, TABLE, COLUMNS)
+        return
 
     def of_feed(export: DataFrame, feed: str) -> DataFrame:
         keys = new_loads.where(F.col("feed") == feed).select("file_name", "loaded_at")
@@ -56,4 +62,3 @@ def refresh_daily_metrics(spark: SparkSession, pos_export: DataFrame, loyalty_ex
     days = materialize(inc.touched_days(lines, discounts))
     inc.recompute_days(spark, target, days, dictionary, metrics.shop_day_metrics_by_receipt_key, TABLE)
     inc.write_batch(new_loads, log_path, batch_id)
-    return inc.metrics_table(spark, target, TABLE, COLUMNS)

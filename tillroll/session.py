@@ -8,7 +8,10 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,17 +47,52 @@ def run_path(spark: SparkSession, name: str) -> str:
     return output_path(spark, name, f"run-{uuid.uuid4().hex}")
 
 
+# The folders made inside the current thread's :func:`temporary_tables` block, if it is in one.
+_block = threading.local()
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as that file system's object."""
+    sc = spark.sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()), found
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for one run's intermediate tables, in the checkpoint folder.
 
     Intermediate tables cut lineage (a lost executor recomputes from them, not
     from the raw exports), so they live in the shared folder the cluster names in
     ``spark.checkpoint.dir``. Without that setting they go under the output root.
+    The folder is removed when the application ends, or earlier by :func:`temporary_tables`.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = output_path(spark, "_scratch")
-    return "/".join([base.rstrip("/"), "tillroll-" + uuid.uuid4().hex, *parts])
+    folder = f"{base.rstrip('/')}/tillroll-{uuid.uuid4().hex}"
+    files, path = _hadoop_path(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    made = getattr(_block, "made", None)
+    if made is not None:
+        made.append(folder)
+    return "/".join([folder, *parts])
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block once it ends.
+
+    For jobs that run again and again in one application and leave their results elsewhere.
+    """
+    outer, _block.made = getattr(_block, "made", None), []
+    try:
+        yield
+    finally:
+        made, _block.made = _block.made, outer
+        for folder in made:
+            files, path = _hadoop_path(spark, folder)
+            files.delete(path, True)
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -3,8 +3,9 @@
 Workbooks are read with ``binaryFile`` (one row per file) and decoded inside
 ``mapInPandas`` with ``zipfile`` and ``xml.etree`` (no spreadsheet library is
 needed). A workbook is the unit of work: the format is a zip archive that cannot
-be split, and a sheet is bounded by the format (at most 1,048,576 rows), so no
-task ever holds more than one workbook. Many workbooks spread over many tasks.
+be split, and a sheet is bounded by the format (at most 1,048,576 rows). A task
+decodes one workbook at a time and passes its cells on in batches. Many workbooks
+spread over many tasks.
 
 The result is long: one row per non-empty data cell with the file, the sheet,
 the data row number (the header row is row 0 and gives the names), the column
@@ -22,6 +23,7 @@ import sys
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 CELLS_SCHEMA = ("file_path string, sheet_name string, sheet_index int, row_no long, column_no int, "
                 "header string, value string")
+CELLS_PER_BATCH = 50_000
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -153,9 +156,10 @@ def read_workbooks(spark: SparkSession, paths: str | Sequence[str], sheets: str
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cols = ["file_path", "sheet_name", "sheet_index", "row_no", "column_no", "header", "value"]
         for batch in batches:
-            rows = [cell for path, content in zip(batch["path"], batch["content"])
-                    for cell in workbook_cells(path, bytes(content), sheets)]
-            yield pd.DataFrame(rows, columns=cols)
+            for path, content in zip(batch["path"], batch["content"]):
+                cells = workbook_cells(path, bytes(content), sheets)
+                while rows := list(islice(cells, CELLS_PER_BATCH)):
+                    yield pd.DataFrame(rows, columns=cols)
 
     _ship_decoder()
     return files.mapInPandas(decode, CELLS_SCHEMA)

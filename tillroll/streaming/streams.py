@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import metrics
 from tillroll.sources import xml_exports as X
 from tillroll.streaming import incremental as inc
-from tillroll.session import materialize
+from tillroll.session import materialize, temporary_tables
 
 FEED = "__feed"
 SHOP_DAY_TABLE = "shop_day_metrics"
@@ -43,7 +43,8 @@ def start_receipt_landing(spark: SparkSession, source_dir: str, target: str, che
                           max_files_per_trigger: int | None = None):
     """Land sales export files as they arrive into ``target/receipt_lines`` and its quarantine."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inc.land_sales_batch(batch, target, batch_id)
+        with temporary_tables(spark):
+            inc.land_sales_batch(batch, target, batch_id)
 
     return _run(export_stream(spark, source_dir, max_files_per_trigger), handle, checkpoint,
                 available_now, processing_time)
@@ -54,7 +55,8 @@ def start_discount_landing(spark: SparkSession, source_dir: str, target: str, ch
                            max_files_per_trigger: int | None = None):
     """Land loyalty export files as they arrive; a malformed fragment stops the stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inc.land_loyalty_batch(batch, target, batch_id)
+        with temporary_tables(spark):
+            inc.land_loyalty_batch(batch, target, batch_id)
 
     return _run(export_stream(spark, source_dir, max_files_per_trigger), handle, checkpoint,
                 available_now, processing_time)
@@ -78,10 +80,11 @@ def start_day_metrics(spark: SparkSession, sales_dir: str, loyalty_dir: str, dic
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            lines = inc.land_sales_batch(batch.where(F.col(FEED) == "sales").drop(FEED), target, batch_id)
-            discounts = inc.land_loyalty_batch(batch.where(F.col(FEED) == "loyalty").drop(FEED), target, batch_id)
-            days = materialize(inc.touched_days(lines, discounts))
-            inc.recompute_days(spark, target, days, fixed_dictionary, metric, table)
+            with temporary_tables(spark):
+                lines = inc.land_sales_batch(batch.where(F.col(FEED) == "sales").drop(FEED), target, batch_id)
+                discounts = inc.land_loyalty_batch(batch.where(F.col(FEED) == "loyalty").drop(FEED), target, batch_id)
+                days = materialize(inc.touched_days(lines, discounts))
+                inc.recompute_days(spark, target, days, fixed_dictionary, metric, table)
         finally:
             batch.unpersist()
 
