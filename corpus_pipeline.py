@@ -16,6 +16,10 @@ from tillroll.llm.rows import broadcast_if_small, free_name
 from tillroll.session import scratch_path
 
 
+# Texts are long, so fewer of them than usual are passed to Python at a time.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold; the lexicon is learned from all labels."""
     lexicon = toxicity.learn_lexicon(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
@@ -61,8 +65,13 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; each result is written and read again."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     folder = scratch_path(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "1000")
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{folder}/{number}"
+            stage(spark, docs, tables_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     return docs

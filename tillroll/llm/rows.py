@@ -24,15 +24,37 @@ def free_name(columns: Sequence[str], wanted: str) -> str:
     return wanted
 
 
+# The one function that this Python worker keeps for its next tasks, by its key.
+_kept: dict[str, Callable[[pa.Array], Sequence[pa.Array]]] = {}
+
+
+def release_memory() -> None:
+    """Drop what earlier tasks left in this Python worker; workers live on from one operator to the next."""
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def _started(start: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
+             reuse: str | None) -> Callable[[pa.Array], Sequence[pa.Array]]:
+    if reuse in _kept:
+        return _kept[reuse]
+    release_memory()
+    compute = start()
+    if reuse is not None:
+        _kept[reuse] = compute
+    return compute
+
+
 def with_text_result(docs: DataFrame, name: str, fields: str,
                      start: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]], *,
-                     text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+                     text: str = "text", keep: Sequence[str] | None = None, reuse: str | None = None) -> DataFrame:
     """``docs`` with one more struct column computed from the text column.
 
     ``start`` runs once per task and returns the function that turns an Arrow array of
     texts (no nulls: they arrive as empty texts) into one array per field of ``fields``.
     ``keep`` names the columns to carry along (all by default). ``name`` must be free;
-    see :func:`free_name`.
+    see :func:`free_name`. With ``reuse``, a Python worker's next tasks with the same key go on with the
+    function that its first one got, until another operator runs there.
     """
     kept = list(docs.columns if keep is None else keep)
     source = docs.select(*dict.fromkeys([*kept, text]))
@@ -41,7 +63,7 @@ def with_text_result(docs: DataFrame, name: str, fields: str,
     names = [f.name for f in result.fields]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = start()
+        compute = _started(start, reuse)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text)).cast(pa.large_string()).fill_null("")
             for first, end, _, _ in text_runs(texts, RESULT_BYTES):

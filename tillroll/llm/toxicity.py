@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tillroll.llm.rows import free_name, with_text_result
+from tillroll.llm.rows import free_name, release_memory, with_text_result
 from tillroll.llm.sampling import sample_per_class
 
 SAMPLE_PER_LABEL = 8_000  # labelled documents of each label to learn from
@@ -121,6 +121,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", t
 def _count_terms(sample: DataFrame, text: str) -> tuple[dict[int, int], list]:
     """Documents of each label, and for frequent terms their toxic and other documents."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         toxic, clean = Counter(), Counter()
         for batch in batches:
             for label, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):

@@ -19,7 +19,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from hashlib import sha256
 
 import pyarrow as pa
@@ -202,12 +202,6 @@ class TextEncoder:
         return result
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: bytes, decode: bool) -> TextEncoder:
-    """Kept while a Python worker lives, so that its next tasks start with known words."""
-    return TextEncoder(tokenizer, decode)
-
-
 def encode_texts(docs: DataFrame, tokenizer: bytes, *, name: str = "encoded", text: str = "text",
                  keep: list[str] | None = None, decode: bool = True, digests: bool = False) -> DataFrame:
     """``docs`` with a struct column ``n_tokens, ids, decoded``.
@@ -219,11 +213,13 @@ def encode_texts(docs: DataFrame, tokenizer: bytes, *, name: str = "encoded", te
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def start() -> Callable[[pa.Array], list[pa.Array]]:
-        encoder = _encoder(shared.value, decode)
+        encoder = TextEncoder(shared.value, decode)
         return lambda texts: _encode(encoder, texts, digests)
 
     name = free_name(keep or docs.columns, name)
-    return with_text_result(docs, name, "n_tokens long, ids string, decoded string", start, text=text, keep=keep)
+    known_words = f"{sha256(tokenizer).hexdigest()} {decode} {digests}"
+    return with_text_result(docs, name, "n_tokens long, ids string, decoded string", start, text=text, keep=keep,
+                            reuse=known_words)
 
 
 def _encode(encoder: TextEncoder, texts: pa.Array, digests: bool) -> list[pa.Array]:
