@@ -265,6 +265,25 @@ def test_secret_scan_learns_from_findings(spark):
     assert len(found) == 200 and all(r.is_secret == (r.nth == 1) for r in found)
 
 
+def test_secret_candidates_of_any_length(spark):
+    # All keys and passwords are made up for this test.
+    keys = {n: ("aB3_x-9Z" * n)[:n] for n in (12, 16, 200, 201, 1_000, 100_000)}
+    texts = {n: f"ta password={key} ne" for n, key in keys.items()} | {-n: f"ta {key} ne" for n, key in keys.items() if n > 12}
+    expected = {i: [keys[abs(i)]] for i in texts}
+    for i, (text, found) in enumerate({
+        'password: "p;w,d!." sol': ["p;w,d!."],
+        '{"user": "ta", "password": "hunter"}': ["ta", "hunter"],
+        "?user=ta&password=hunter2&n=1, ne": ["ta", "hunter2", "1"],
+        f"at=x@{keys[16]} ne": ["x@", keys[16]],
+        "password=\nne sol = ": [],
+    }.items(), 1_000_000):
+        texts[i], expected[i] = text, found
+    docs = spark.createDataFrame([(i, t, "s") for i, t in texts.items()], "doc_id long, text string, source string")
+    rows = sorted(secret_scan.find_candidates(docs).collect(), key=lambda r: r.nth)
+    assert {i: [r.candidate for r in rows if r.doc_id == i] for i in texts} == expected
+    assert all(r.before.endswith("password=") for r in rows if 0 < r.doc_id < 1_000_000)
+
+
 def test_runs_cover_all_texts():
     from tillroll.llm.rows import text_runs
     array = pa.array(["ab", "", "cdefgh", "i", ""], pa.large_string())[1:]

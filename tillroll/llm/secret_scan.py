@@ -1,7 +1,8 @@
 """Secrets in texts: candidate strings, and a random forest that removes the false ones.
 
-A candidate is a run of 16 to 200 characters as used in keys and tokens that mixes letters and digits.
-Most such strings are host names, file names or identifiers. The forest learns from findings that
+A candidate is a run of at least 16 characters as used in keys and tokens that mixes letters and digits, or
+whatever follows an assignment (``password=``, ``token: "``) up to the next white space or quote, however short.
+Most such strings are host names, file names, identifiers or plain values. The forest learns from findings that
 people have labelled. It sees a candidate's length, how often the kind of character changes, how much of
 it words of a dictionary cover, whether it looks like a path or lies in one, the document's
 source, and the words around it.
@@ -22,8 +23,13 @@ from tillroll.llm.sampling import sample_per_class
 TRAINING_PER_LABEL = 10_000  # labelled findings of each label to learn from
 CONTEXT = 60  # characters read on either side for the neighbouring words
 _KEY_CHARACTERS = "A-Za-z0-9+/_.-"
-_CANDIDATE = (f"(?<![{_KEY_CHARACTERS}])(?=[{_KEY_CHARACTERS}]{{0,199}}[0-9])(?=[{_KEY_CHARACTERS}]{{0,199}}[A-Za-z])"
-              f"[{_KEY_CHARACTERS}]{{16,200}}(?![{_KEY_CHARACTERS}])")
+# Possessive parts keep the search linear in runs of any length.
+_KEY = (f"(?<![{_KEY_CHARACTERS}])(?=[A-Za-z+/_.-]*+[0-9])(?=[0-9+/_.-]*+[A-Za-z])[{_KEY_CHARACTERS}]{{16,}}+")
+_ASSIGNMENT = "[=:]>?+[ \\t]*+[\"'`]?+"
+# Punctuation belongs to a value unless white space or the next assignment follows it. A key inside a value is
+# a candidate of its own.
+_VALUE = f"(?:(?!{_KEY})(?:[^\\s\"'`=:,;&.)\\]}}>]|[,;&.)\\]}}>]++(?!\\s|$|[\\w-]*+[\"'`]?+[ \\t]*+[=:])))++"
+_CANDIDATE = f"({_ASSIGNMENT})({_KEY}|{_VALUE})|({_KEY})"
 _MARK = "\x01"
 _CHANGES = "(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]|(?<=[^A-Za-z0-9])[A-Za-z0-9]"
 _NUMBERS = ["length", "changes", "covered", "separators", "in_path"]
@@ -35,7 +41,7 @@ def find_candidates(docs: DataFrame, *, id_column: str = "doc_id", text: str = "
     Null and empty texts have none.
     """
     # Marks around each candidate let one split give the candidates and what lies between them.
-    marked = F.regexp_replace(F.translate(F.col(text), _MARK, " "), f"({_CANDIDATE})", f"{_MARK}$1{_MARK}")
+    marked = F.regexp_replace(F.translate(F.col(text), _MARK, " "), _CANDIDATE, f"$1{_MARK}$2$3{_MARK}")
     parts = (docs.select(F.col(id_column), F.col(source).alias("source"), F.split(marked, _MARK).alias("parts"))
              .where(F.size("parts") > 1))
     each = parts.select(id_column, "source", "parts", F.explode(F.sequence(F.lit(1), F.floor(F.size("parts") / 2).cast("int"))).alias("nth"))
