@@ -61,6 +61,15 @@ def test_exact_copies(docs, texts, empty):
     assert exact_dedup.mark_copies(empty).count() == 0
 
 
+def test_lookups_go_through_the_directory(docs):
+    index, slots = exact_dedup.build_index(docs, bucket_entries=4)
+    assert exact_dedup.look_up(docs, index, slots).where("keep_id is null").count() == 0
+    bucket = index.first().bucket
+    held = index.where(f"bucket = {bucket}").selectExpr("sum(group_size) as n").first().n
+    for part in ((index.where(f"bucket <> {bucket}"), slots), (index, slots.where(f"bucket <> {bucket}"))):
+        assert exact_dedup.look_up(docs, *part).where("keep_id is null").count() == held
+
+
 def test_buckets_split_until_they_fit(spark):
     entries = spark.range(2000).selectExpr("xxhash64(id) as key")
     slots = exact_dedup.directory(entries, bucket_entries=300)

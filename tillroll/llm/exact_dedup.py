@@ -8,7 +8,8 @@ collide are chained: they are grouped by key and bytes, so only equal bytes shar
 
 Buckets own ranges of the key space. A bucket is named by the first bits of its keys; one that
 would hold more than ``bucket_entries`` is split by the next bit, which doubles the directory. One
-task writes each bucket to the shared checkpoint folder, and lookups join against those files.
+task writes each bucket to the shared checkpoint folder. A lookup finds a text's bucket by its key in the
+directory, and its entry in that bucket by key and digest.
 
 Everything is DataFrame expressions; no Python runs on the executors.
 """
@@ -52,17 +53,33 @@ def _slot(key: str) -> Column:
 
 
 def build_index(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text",
-                bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """One row per distinct text: ``bucket, key, digest, keep_id, group_size``, on shared storage."""
+                bucket_entries: int = BUCKET_ENTRIES) -> tuple[DataFrame, DataFrame]:
+    """The index and its :func:`directory`, both on shared storage.
+
+    The index has one row per distinct text: ``bucket, key, digest, keep_id, group_size``.
+    """
     norm = docs.select(F.col(id_column).alias("id"), normalised(F.col(text)).alias("norm"))
     entries = (norm.groupBy(F.xxhash64("norm").alias("key"), "norm")
                .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
                .select("key", F.sha2("norm", 256).alias("digest"), "keep_id", "group_size")
                .checkpoint())
-    slots = F.broadcast(directory(entries, bucket_entries))  # at most 2 ** MAX_DEPTH rows
-    return (entries.withColumn("slot", _slot("key")).join(slots, "slot")
-            .select("bucket", "key", "digest", "keep_id", "group_size")
-            .repartition("bucket").sortWithinPartitions("bucket", "key").checkpoint())
+    slots = directory(entries, bucket_entries).checkpoint()
+    index = (_with_bucket(entries, slots).select("bucket", "key", "digest", "keep_id", "group_size")
+             .repartition("bucket").sortWithinPartitions("bucket", "key").checkpoint())
+    return index, slots
+
+
+def _with_bucket(keyed: DataFrame, slots: DataFrame) -> DataFrame:
+    """``keyed`` with the bucket of each ``key``, null if the directory has none."""
+    slots = F.broadcast(slots.select("slot", "bucket"))  # at most 2 ** MAX_DEPTH rows
+    return keyed.withColumn("slot", _slot("key")).join(slots, "slot", "left").drop("slot")
+
+
+def look_up(docs: DataFrame, index: DataFrame, slots: DataFrame, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document: ``id``, ``digest``, and ``keep_id`` and ``group_size`` of its entry, null if there is none."""
+    norm = normalised(F.col(text))
+    keyed = docs.select(F.col(id_column).alias("id"), F.xxhash64(norm).alias("key"), F.sha2(norm, 256).alias("digest"))
+    return _with_bucket(keyed, slots).join(index, ["bucket", "key", "digest"], "left").select("id", "digest", "keep_id", "group_size")
 
 
 def mark_copies(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text",
@@ -72,10 +89,9 @@ def mark_copies(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text
     ``keep_id`` is the smallest id among equal texts. Null and empty texts form one group.
     Rows that share an id are separate copies of it, and all of them are kept or dropped.
     """
-    index = build_index(docs, id_column=id_column, text=text, bucket_entries=bucket_entries)
-    copied = index.where("group_size > 1").select("digest", "keep_id", "group_size")
-    rows = docs.select(F.col(id_column).alias("id"), F.sha2(normalised(F.col(text)), 256).alias("digest"))
-    return (rows.join(copied, "digest", "left")
+    index, slots = build_index(docs, id_column=id_column, text=text, bucket_entries=bucket_entries)
+    # A text without an entry among these has no copies.
+    return (look_up(docs, index.where("group_size > 1"), slots, id_column=id_column, text=text)
             .select(F.col("id").alias(id_column),
                     F.coalesce("keep_id", "id").alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).alias("group_size"),
