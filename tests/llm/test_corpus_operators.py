@@ -61,6 +61,19 @@ def test_exact_copies(docs, texts, empty):
     assert exact_dedup.mark_copies(empty).count() == 0
 
 
+def test_copies_are_dropped_by_row(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, "one"), (1, "one"), (2, "one"), (2, "two"), (3, "three"), (3, "four"), (None, "five"), (None, "five"),
+            (None, "two"), (5, long), (5, f"{long} x"), (5, "six")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    once = exact_dedup.drop_copies(docs)
+    expected = {(1, "one"), (2, "two"), (3, "three"), (3, "four"), (None, "five"), (5, long), (5, f"{long} x"), (5, "six")}
+    assert once.count() == len(expected) and {tuple(r) for r in once.collect()} == expected
+    for start in (docs, once):
+        kept = ngram_join.keep_one_of_each(start).collect()
+        assert sorted(r.text.split()[0] for r in kept) == ["five", "four", "one", "six", "three", "two", "w0"]
+
+
 def test_lookups_go_through_the_directory(docs):
     index, slots = exact_dedup.build_index(docs, bucket_entries=4)
     assert exact_dedup.look_up(docs, index, slots).where("keep_id is null").count() == 0

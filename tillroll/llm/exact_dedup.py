@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tillroll.llm.rows import broadcast_if_small
+from tillroll.llm.rows import broadcast_if_small, free_name
 
 BUCKET_ENTRIES = 16_384
 # The directory is refined from a histogram over this many leading key bits, so it
@@ -95,11 +95,23 @@ def mark_copies(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text
             .select(F.col("id").alias(id_column),
                     F.coalesce("keep_id", "id").alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).alias("group_size"),
-                    F.coalesce(F.col("keep_id") == F.col("id"), F.lit(True)).alias("kept"),
+                    (F.col("group_size").isNull() | F.col("keep_id").eqNullSafe(F.col("id"))).alias("kept"),
                     F.col("digest").alias("text_sha256")))
 
 
 def drop_copies(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a row with a smaller id already has."""
-    dropped = mark_copies(docs, id_column=id_column, text=text).where("not kept").select(id_column)
-    return docs.join(broadcast_if_small(dropped, 8), id_column, "left_anti")
+    """``docs`` with one row for each text, one of those with its smallest id. Ids may repeat."""
+    copies = (mark_copies(docs, id_column=id_column, text=text).where("group_size > 1")
+              .select(F.col(id_column).alias("copy_id"), F.col("text_sha256").alias("copy_digest"), "kept").checkpoint())
+    digest = free_name(docs.columns, "digest")
+    marked = docs.withColumn(digest, F.sha2(normalised(F.col(text)), 256))
+    # An id alone does not tell which text to drop. A row is an id and 64 hexadecimal digits.
+    dropped = broadcast_if_small(copies.where("not kept").select("copy_id", "copy_digest").distinct(), 88)
+    firsts = marked.join(dropped, marked[id_column].eqNullSafe(dropped["copy_id"]) & (marked[digest] == dropped["copy_digest"]), "left_anti")
+    repeated = copies.where("kept").groupBy(F.col("copy_digest").alias(digest)).count().where("count > 1").select(digest)
+    repeated = broadcast_if_small(repeated, 80)
+    if repeated.isEmpty():
+        return firsts.drop(digest)
+    # Only rows that repeat both id and text are shuffled.
+    once = firsts.join(repeated, digest, "left_semi").dropDuplicates([digest])
+    return firsts.join(repeated, digest, "left_anti").unionByName(once).drop(digest)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.rows import broadcast_if_small, text_runs, with_text_result
+from tillroll.llm.rows import broadcast_if_small, free_name, text_runs, with_text_result
 from tillroll.llm.words import Words, gram_starts, hash_grams, hash_words, mix
 
 WORDS = 5
@@ -200,7 +200,13 @@ def _compare_buckets(source: DataFrame, members: DataFrame, similarity: float) -
 
 
 def keep_one_of_each(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with only the first document of each class of near duplicates."""
+    """``docs`` with only the first document of each class of near duplicates. Ids may repeat."""
+    if not docs.groupBy(id_column).count().where(F.col(id_column).isNull() | (F.col("count") > 1)).isEmpty():
+        # Rows are numbered in the order of their ids, and the numbers stand in for them.
+        row = free_name(docs.columns, "row")
+        ordered = docs.orderBy(id_column, F.xxhash64(text))
+        numbered = ordered.withColumn(row, F.monotonically_increasing_id()).checkpoint()
+        return keep_one_of_each(numbered, id_column=row, text=text).drop(row)
     classes = near_duplicates(docs, id_column=id_column, text=text)
     dropped = broadcast_if_small(classes.where(f"`{id_column}` <> class_id").select(id_column), 8)
     return docs.join(dropped, id_column, "left_anti")
