@@ -203,6 +203,17 @@ def test_toxicity_learns_disguised_words_and_exceptions(spark):
     assert max(r.toxicity.score for r in toxicity.score_toxicity(probes, nothing).collect()) < 0.5
 
 
+def test_copied_toxic_texts_crowd_out_no_entry(spark):
+    # Invented words; "grobno" stands for an insult. The copied text has some 6,000 words and beginnings of its own.
+    draw = random.Random(9)
+    copied = " ".join("".join(draw.choices("bcdfghjkmnpqrtvwxz", k=8)) for _ in range(1_500))
+    varied = [" ".join(draw.choices(["tane", "komi", "solren", "puavel"], k=9)) for _ in range(240)]
+    rows = [(copied, 1)] * 60 + [(f"{t} grobno s{'aeiou'[i % 5] * (i // 5 + 1)}", 1) for i, t in enumerate(varied[:40])] + [(t, 0) for t in varied[40:]]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert set(lexicon.weights) == {" grobno "}
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(6)
     syllables = {"aa": ["ta", "no", "ki"], "bb": ["sch", "un", "erg"], "cc": ["ção", "lhe", "ui"]}

@@ -32,7 +32,6 @@ MIN_RATIO = 30.0  # how much likelier it must be in a toxic document
 # An entry needs so many contexts that, were it unrelated to toxicity, all of them would be
 # toxic with at most this probability.
 CHANCE = 1e-7
-MAX_CANDIDATES = 5_000
 
 # Letters that look like Latin ones, then digits and signs that stand for letters. A 1 can
 # stand for "i" and for "l", so "l" is folded to "i" too.
@@ -119,7 +118,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", t
 
 
 def _count_terms(sample: DataFrame, text: str) -> tuple[dict[int, int], list]:
-    """Documents of each label, and for frequent terms their toxic and other documents."""
+    """Documents of each label, and the toxic and other documents of terms that are much likelier in toxic ones."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         toxic, clean = Counter(), Counter()
@@ -131,21 +130,22 @@ def _count_terms(sample: DataFrame, text: str) -> tuple[dict[int, int], list]:
                                           "toxic": pa.array([toxic[t] for t in terms], pa.int64()),
                                           "clean": pa.array([clean[t] for t in terms], pa.int64())})
 
+    # The empty term counts all documents.
     counts = (sample.mapInArrow(run, "term string, toxic long, clean long")
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where(F.col("toxic") >= MIN_TOXIC)
-              # The empty term counts all documents; it comes first.
-              .orderBy(F.col("term") != "", (F.col("clean") * 20 - F.col("toxic")), "term").limit(MAX_CANDIDATES).collect())
-    if not counts or counts[0]["term"]:
+              .where((F.col("toxic") >= MIN_TOXIC) | (F.col("term") == "")).checkpoint())
+    total = counts.where("term = ''").first()
+    if total is None:
         return {1: 0, 0: 0}, []
-    return {1: counts[0]["toxic"], 0: counts[0]["clean"]}, counts[1:]
+    ratio = (F.col("toxic") + 0.5) / (total["toxic"] + 1) / ((F.col("clean") + 0.5) / (total["clean"] + 1))
+    return {1: total["toxic"], 0: total["clean"]}, counts.where((F.col("term") != "") & (ratio >= MIN_RATIO)).collect()
 
 
 def _candidates(totals: dict[int, int], counts: list) -> dict[str, float]:
     def weight(row) -> float:
         return math.log((row["toxic"] + 0.5) / (totals[1] + 1)) - math.log((row["clean"] + 0.5) / (totals[0] + 1))
 
-    return {r["term"]: w for r in counts if (w := weight(r)) >= math.log(MIN_RATIO)}
+    return {r["term"]: weight(r) for r in counts}
 
 
 def _hits_by_document(sample: DataFrame, text: str, candidates: dict[str, float]) -> list:
