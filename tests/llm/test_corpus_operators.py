@@ -214,6 +214,14 @@ def test_copied_toxic_texts_crowd_out_no_entry(spark):
     assert set(lexicon.weights) == {" grobno "}
 
 
+def test_toxicity_learns_from_whole_texts(spark):
+    # Invented words; "grobno" stands for an insult. Its only varied contexts follow 3,000 equal ones.
+    rows = [(i, "grobno ta " * 3_000 + f"grobno k{chr(97 + i % 26)}{'o' * (i // 26 + 1)}", 1) for i in range(60)]
+    rows += [(i, "ta ne ko", 0) for i in range(60, 240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert set(toxicity.learn_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).weights) == {" grobno "}
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(6)
     syllables = {"aa": ["ta", "no", "ki"], "bb": ["sch", "un", "erg"], "cc": ["ção", "lhe", "ui"]}

@@ -149,7 +149,7 @@ def _candidates(totals: dict[int, int], counts: list) -> dict[str, float]:
 
 
 def _hits_by_document(sample: DataFrame, text: str, candidates: dict[str, float]) -> list:
-    """For each sampled document: label, words, candidates in it, and the phrases around them."""
+    """For each sampled document: label, words, candidates in it with the phrases around them, and how often each occurs."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(candidates)
         for batch in batches:
@@ -157,12 +157,13 @@ def _hits_by_document(sample: DataFrame, text: str, candidates: dict[str, float]
             for label, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 folded = fold(value or "")
                 rows.append({"label": label, "words": len(folded.split()),
-                             "hits": [{"term": t, "word": w, "phrase": p} for t, _, w, p in matcher.hits(folded)][:2_000]})
+                             "hits": [{"term": t, "word": w, "phrase": p, "n": n} for (t, w, p), n in
+                                      Counter((t, w, p) for t, _, w, p in matcher.hits(folded)).items()]})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    hit = pa.struct([("term", pa.string()), ("word", pa.string()), ("phrase", pa.string())])
+    hit = pa.struct([("term", pa.string()), ("word", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
     schema = pa.schema([("label", pa.int32()), ("words", pa.int64()), ("hits", pa.list_(hit))])
-    return sample.mapInArrow(run, "label int, words long, hits array<struct<term:string,word:string,phrase:string>>").collect()
+    return sample.mapInArrow(run, "label int, words long, hits array<struct<term:string,word:string,phrase:string,n:long>>").collect()
 
 
 def _fit(totals: dict[int, int], candidates: dict[str, float], found: list) -> Lexicon:
@@ -184,7 +185,7 @@ def _fit(totals: dict[int, int], candidates: dict[str, float], found: list) -> L
     for row in found:
         phrases[row["label"]].update({p for h in row["hits"] if h["term"] in chosen for p in (h["word"], h["phrase"])})
     exceptions = frozenset(p for p, n in phrases[0].items() if n > phrases[1][p])
-    weights = [sum(chosen[h["term"]] for h in r["hits"] if h["term"] in chosen
+    weights = [sum(chosen[h["term"]] * h["n"] for h in r["hits"] if h["term"] in chosen
                    and h["word"] not in exceptions and h["phrase"] not in exceptions) for r in found]
     x = np.stack([np.ones(len(found)), np.log1p(weights), np.log1p([r["words"] for r in found])], 1)
     fitted = _logistic(x, np.array([r["label"] for r in found], float)) if found else np.array([-5.0, 0, 0])
