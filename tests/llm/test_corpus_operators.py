@@ -140,6 +140,14 @@ def test_benchmark_passages(spark, docs, texts, empty, monkeypatch):
     assert decontamination.find_passages(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_passages_of_documents_with_equal_ids(spark, monkeypatch):
+    benchmark = spark.createDataFrame([(1, "ta ne ko"), (2, "miri sol")], "item_id long, text string")
+    docs = spark.createDataFrame([(7, "x ta ne ko"), (7, "miri sol"), (7, "miri sol"), (None, "ta ne ko"), (None, "x")], "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 5)  # a block for each item
+    rows = [(r.doc_id, r.n_words, r.n_hit, r["items"]) for r in decontamination.find_passages(docs, benchmark).collect()]
+    assert sorted(rows, key=str) == sorted([(7, 4, 3, ["1"]), (7, 2, 2, ["2"]), (7, 2, 2, ["2"]), (None, 3, 3, ["1"]), (None, 1, 0, [])], key=str)
+
+
 def test_near_copies_against_all_pairs(spark, monkeypatch):
     draw = random.Random(2)
     rows: list[str | None] = [None, "", "two words", "Two, words", "..."]

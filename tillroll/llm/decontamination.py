@@ -10,20 +10,21 @@ is then extended: the windows around it are looked up whole, and the words of th
 in an item are marked. Items shorter than a window are looked up by the hash of all their words.
 
 The benchmark is the stated query set. It is broadcast in blocks of bounded size. A benchmark of
-more than one block takes a pass over the documents for each, and their findings are merged.
+more than one block takes a pass over the documents for each, and their findings are merged by row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tillroll.llm.rows import text_bytes, text_runs, with_text_result
+from tillroll.llm.rows import free_name, text_bytes, text_runs, with_text_result
 from tillroll.llm.words import gram_starts, hash_grams, hash_words
 
 WINDOW = 10
@@ -137,11 +138,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "do
     the items those windows come from. Texts without words and an empty benchmark give empty
     lists. Items without an id mark words but are not listed.
     """
-    parts = [_search(docs.select(id_column, text), block, text) for block in _blocks(benchmark, item_id, item_text)]
-    if len(parts) == 1:
-        found = parts[0]
+    docs, blocks = docs.select(id_column, text), _blocks(benchmark, item_id, item_text)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        found = _search(docs, first, text)
     else:
-        found = reduce(DataFrame.union, parts).groupBy(id_column).agg(
+        # Ids may repeat or be null, so rows are numbered; stored, the numbers are the same in every pass.
+        row = free_name(docs.columns, "row")
+        docs = docs.withColumn(row, F.monotonically_increasing_id()).checkpoint()
+        parts = [_search(docs, block, text) for block in chain([first, second], blocks)]
+        found = reduce(DataFrame.union, parts).groupBy(row, id_column).agg(
             F.max("n_words").alias("n_words"),
             F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
