@@ -45,11 +45,12 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of each document: ``doc_id, n_tokens, ids``."""
+    """The token ids of each document and a digest of the text they decode to: ``doc_id, n_tokens, ids, decoded_sha256``."""
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_bytes()
-    encoded = word_encoding.encode_texts(docs, tokenizer, name="encoded", keep=["doc_id"], decode=False)
+    encoded = word_encoding.encode_texts(docs, tokenizer, name="encoded", keep=["doc_id"], digests=["decoded"])
     ids = F.when(F.col("encoded.n_tokens") > 0, F.split("encoded.ids", " ")).otherwise(F.array())
-    return encoded.select("doc_id", "encoded.n_tokens", ids.cast("array<int>").alias("ids"))
+    return encoded.select("doc_id", "encoded.n_tokens", ids.cast("array<int>").alias("ids"),
+                          F.col("encoded.decoded").alias("decoded_sha256"))
 
 
 STAGES = [

@@ -17,6 +17,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import (components, decontamination, exact_dedup, language_id, markov_scoring, ngram_join, secret_scan,
                           token_counts, toxicity, warc, word_encoding)
 
@@ -113,6 +114,13 @@ def test_encoding_matches_the_library(docs, texts):
         assert ids == " ".join(map(str, library.encode(text, add_special_tokens=False).ids))
 
 
+def test_pipeline_decodes_what_it_encodes(spark, docs, texts):
+    library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    for r in corpus_pipeline.encode(spark, docs, "").collect():
+        assert r.ids == library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
+        assert r.decoded_sha256 == hashlib.sha256(library.decode(r.ids, skip_special_tokens=False).encode()).hexdigest()
+
+
 def brute_overlap(text: str | None, items: dict[str, str | None]) -> tuple[int, list[str]]:
     own, hit, found = words(text), set(), set()
     for item, content in items.items():

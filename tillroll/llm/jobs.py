@@ -51,7 +51,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = _table(spark, tables_dir, "documents")
-    encoded = word_encoding.encode_texts(docs, _tokenizer("word_bpe_49k.json"), keep=["doc_id"], digests=True)
+    encoded = word_encoding.encode_texts(docs, _tokenizer("word_bpe_49k.json"), keep=["doc_id"], digests=["ids", "decoded"])
     return encoded.select("doc_id", "encoded.n_tokens", F.col("encoded.ids").alias("ids_sha256"),
                           F.col("encoded.decoded").alias("decoded_sha256"))
 

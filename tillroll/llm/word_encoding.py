@@ -18,7 +18,7 @@ import json
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import cached_property
 from hashlib import sha256
 
@@ -141,8 +141,7 @@ _WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_DIGIT}]|[^{_SPACE}{
 class TextEncoder:
     """Encodes whole texts; keeps each word's ids and tokens as text, ready to be joined."""
 
-    def __init__(self, tokenizer: bytes, decode: bool = True) -> None:
-        self._decode = decode
+    def __init__(self, tokenizer: bytes) -> None:
         self._words = WordTrieEncoder(tokenizer)
         self._file = tokenizer
         self._bytes = byte_characters()
@@ -177,7 +176,7 @@ class TextEncoder:
         return [bytes(map(self._codes.__getitem__, piece)).decode() for piece, _ in pieces]
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
-        """For each text: number of tokens, ids joined by spaces, decoded text (empty without ``decode``)."""
+        """For each text: number of tokens, ids joined by spaces, decoded text."""
         split = [self.split(t) for t in texts]
         ids, tokens = self._known_ids, self._known_tokens
         if len(ids) > REMEMBERED:
@@ -191,42 +190,41 @@ class TextEncoder:
         for chars, found in self._words.encode_words(written).items():
             word = written[chars]
             ids[word] = " ".join(map(written_ids.__getitem__, found))
-            if self._decode:
-                tokens[word] = " ".join(found)
+            tokens[word] = " ".join(found)
         del new, written
         result = []
         for words in split:
             joined = " ".join(map(ids.__getitem__, words))
             n = joined.count(" ") + 1 if words else 0
-            result.append((n, joined, " ".join(map(tokens.__getitem__, words)) if self._decode else ""))
+            result.append((n, joined, " ".join(map(tokens.__getitem__, words))))
         return result
 
 
 def encode_texts(docs: DataFrame, tokenizer: bytes, *, name: str = "encoded", text: str = "text",
-                 keep: list[str] | None = None, decode: bool = True, digests: bool = False) -> DataFrame:
+                 keep: list[str] | None = None, digests: Collection[str] = ()) -> DataFrame:
     """``docs`` with a struct column ``n_tokens, ids, decoded``.
 
     ``ids`` are the decimal token ids joined by single spaces. ``decoded`` is what the
-    vocabulary gives back for them: its tokens joined by single spaces. With ``digests`` both are
-    replaced by their SHA-256 in hex. Without ``decode``, ``decoded`` is of an empty text. Null and empty texts have no tokens.
+    vocabulary gives back for them: its tokens joined by single spaces. Those named in ``digests``
+    are replaced by their SHA-256 in hex. Null and empty texts have no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def start() -> Callable[[pa.Array], list[pa.Array]]:
-        encoder = TextEncoder(shared.value, decode)
+        encoder = TextEncoder(shared.value)
         return lambda texts: _encode(encoder, texts, digests)
 
     name = free_name(keep or docs.columns, name)
-    known_words = f"{sha256(tokenizer).hexdigest()} {decode} {digests}"
+    known_words = f"{sha256(tokenizer).hexdigest()} {sorted(digests)}"
     return with_text_result(docs, name, "n_tokens long, ids string, decoded string", start, text=text, keep=keep,
                             reuse=known_words)
 
 
-def _encode(encoder: TextEncoder, texts: pa.Array, digests: bool) -> list[pa.Array]:
+def _encode(encoder: TextEncoder, texts: pa.Array, digests: Collection[str]) -> list[pa.Array]:
     counts, ids, decoded = [], [], []
     for first in range(0, len(texts), 256):
         for n, i, d in encoder.encode(texts[first:first + 256].to_pylist()):
             counts.append(n)
-            ids.append(sha256(i.encode()).hexdigest() if digests else i)
-            decoded.append(sha256(d.encode()).hexdigest() if digests else d)
+            ids.append(sha256(i.encode()).hexdigest() if "ids" in digests else i)
+            decoded.append(sha256(d.encode()).hexdigest() if "decoded" in digests else d)
     return [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
