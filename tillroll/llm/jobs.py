@@ -1,7 +1,7 @@
 """Corpus queries over a folder of tables, each ``(spark, tables_dir) -> DataFrame``.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text),
-``labels`` (doc_id, toxic) and ``pages`` (page_id, url, html) as Parquet. Tokenizer files are
+``labels`` (doc_id, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding) as Parquet. Tokenizer files are
 read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -12,9 +12,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillroll.llm import decontamination, exact_dedup, language_id, markov_scoring, ngram_join, token_counts, toxicity, warc, word_encoding
+from tillroll.llm import (decontamination, exact_dedup, language_id, markov_scoring, ngram_join, phrases, piece_encoding,
+                          token_counts, toxicity, warc, whitening, word_encoding)
 from tillroll.llm.sampling import remainder
-from tillroll.session import scratch_path
+from tillroll.session import materialize, scratch_path
 
 MODEL_TOKEN_LIMIT = 4096
 TOXIC_FROM = 0.7
@@ -91,3 +92,31 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, its class of near duplicates and its number of similar texts."""
     return ngram_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    encoded = piece_encoding.encode_pieces(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"),
+                                           between=",", keep=["doc_id"], digests=["ids", "decoded"])
+    return encoded.select("doc_id", "encoded.n_tokens", F.col("encoded.ids").alias("ids_sha256"),
+                          F.col("encoded.decoded").alias("decoded_sha256"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.collocations(phrases.frequent_phrases(_table(spark, tables_dir, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their four main components: one row for each vector and component."""
+    vectors = whitening.whole_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    whitened = materialize(whitening.whiten(vectors, model), "whitened")
+    error = whitening.identity_error(whitened, len(model.variances))
+    shares = F.lit([float(v / model.total) for v in model.variances])
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(shares, "at").alias("explained"), F.lit(error).alias("identity_error")))

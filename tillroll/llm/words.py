@@ -88,3 +88,13 @@ def gram_starts(bounds: np.ndarray, n: int) -> np.ndarray:
     ends = np.repeat(bounds[1:], np.diff(bounds))
     np.less_equal(np.arange(count) + n, ends, out=fits)
     return fits
+
+
+def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rabin-Karp fingerprints of the spans ``values[starts:ends]``, from prefix sums of one polynomial.
+
+    Equal spans have equal fingerprints wherever they stand.
+    """
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(values) + 1)[starts])
