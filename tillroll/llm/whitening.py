@@ -112,8 +112,10 @@ def fit_whitening(vectors: DataFrame, *, steps: str = "steps", components: int =
 def whiten(vectors: DataFrame, model: Whitening, *, steps: str = "steps") -> DataFrame:
     """``vectors`` with ``whitened`` (one double for each component) and ``deviation``.
 
-    ``deviation`` is the exact sum over dimensions of the squares of ``n`` times the entry less the dimension's sum.
+    Without variance there are no components. ``deviation`` is the exact sum over dimensions of the squares of ``n`` times the entry less the dimension's sum.
     """
+    if not len(model.variances):
+        return vectors.withColumns({"deviation": _deviation(F.col(steps), model), "whitened": F.array().cast("array<double>")})
     indexed = _indexed(vectors)
     scaled = model.axes / np.sqrt(model.variances)
     offset = np.array(model.rest, float) / model.n @ scaled
