@@ -40,8 +40,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = decontamination.find_passages(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(broadcast_if_small(found, 8), "doc_id", "left_anti")
+    # Texts are told apart by a digest, as ids may repeat or be null.
+    digest = free_name(docs.columns, "digest")
+    marked = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
+    found = decontamination.find_passages(marked, benchmark, id_column=digest).where("n_hit > 0").select(digest).distinct()
+    return marked.join(broadcast_if_small(found, 80), digest, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ band and row counts are chosen so that a pair at the threshold meets with the ta
 1. Texts with the same words in the same order form one *text*; only its smallest id goes on.
 2. Band hashes are shuffled. Buckets of one text go, as do buckets with the same members as another.
 3. The full n-gram sets of the texts in each remaining bucket are compared in one task. Buckets of more
-   than ``BLOCK`` texts are dealt out in blocks, and each pair of blocks is a task of its own. A pair
+   than ``BLOCK`` texts or ``BLOCK_WORDS`` words are dealt out in blocks, and each pair of blocks is a group of its own. A pair
    counts only in the first bucket that it shares.
 4. A task returns, for each text, its number of links and the smallest text it is connected to,
    never the pairs. Connected components over these give the classes.
@@ -30,6 +30,7 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.998
 BLOCK = 256
+BLOCK_WORDS = 1 << 19  # bounds the memory of a comparison, also among very long texts
 
 
 def bands_for(similarity: float = SIMILARITY, recall: float = RECALL, most: int = 100) -> tuple[int, int]:
@@ -144,15 +145,36 @@ def _compare(group: pa.Table, similarity: float) -> pa.Table:
                      "root": pa.array(ids[[find(i) for i in linked]] if len(linked) else [], pa.int64())})
 
 
+def _ids_repeat(docs: DataFrame, id_column: str) -> bool:
+    """Whether an id is null or occurs twice."""
+    ids = docs.select(F.col(id_column).alias("id")).groupBy("id").count()
+    return not ids.where(F.col("id").isNull() | (F.col("count") > 1)).isEmpty()
+
+
+def _numbered(docs: DataFrame, id_column: str, text: str) -> tuple[DataFrame, str]:
+    """``docs`` with rows numbered in the order of their ids, and the name of that column."""
+    row = free_name(docs.columns, "row")
+    ordered = docs.orderBy(F.asc_nulls_last(id_column), F.xxhash64(text))
+    return ordered.withColumn(row, F.monotonically_increasing_id()).checkpoint(), row
+
+
 def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text",
                     similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """One row per document: its id, ``class_id``, ``n_links``, ``text_id`` and ``n_copies``.
 
     ``class_id`` is the smallest id among the documents that similar texts connect it to, ``n_links`` the
     number of other texts similar to its own. Documents with the same words share a ``text_id``,
-    the smallest id among them, and ``n_copies`` counts them. Ids are integers. Texts without
-    words, null ones included, are similar to nothing, and each is a class of its own.
+    the smallest id among them, and ``n_copies`` counts them. Ids are integers; they may repeat or be null, and
+    each row is then a document of its own. Texts without words, null ones included, are similar to nothing,
+    and each is a class of its own.
     """
+    if _ids_repeat(docs, id_column):
+        numbered, row = _numbered(docs, id_column, text)
+        found = near_duplicates(numbered, id_column=row, text=text, similarity=similarity, recall=recall)
+        for column in ("class_id", "text_id", row):
+            ids = numbered.select(F.col(row).alias("of"), F.col(id_column).cast("long").alias("id"))
+            found = found.withColumnRenamed(column, "of").join(ids, "of").drop("of").withColumnRenamed("id", column)
+        return found.select(F.col(row).alias(id_column), "class_id", "n_links", "text_id", "n_copies")
     bands, rows = bands_for(similarity, recall)
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
 
@@ -163,12 +185,12 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text: str = "
     signed = signed.select("id", "found.*").checkpoint()
     worded = signed.where("n_words > 0")
     texts = worded.groupBy("key", "n_words").agg(F.min("id").alias("text_id"), F.count("*").alias("n_copies")).checkpoint()
-    firsts = worded.join(texts.select(F.col("text_id").alias("id")), "id").select("id", F.posexplode("bands").alias("band", "hash"))
+    firsts = worded.join(texts.select(F.col("text_id").alias("id")), "id").select("id", "n_words", F.posexplode("bands").alias("band", "hash"))
 
     member = F.xxhash64("id")
     buckets = (firsts.groupBy(F.xxhash64("band", "hash").alias("bucket"))
-               .agg(F.count("*").alias("n"), F.sum(member.cast("decimal(38,0)")).alias("members")).where("n > 1")
-               .groupBy("n", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n"))
+               .agg(F.count("*").alias("n"), F.sum("n_words").alias("words"), F.sum(member.cast("decimal(38,0)")).alias("members"))
+               .where("n > 1").groupBy("n", "words", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n", "words"))
     members = firsts.select("id", F.xxhash64("band", "hash").alias("bucket")).join(buckets, "bucket").checkpoint()
     compared = _compare_buckets(source, members, similarity).checkpoint()
 
@@ -189,7 +211,7 @@ def _compare_buckets(source: DataFrame, members: DataFrame, similarity: float) -
     grams = with_text_result(source.join(wanted_ids, "id"), "found", "grams binary", lambda: _gram_sets, keep=["id"])
     grams = grams.select("id", "found.grams").join(wanted, "id")
 
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.least("n", F.col("words") / BLOCK_WORDS))).cast("int")
     own = F.pmod(F.xxhash64("id", F.lit(3)), blocks).cast("int")
     # A text goes to one task for each block of its bucket, as the left or the right one.
     dealt = (members.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -201,11 +223,8 @@ def _compare_buckets(source: DataFrame, members: DataFrame, similarity: float) -
 
 def keep_one_of_each(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with only the first document of each class of near duplicates. Ids may repeat."""
-    if not docs.groupBy(id_column).count().where(F.col(id_column).isNull() | (F.col("count") > 1)).isEmpty():
-        # Rows are numbered in the order of their ids, and the numbers stand in for them.
-        row = free_name(docs.columns, "row")
-        ordered = docs.orderBy(id_column, F.xxhash64(text))
-        numbered = ordered.withColumn(row, F.monotonically_increasing_id()).checkpoint()
+    if _ids_repeat(docs, id_column):
+        numbered, row = _numbered(docs, id_column, text)
         return keep_one_of_each(numbered, id_column=row, text=text).drop(row)
     classes = near_duplicates(docs, id_column=id_column, text=text)
     dropped = broadcast_if_small(classes.where(f"`{id_column}` <> class_id").select(id_column), 8)
