@@ -272,14 +272,16 @@ def score_texts(docs: DataFrame, training: DataFrame, *, id_column: str = "doc_i
 
     fields = ("n_tokens long, n_known long, counted double, classes double, "
               "rare array<struct<token: long, times: long>>")
-    scored = with_text_result(docs, "found", fields, start, text=text, keep=[id_column]).select(id_column, "found.*").checkpoint()
-    rare = scored.select(id_column, F.explode("rare").alias("rare")).select(id_column, "rare.*")
-    joined = rare.join(counts.select("token", "n"), "token", "left").groupBy(id_column).agg(
+    scored = with_text_result(docs, "found", fields, start, text=text, keep=[id_column]).select(id_column, "found.*")
+    # Ids may repeat or be null, so rows are numbered.
+    scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    rare = scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.*")
+    joined = rare.join(counts.select("token", "n"), "token", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTH)).alias("rare_counted"),
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"))
     counted = F.col("counted") + F.coalesce("rare_counted", F.lit(0.0))
     known = vocabulary.value
-    return scored.drop("rare").join(joined, id_column, "left").select(
+    return scored.drop("rare").join(joined, "row", "left").select(
         id_column, "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(known.total).cast("long").alias("train_tokens"),
         (counted - F.col("n_tokens") * known.base_norm).alias("base_score"),
