@@ -134,20 +134,21 @@ def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int |
 
 
 def first_with_payload(pages: DataFrame) -> DataFrame:
-    """``page_id, refers_to`` for each page whose payload a page with a smaller id already has."""
-    sized = pages.select("page_id", F.coalesce("html", F.lit("")).alias("html"))
-    digests = sized.where(F.octet_length("html") >= REVISIT_FROM).select("page_id", F.sha2("html", 256).alias("digest"))
+    """``page_id, digest, refers_to`` for each page whose payload a page with a smaller id already has."""
+    digests = pages.where(F.octet_length("html") >= REVISIT_FROM).select("page_id", F.sha2("html", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to")
+    return digests.distinct().join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (page_id, url, html) below ``folder``; returns the manifest ``path, records``.
 
-    A null html is an empty payload. Tables without rows write no file.
+    Each row is a record of its own, also where ids repeat; pages that share both the smallest id and the payload
+    are all responses. A null html is an empty payload. Tables without rows write no file.
     """
-    revisits = broadcast_if_small(first_with_payload(pages), 16)
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    revisits = broadcast_if_small(first_with_payload(pages), 96)  # two numbers and 64 hexadecimal digits
+    rows = (pages.select("page_id", "url", "html", F.sha2("html", 256).alias("digest"))
+            .join(revisits, ["page_id", "digest"], "left"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = []
