@@ -34,7 +34,7 @@ NESTED_PERCENT = 80  # a phrase goes if a longer one around it occurs at least t
 PER_LANGUAGE = 2000
 SCALE = 2_000_000  # score of a phrase whose parts never occur without each other
 BITS = 1 << 26  # of the bitmap of frequent words and pairs: 8 MB
-COUNT_BYTES = 32 << 20  # text whose n-grams are counted at a time
+COUNT_BYTES = 2 << 20  # text whose n-grams are counted at a time
 
 _codes = np.arange(256)
 _BREAKS = np.isin(_codes, [*b".,;:!?\n\v\f\r"])
@@ -49,6 +49,7 @@ class Grams(NamedTuple):
     """N-grams of several texts."""
 
     prints: np.ndarray
+    # The following are empty where n-grams are only counted.
     checks: np.ndarray  # the second fingerprint
     texts: np.ndarray  # position of the text
     spans: np.ndarray  # where it begins, times 8, and its number of words
@@ -61,8 +62,9 @@ def grams_of(data: np.ndarray, offsets: np.ndarray, languages: np.ndarray, longe
              frequent: np.ndarray | None = None, mask: int = -1) -> Grams:
     """The n-grams of the texts ``data[offsets[i]:offsets[i + 1]]``.
 
-    Each word also gives an n-gram of no words, which counts the words of a language. With the bitmap ``frequent``,
-    only n-grams whose words and pairs are marked there are returned. ``mask`` narrows fingerprints, for tests.
+    Without ``frequent`` these are only counted. With that bitmap, n-grams whose words and pairs are marked there are
+    returned in full, and each word also gives an n-gram of no words, which counts the words of a language.
+    ``mask`` narrows fingerprints, for tests.
     """
     inside = _IN_WORD[data]
     edge = np.append(True, inside[1:] != inside[:-1]) if len(data) else np.zeros(0, bool)
@@ -73,7 +75,7 @@ def grams_of(data: np.ndarray, offsets: np.ndarray, languages: np.ndarray, longe
     owner = np.searchsorted(offsets, starts, side="right") - 1
     # Words of one piece have the same number of breaks before them and the same text.
     breaks = np.append(0, np.cumsum(_BREAKS[data]))[starts]
-    words = [hash_spans(values[data], starts, ends) for values in _VALUES]
+    words = [hash_spans(values[data], starts, ends) for values in (_VALUES if frequent is not None else _VALUES[:1])]
     language = languages.astype(np.uint64)[owner]
 
     def prints(at: np.ndarray, size: int, kind: int) -> np.ndarray:
@@ -83,7 +85,8 @@ def grams_of(data: np.ndarray, offsets: np.ndarray, languages: np.ndarray, longe
     found: list[Grams] = []
     at = np.arange(len(starts))
     whole = at  # where frequent pairs, or at first any words, follow each other
-    for size in range(longest + 1):
+    none = np.zeros(0, np.int64)
+    for size in range(frequent is None, longest + 1):
         if size > 1:
             at = whole[whole + size <= len(starts)]
             last = at + size - 1
@@ -98,7 +101,10 @@ def grams_of(data: np.ndarray, offsets: np.ndarray, languages: np.ndarray, longe
             at, found_prints = at[marked], found_prints[marked]
         if size:
             whole = at
-        found.append(Grams(found_prints, prints(at, size, 1), owner[at], (starts[at] - offsets[owner[at]]) * 8 + size))
+        if frequent is None:
+            found.append(Grams(found_prints, none, none, none))
+        else:
+            found.append(Grams(found_prints, prints(at, size, 1), owner[at], (starts[at] - offsets[owner[at]]) * 8 + size))
     return Grams(*(np.concatenate(parts) for parts in zip(*found)))
 
 
@@ -127,8 +133,20 @@ def _batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.n
             yield texts[first:end], keys[first:end], languages[first:end]
 
 
-def _count(docs: DataFrame, longest: int, frequent: np.ndarray | None, mask: int) -> DataFrame:
-    """``print, check, n, doc, span`` for each n-gram and part of a task; parts are still to be summed."""
+def _count_pairs(docs: DataFrame, mask: int) -> DataFrame:
+    """``print, n`` for the words and word pairs of each part of a task; parts are still to be summed."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, _, languages in _batches(batches):
+            parts = [grams_of(data, offsets, languages[first:end], 2, None, mask).prints
+                     for first, end, data, offsets in text_runs(texts)]
+            prints, n = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(n)], names=["print", "n"])
+
+    return docs.select("text", "doc", "language").mapInArrow(run, "print long, n long")
+
+
+def _count_grams(docs: DataFrame, longest: int, frequent: np.ndarray, mask: int) -> DataFrame:
+    """``print, check, n, doc, span`` for the n-grams of each part of a task; parts are still to be summed."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,9 +221,9 @@ def frequent_phrases(docs: DataFrame, *, text: str = "text", language: str = "la
     # Pointers name a text by its hash, which needs no ids and is the same in every pass.
     docs = docs.withColumns({"doc": F.xxhash64("lang", "text"), "language": F.xxhash64("lang")})
 
-    pairs = _count(docs, 2, None, mask).groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    pairs = _count_pairs(docs, mask).groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     frequent = _bitmap(pairs.select("print"))
-    counted = (_count(docs, longest, frequent, mask).groupBy("print")
+    counted = (_count_grams(docs, longest, frequent, mask).groupBy("print")
                .agg(F.sum("n").alias("n"), F.min("check").alias("low"), F.max("check").alias("high"),
                     F.min("doc").alias("doc"), F.min_by("span", "doc").alias("span"))
                .where(F.col("n") >= least))
