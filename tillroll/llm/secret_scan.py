@@ -53,17 +53,18 @@ def find_candidates(docs: DataFrame, *, id_column: str = "doc_id", text: str = "
                        F.substring(part(-1), -CONTEXT, CONTEXT).alias("before"), F.substring(part(1), 1, CONTEXT).alias("after"))
 
 
-def with_features(candidates: DataFrame, dictionary: DataFrame, *, id_column: str = "doc_id") -> DataFrame:
+def with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``candidates`` with the forest's inputs. ``dictionary`` has lower-case words in column ``word``."""
     text = F.col("candidate")
-    runs = (candidates.select(id_column, "nth", F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
+    words = F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{3,}"), F.lit(0))).alias("word")
+    runs = (candidates.select("candidate").distinct().select("candidate", words)
             .join(dictionary.select("word").distinct(), "word")
-            .groupBy(id_column, "nth").agg(F.sum(F.length("word")).alias("known")))
+            .groupBy("candidate").agg(F.sum(F.length("word")).alias("known")))
 
     def count(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern)).cast("double")
 
-    return candidates.join(runs, [id_column, "nth"], "left").select(
+    return candidates.join(runs, "candidate", "left").select(
         *(candidates[c] for c in candidates.columns),
         F.length(text).cast("double").alias("length"),
         (count(_CHANGES) / F.length(text)).alias("changes"),
@@ -81,20 +82,27 @@ def _words(column: str, prefix: str, last: bool) -> Column:
     return F.transform(near, lambda word: F.concat(F.lit(prefix), word))
 
 
-def learn_filter(labelled: DataFrame, *, label: str = "is_secret", id_column: str = "doc_id") -> PipelineModel:
+def learn_filter(labelled: DataFrame, *, label: str = "is_secret", id_column: str = "doc_id") -> PipelineModel | None:
     """Fit the forest on rows of :func:`with_features` that have a label (1 secret, 0 not).
 
-    About ``TRAINING_PER_LABEL`` findings of each label are used. There must be at least one finding.
+    About ``TRAINING_PER_LABEL`` findings of each label are used. Without any there is no forest.
     """
     rows = labelled.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
     sample = sample_per_class(rows, "label", id_column, TRAINING_PER_LABEL)
+    if sample.isEmpty():
+        return None
     forest = RandomForestClassifier(numTrees=30, maxDepth=8, seed=3, featuresCol="features", labelCol="label")
     return Pipeline(stages=[HashingTF(inputCol="words", outputCol="hashed", numFeatures=128, binary=True),
                             VectorAssembler(inputCols=[*_NUMBERS, "hashed"], outputCol="features"), forest]).fit(sample)
 
 
-def score_candidates(featured: DataFrame, forest: PipelineModel, *, id_column: str = "doc_id") -> DataFrame:
-    """One row per candidate: id, ``nth``, ``candidate``, ``score`` (0 to 1) and ``is_secret`` (score of 0.5 or more)."""
+def score_candidates(featured: DataFrame, forest: PipelineModel | None, *, id_column: str = "doc_id") -> DataFrame:
+    """One row per candidate: id, ``nth``, ``candidate``, ``score`` (0 to 1) and ``is_secret`` (score of 0.5 or more).
+
+    Without a forest nothing is known to be false, and all candidates count as secrets.
+    """
+    if forest is None:
+        return featured.select(id_column, "nth", "candidate", F.lit(1.0).alias("score"), F.lit(True).alias("is_secret"))
     score = vector_to_array("probability")
     scored = forest.transform(featured).withColumn("score", F.when(F.size(score) > 1, score[1]).otherwise(0.0))
     return scored.select(id_column, "nth", "candidate", "score", (F.col("score") >= 0.5).alias("is_secret"))
