@@ -38,9 +38,9 @@ def test_write_by_shop_and_labels(spark, scratch, small):
     target = _fresh(scratch, "by_shop")
     manifest = {r.shop: (r.shop_label, r.row_count) for r in sinks.write_by_shop(small, target).collect()}
     assert manifest == {0: ("Магазин_0", 1), 1: ("Магазин_1", 2), 2: ("Магазин_2", 2), 3: ("Магазин_3", 1)}
-    shop2 = spark.read.parquet(f"{target}/by_shop/shop=2")
+    shop2 = sinks.read_table(spark, f"{target}/by_shop").where("shop = 2")
     assert sorted(r.v for r in shop2.collect()) == [12, 13]
-    assert spark.read.parquet(f"{target}/all_shops").count() == small.count()
+    assert sinks.read_table(spark, f"{target}/all_shops").count() == small.count()
 
 
 def test_republish_replaces_only_present_shops(spark, scratch, small):
@@ -54,7 +54,7 @@ def test_republish_replaces_only_present_shops(spark, scratch, small):
     for r in parts.collect():
         by_shop.setdefault(r.shop, []).append(r.v)
     assert sorted(by_shop[1]) == [10, 11] and by_shop[2] == [99] and by_shop[5] == [98] and by_shop[3] == [14]
-    assert sorted(r.v for r in spark.read.parquet(f"{target}/all_shops").collect()) == [98, 99]
+    assert sorted(r.v for r in sinks.read_table(spark, f"{target}/all_shops").collect()) == [98, 99]
 
 
 def test_write_by_promo_keeps_exact_codes(spark, scratch, small):
@@ -78,8 +78,8 @@ def test_bundle_rerun_replaces_only_its_date(spark, scratch, small):
     manifest = {r.dataset: (r.run_stamp, r.row_count)
                 for r in sinks.write_bundle({"a": small.limit(2)}, root, second).collect()}
     assert manifest == {"a": ("30_04_2025", 2)}
-    assert spark.read.parquet(f"{root}/29_04_2025/a").count() == 6
-    assert spark.read.parquet(f"{root}/30_04_2025/a").count() == 2
+    assert sinks.read_table(spark, f"{root}/29_04_2025/a").count() == 6
+    assert sinks.read_table(spark, f"{root}/30_04_2025/a").count() == 2
 
 
 def _by_receipt_key(spark, pos, loy, dictionary):

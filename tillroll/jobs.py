@@ -4,7 +4,8 @@
 ``pos_export``, ``loyalty_export``, ``promo_dictionary``, ``promo_plan``, ``plan_promo_codes`` and
 ``crm_contact_lines`` (each ``<name>.parquet``). Each job reads what it needs,
 writes the tables its step produces under the session's output root (see
-``tillroll.session``) and returns the result as a DataFrame. Stages a job only
+``tillroll.session``) and returns the result as a DataFrame. The exports' typed lines are kept there too, and
+parsed again only when the files of an export change. Stages a job only
 needs internally land in a fresh folder of the session's checkpoint folder.
 """
 
@@ -46,13 +47,25 @@ def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _exports(spark, tables_dir):
-    return read_source(spark, tables_dir, POS), read_source(spark, tables_dir, LOYALTY)
+def _table_name(tables_dir: str) -> str:
+    """A name for tables kept about a folder. Folders may share their last name, so the whole path tells them apart."""
+    folder = tables_dir.rstrip("/")
+    return f"{folder.rsplit('/', 1)[-1]}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+
+
+def _exports(spark, tables_dir) -> report.Landed:
+    """Both exports as typed lines; only changed ones are parsed again."""
+    pos, loyalty = (f"{tables_dir.rstrip('/')}/{name}.parquet" for name in (POS, LOYALTY))
+    return report.reuse_exports(spark, pos, loyalty, output_path(spark, "landed", _table_name(tables_dir)))
+
+
+def _receipt_lines(spark, tables_dir) -> DataFrame:
+    return report.reuse_receipt_lines(spark, f"{tables_dir.rstrip('/')}/{POS}.parquet",
+                                      output_path(spark, "landed", _table_name(tables_dir)))
 
 
 def _facts(spark, tables_dir, out, **kw) -> DataFrame:
-    pos, loy = _exports(spark, tables_dir)
-    return report.facts_table(pos, loy, read_source(spark, tables_dir, DICTIONARY), out, **kw)
+    return report.facts_table(_exports(spark, tables_dir), read_source(spark, tables_dir, DICTIONARY), out, **kw)
 
 
 def _kept(spark, tables_dir) -> DataFrame:
@@ -65,8 +78,7 @@ def _enriched(spark, tables_dir) -> DataFrame:
 
 
 def _enriched_by_code(spark, tables_dir) -> DataFrame:
-    pos, loy = _exports(spark, tables_dir)
-    return metrics.enrich_facts(report.joined_table(pos, loy, scratch_path(spark)), BY_CODE)
+    return metrics.enrich_facts(report.joined_table(_exports(spark, tables_dir), scratch_path(spark)), BY_CODE)
 
 
 # Landing ------------------------------------------------------------------
@@ -84,7 +96,7 @@ def land_discount_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salvage_xml_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every sales fragment: ok, repaired or rejected (quarantined)."""
     out = run_path(spark, "salvage")
-    classified = X.classify_sales_fragments(X.distinct_fragments(read_source(spark, tables_dir, POS)))
+    classified = X.classify_sales_fragments(X.fragments_to_parse(read_source(spark, tables_dir, POS)))
     classified = materialize(classified)
     sinks.write_table(X.quarantined_fragments(classified), f"{out}/quarantine")
     return landed(classified.select("file_name", "file_offset", "status"), f"{out}/status")
@@ -97,8 +109,7 @@ def build_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_lines_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipt lines with each matching discount, no dictionary: the by-code facts."""
-    pos, loy = _exports(spark, tables_dir)
-    return report.joined_table(pos, loy, run_path(spark, "joined_job"))
+    return report.joined_table(_exports(spark, tables_dir), run_path(spark, "joined_job"))
 
 
 def facts_without_rounding_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,16 +278,13 @@ def promoted_lines_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def promo_report_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pos, loy = _exports(spark, tables_dir)
-    return report.promo_report_by_code(spark, pos, loy, run_path(spark, "report_by_code"))
+    return report.promo_report_by_code(_exports(spark, tables_dir), run_path(spark, "report_by_code"))
 
 
 # Reconciliation --------------------------------------------------------------
 
 def orphan_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = scratch_path(spark)
-    pos, loy = _exports(spark, tables_dir)
-    exp = report.land_exports(pos, loy, out)
+    exp = _exports(spark, tables_dir)
     return diagnostics.orphan_discounts(exp.lines, exp.discounts)
 
 
@@ -294,20 +302,19 @@ def shared_promo_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fiscal_doc_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = report.land_receipt_lines(read_source(spark, tables_dir, POS), scratch_path(spark))
+    lines = _receipt_lines(spark, tables_dir)
     return diagnostics.fiscal_doc_collisions(lines)
 
 
 def receipt_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported receipts whose header total differs from their lines' sum."""
-    lines = report.land_receipt_lines(read_source(spark, tables_dir, POS), scratch_path(spark))
+    lines = _receipt_lines(spark, tables_dir)
     return diagnostics.receipt_total_mismatch(lines)
 
 
 def after_midnight_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discounts lost to the day key: they match a line of the previous business day."""
-    pos, loy = _exports(spark, tables_dir)
-    exp = report.land_exports(pos, loy, scratch_path(spark))
+    exp = _exports(spark, tables_dir)
     return diagnostics.after_midnight_discounts(exp.lines, exp.discounts)
 
 
@@ -315,27 +322,26 @@ def after_midnight_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the latest exported version of each receipt, so re-exported ones count once."""
-    fragments = X.distinct_fragments(read_source(spark, tables_dir, POS))
+    fragments = X.fragments_to_parse(read_source(spark, tables_dir, POS))
     versions = materialize(X.receipt_version_rows(X.classify_sales_fragments(fragments)))
     return landed(receipts.current_versions(versions), run_path(spark, "current_receipt_lines"))
 
 
 def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of items on the same receipts, to choose partners and placements for promotions."""
-    lines = X.receipt_lines(read_source(spark, tables_dir, POS))
-    return receipts.bought_together(materialize(receipts.receipt_items(lines)))
+    return receipts.bought_together(materialize(receipts.receipt_items(_receipt_lines(spark, tables_dir))))
 
 
 def plan_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each planned item sold under its project's promotions, and its sales."""
-    exports = report.land_exports(*_exports(spark, tables_dir), scratch_path(spark))
+    exports = _exports(spark, tables_dir)
     return promo_effects.plan_vs_actual(read_source(spark, tables_dir, PLAN), read_source(spark, tables_dir, PLAN_CODES),
                                         exports.lines, exports.discounts)
 
 
 def promo_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An item's mean daily units while a promotion ran, against its other days."""
-    exports = report.land_exports(*_exports(spark, tables_dir), scratch_path(spark))
+    exports = _exports(spark, tables_dir)
     facts = build_fact_rows(exports.lines, exports.discounts, read_source(spark, tables_dir, DICTIONARY))
     return promo_effects.promo_uplift(facts, exports.lines)
 
@@ -367,8 +373,7 @@ def write_report_bundle(spark: SparkSession, tables_dir: str, run_date: dt.date
 
 
 def promo_report(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    pos, loy = _exports(spark, tables_dir)
-    return report.promo_report(spark, pos, loy, read_source(spark, tables_dir, DICTIONARY),
+    return report.promo_report(spark, _exports(spark, tables_dir), read_source(spark, tables_dir, DICTIONARY),
                                run_path(spark, "report"), output_path(spark, "reports"),
                                run_date or dt.date.today())
 
@@ -425,11 +430,8 @@ def refresh_daily_metrics(spark: SparkSession, tables_dir: str, target: str | No
 
     The maintained table defaults to one per source folder under the output root.
     """
-    folder = tables_dir.rstrip("/")
-    # Folders may share their last name, so the whole path tells their tables apart.
-    name = f"{folder.rsplit('/', 1)[-1]}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
-    target = target or output_path(spark, "daily_metrics", name)
-    pos, loy = _exports(spark, tables_dir)
+    target = target or output_path(spark, "daily_metrics", _table_name(tables_dir))
+    pos, loy = read_source(spark, tables_dir, POS), read_source(spark, tables_dir, LOYALTY)
     return refresh.refresh_daily_metrics(spark, pos, loy, read_source(spark, tables_dir, DICTIONARY), target)
 
 

@@ -18,8 +18,12 @@ from tillroll.config import BY_CODE, BY_NAME, ReportConfig
 from tillroll.operators import facts as facts_ops
 from tillroll.operators import metrics, present, rankings, summaries
 from tillroll.sinks.tables import read_table, run_stamp, write_bundle, write_by_shop, write_table
+from tillroll.sinks.versions import files_identity, reuse
 from tillroll.sources import xml_exports as X
-from tillroll.session import materialize
+from tillroll.session import materialize, scratch_path
+
+# Raised whenever the landed tables would come out differently, so that kept ones are made anew.
+LANDING_RULES = "rules 1"
 
 
 def landed(df: DataFrame, path: str) -> DataFrame:
@@ -40,7 +44,7 @@ def land_receipt_lines(pos_export: DataFrame, out: str) -> DataFrame:
     Fragments are parsed once and kept (memory, spilling to disk) while both
     outputs are written; a lost executor recomputes its share from the export.
     """
-    rows = X.sales_landing_rows(X.classify_sales_fragments(X.distinct_fragments(pos_export)))
+    rows = X.sales_landing_rows(X.classify_sales_fragments(X.fragments_to_parse(pos_export)))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(X.quarantine_of_landing_rows(rows), f"{out}/receipt_quarantine")
@@ -51,7 +55,7 @@ def land_receipt_lines(pos_export: DataFrame, out: str) -> DataFrame:
 
 def land_discount_lines(loyalty_export: DataFrame, out: str) -> DataFrame:
     """Land the loyalty export strictly: fail, writing nothing, on malformed XML."""
-    parsed = X.parse_loyalty_fragments(X.distinct_fragments(loyalty_export)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = X.parse_loyalty_fragments(X.fragments_to_parse(loyalty_export)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         X.require_valid(parsed)
         return landed(X.discount_lines_from_parsed(parsed), f"{out}/discount_lines")
@@ -59,22 +63,43 @@ def land_discount_lines(loyalty_export: DataFrame, out: str) -> DataFrame:
         parsed.unpersist()
 
 
-def land_exports(pos_export: DataFrame, loyalty_export: DataFrame, out: str) -> Landed:
-    discounts = land_discount_lines(loyalty_export, out)
-    return Landed(land_receipt_lines(pos_export, out), discounts)
+def reuse_receipt_lines(spark: SparkSession, pos_path: str, root: str) -> DataFrame:
+    """The receipt lines of the sales export at ``pos_path``, parsed only if its files changed since the last time.
+
+    The table is kept below ``root``.
+    """
+    def land() -> DataFrame:
+        rows = X.classify_sales_fragments(X.fragments_to_parse(spark.read.parquet(pos_path)))
+        return X.receipt_lines_from_classified(rows)
+
+    return reuse(spark, f"{root}/receipt_lines", _source(spark, pos_path), land)
+
+
+def reuse_discount_lines(spark: SparkSession, loyalty_path: str, root: str) -> DataFrame:
+    """As :func:`reuse_receipt_lines`, for the loyalty export. Malformed XML fails each time and keeps nothing."""
+    def land() -> DataFrame:
+        return land_discount_lines(spark.read.parquet(loyalty_path), scratch_path(spark))
+
+    return reuse(spark, f"{root}/discount_lines", _source(spark, loyalty_path), land)
+
+
+def _source(spark: SparkSession, path: str) -> str:
+    return f"{LANDING_RULES} {files_identity(spark, path)}"
+
+
+def reuse_exports(spark: SparkSession, pos_path: str, loyalty_path: str, root: str) -> Landed:
+    discounts = reuse_discount_lines(spark, loyalty_path, root)
+    return Landed(reuse_receipt_lines(spark, pos_path, root), discounts)
 
 
-def facts_table(pos_export: DataFrame, loyalty_export: DataFrame, dictionary: DataFrame, out: str,
-                rounding_before_join: bool = False) -> DataFrame:
-    """Land both exports and write the fact table ``out/facts``."""
-    exp = land_exports(pos_export, loyalty_export, out)
+def facts_table(exp: Landed, dictionary: DataFrame, out: str, rounding_before_join: bool = False) -> DataFrame:
+    """Write the fact table ``out/facts``."""
     build = facts_ops.build_facts_without_rounding if rounding_before_join else facts_ops.build_facts
     return landed(build(exp.lines, exp.discounts, dictionary), f"{out}/facts")
 
 
-def joined_table(pos_export: DataFrame, loyalty_export: DataFrame, out: str) -> DataFrame:
-    """Land both exports and write the by-code stage table ``out/joined`` (no dictionary)."""
-    exp = land_exports(pos_export, loyalty_export, out)
+def joined_table(exp: Landed, out: str) -> DataFrame:
+    """Write the by-code stage table ``out/joined`` (no dictionary)."""
     return landed(facts_ops.join_lines_discounts(exp.lines, exp.discounts), f"{out}/joined")
 
 
@@ -98,15 +123,15 @@ def report_datasets(enriched: DataFrame, cfg: ReportConfig = BY_NAME) -> dict[st
     }
 
 
-def promo_report(spark: SparkSession, pos_export: DataFrame, loyalty_export: DataFrame,
-                 dictionary: DataFrame, out: str, reports_root: str, run_date: dt.date) -> DataFrame:
+def promo_report(spark: SparkSession, exp: Landed, dictionary: DataFrame, out: str, reports_root: str,
+                 run_date: dt.date) -> DataFrame:
     """The whole named report for one run date; returns the detail rows written.
 
-    Writes the landed exports, facts and enriched table under ``out``, the dated
+    Writes the facts and the enriched table under ``out``, the dated
     bundle of six datasets under ``reports_root/<dd_MM_yyyy>`` (replacing only that
     date) and the enriched rows by shop under the same bundle folder.
     """
-    facts = facts_table(pos_export, loyalty_export, dictionary, out)
+    facts = facts_table(exp, dictionary, out)
     enriched = enriched_table(facts, out)
     datasets = report_datasets(enriched)
     manifest = write_bundle(datasets, reports_root, run_date)
@@ -119,14 +144,13 @@ def by_code_enriched(joined: DataFrame, out: str) -> DataFrame:
     return enriched_table(joined, out, BY_CODE, name="enriched_by_code")
 
 
-def promo_report_by_code(spark: SparkSession, pos_export: DataFrame, loyalty_export: DataFrame,
-                         out: str) -> DataFrame:
+def promo_report_by_code(exp: Landed, out: str) -> DataFrame:
     """The draft report keyed by promotion code; returns the cleaned detail written.
 
     Writes the joined stage table, the by-code enrichment, the cleaned detail of
     promoted lines and four rankings (share, receipts, discount, realisation).
     """
-    joined = joined_table(pos_export, loyalty_export, out)
+    joined = joined_table(exp, out)
     enriched = by_code_enriched(joined, out)
     cfg = BY_CODE
     series = materialize(summaries.promo_series(enriched, cfg))

@@ -51,7 +51,7 @@ def run_path(spark: SparkSession, name: str) -> str:
 _block = threading.local()
 
 
-def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The file system that holds ``path``, and the path as that file system's object."""
     sc = spark.sparkContext
     found = sc._jvm.org.apache.hadoop.fs.Path(path)
@@ -70,7 +70,7 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     if not base:
         base = output_path(spark, "_scratch")
     folder = f"{base.rstrip('/')}/tillroll-{uuid.uuid4().hex}"
-    files, path = _hadoop_path(spark, folder)
+    files, path = hadoop_path(spark, folder)
     files.mkdirs(path)
     files.deleteOnExit(path)
     made = getattr(_block, "made", None)
@@ -91,7 +91,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         made, _block.made = _block.made, outer
         for folder in made:
-            files, path = _hadoop_path(spark, folder)
+            files, path = hadoop_path(spark, folder)
             files.delete(path, True)
 
 

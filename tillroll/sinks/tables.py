@@ -1,7 +1,8 @@
 """Writing report tables: stage tables, per-shop and per-promotion parts, dated bundles.
 
-Every write goes through Spark's file commit protocol, so a failed or retried
-task never leaves partial files behind. Partitioned writes first apply a
+Tables that are replaced again and again are published by version (see
+:mod:`tillroll.sinks.versions`): a write that fails leaves the earlier table
+readable. :func:`read_table` reads the current version. Partitioned writes first apply a
 ``rebalance`` on the partition column: adaptive execution splits a hot shop or
 promotion over several tasks and merges small ones, so part sizes stay even.
 Manifests are counted from the data read back, which checks the write as well.
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import shop_label
+from tillroll.sinks.versions import publish, read_current
 
 ALL_SHOPS = "all_shops"
 BY_SHOP = "by_shop"
@@ -22,7 +24,10 @@ BY_SHOP = "by_shop"
 
 def write_table(df: DataFrame, path: str, partition_by: str | tuple[str, ...] | None = None,
                 dynamic: bool = False) -> None:
-    """Replace the table at ``path`` (or, with ``dynamic``, only the parts written)."""
+    """Write plain files at ``path``, replacing what is there (or, with ``dynamic``, only the parts written).
+
+    For folders that one job has to itself.
+    """
     parts = (partition_by,) if isinstance(partition_by, str) else tuple(partition_by or ())
     writer = (df.hint("rebalance", *parts) if parts else df).write.mode("overwrite")
     if parts:
@@ -33,7 +38,10 @@ def write_table(df: DataFrame, path: str, partition_by: str | tuple[str, ...] |
 
 
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    """Read a written table; with ``like``, use its schema and column order."""
+    """Read a written or published table; with ``like``, use its schema and column order."""
+    published = read_current(spark, path, like)
+    if published is not None:
+        return published
     if like is None:
         return spark.read.parquet(path)
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
@@ -41,14 +49,14 @@ def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) ->
 
 def write_stage_table(df: DataFrame, path: str) -> DataFrame:
     """Save a stage result, replacing earlier content; returns the table read back."""
-    write_table(df, path)
+    publish(df, path)
     return read_table(df.sparkSession, path, like=df)
 
 
 def write_by_shop(enriched: DataFrame, target: str) -> DataFrame:
     """Write the all-shops dataset and one part per shop; return the shop manifest."""
-    write_table(enriched, f"{target}/{ALL_SHOPS}")
-    write_table(enriched, f"{target}/{BY_SHOP}", partition_by="shop")
+    publish(enriched, f"{target}/{ALL_SHOPS}")
+    publish(enriched, f"{target}/{BY_SHOP}", partition_by="shop")
     parts = read_table(enriched.sparkSession, f"{target}/{BY_SHOP}", like=enriched)
     return (parts.groupBy("shop").agg(F.count(F.lit(1)).alias("row_count"))
             .select("shop", shop_label(F.col("shop")).alias("shop_label"), "row_count"))
@@ -57,13 +65,12 @@ def write_by_shop(enriched: DataFrame, target: str) -> DataFrame:
 def republish_partitions(enriched: DataFrame, target: str) -> DataFrame:
     """Replace the all-shops view and only the shop parts present in this run.
 
-    The per-shop table is written with dynamic partition overwrite: each shop in
-    this run gets exactly its rows, and parts of shops absent from the run keep
-    their earlier content. Returns the row count of each shop in this run.
+    Each shop in this run gets exactly its rows, and parts of shops absent from the
+    run keep their earlier content. Returns the row count of each shop in this run.
     """
     spark = enriched.sparkSession
-    write_table(enriched, f"{target}/{ALL_SHOPS}")
-    write_table(enriched, f"{target}/{BY_SHOP}", partition_by="shop", dynamic=True)
+    publish(enriched, f"{target}/{ALL_SHOPS}")
+    publish(enriched, f"{target}/{BY_SHOP}", partition_by="shop", keep_other_parts=True)
     present = read_table(spark, f"{target}/{ALL_SHOPS}", like=enriched).select("shop").distinct()
     parts = read_table(spark, f"{target}/{BY_SHOP}", like=enriched)
     return (parts.join(present, "shop", "left_semi")
@@ -77,7 +84,7 @@ def write_by_promo(enriched: DataFrame, target: str) -> DataFrame:
     a folder. The code stays a column of the data.
     """
     part = F.coalesce(F.concat(F.lit("code="), F.col("promo_code")), F.lit("none"))
-    write_table(enriched.withColumn("promo_part", part), target, partition_by="promo_part")
+    publish(enriched.withColumn("promo_part", part), target, partition_by="promo_part")
     parts = read_table(enriched.sparkSession, target, like=enriched)
     return parts.groupBy("promo_code").agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -98,7 +105,7 @@ def write_bundle(datasets: Mapping[str, DataFrame], root: str, run_date) -> Data
     for name, df in datasets.items():
         spark = df.sparkSession
         path = f"{root}/{stamp}/{name}"
-        write_table(df, path)
+        publish(df, path)
         counts.append(read_table(spark, path).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(stamp).alias("run_stamp"), F.lit(name).alias("dataset"), "row_count"))
     manifest = counts[0]
