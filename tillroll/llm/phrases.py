@@ -4,10 +4,11 @@ Texts are split into pieces at punctuation and line breaks, and pieces into word
 words in a piece is an n-gram. N-grams are known by Rabin-Karp fingerprints, which numpy takes from prefix
 polynomials over the bytes of words and over the words of texts:
 
-1. A first pass counts the fingerprints of words and word pairs. Those that are frequent are marked in a bitmap
-   of fixed size, which is broadcast. Phrases with an infrequent pair can't be frequent, so they are left out later.
-2. A second pass counts the n-grams that remain. Beside each count goes a pointer to one occurrence and a second,
-   independent fingerprint.
+1. A first pass counts n-grams by the first 32 bits of their fingerprints, two bytes for each distinct one of a task.
+   N-grams that share these bits count together, so no count is too low. Those that may be frequent are marked in a
+   bitmap of fixed size, which is broadcast.
+2. A second pass counts the marked n-grams whose shorter parts are marked too. Beside each count goes a pointer to one
+   occurrence and a second, independent fingerprint.
 3. Frequent n-grams are read from the text at their pointers; no other phrase is ever materialised. Where the
    second fingerprints of one count differ, different phrases collided, and these are counted again by their text.
 
@@ -33,7 +34,8 @@ LEAST = 30  # occurrences of a phrase
 NESTED_PERCENT = 80  # a phrase goes if a longer one around it occurs at least this often in comparison
 PER_LANGUAGE = 2000
 SCALE = 2_000_000  # score of a phrase whose parts never occur without each other
-BITS = 1 << 26  # of the bitmap of frequent words and pairs: 8 MB
+BITS = 1 << 27  # of the bitmap of n-grams that may be frequent: 16 MB
+COUNTED = 1 << 24  # n-grams that the first pass gathers before it counts them: 64 MB a task
 COUNT_BYTES = 2 << 20  # text whose n-grams are counted at a time
 
 _codes = np.arange(256)
@@ -62,7 +64,7 @@ def grams_of(data: np.ndarray, offsets: np.ndarray, languages: np.ndarray, longe
              frequent: np.ndarray | None = None, mask: int = -1) -> Grams:
     """The n-grams of the texts ``data[offsets[i]:offsets[i + 1]]``.
 
-    Without ``frequent`` these are only counted. With that bitmap, n-grams whose words and pairs are marked there are
+    Without ``frequent`` these are only counted. With that bitmap, n-grams that are marked there with all their parts are
     returned in full, and each word also gives an n-gram of no words, which counts the words of a language.
     ``mask`` narrows fingerprints, for tests.
     """
@@ -84,19 +86,19 @@ def grams_of(data: np.ndarray, offsets: np.ndarray, languages: np.ndarray, longe
 
     found: list[Grams] = []
     at = np.arange(len(starts))
-    whole = at  # where frequent pairs, or at first any words, follow each other
+    whole = at  # where the n-grams of the last size begin
     none = np.zeros(0, np.int64)
     for size in range(frequent is None, longest + 1):
         if size > 1:
             at = whole[whole + size <= len(starts)]
             last = at + size - 1
             at = at[(breaks[at] == breaks[last]) & (owner[at] == owner[last])]
-            if size > 2 and frequent is not None:
+            if frequent is not None:
                 follows = np.zeros(len(starts) + 1, bool)
                 follows[whole] = True
                 at = at[follows[at + 1]]
         found_prints = prints(at, size, 0)
-        if frequent is not None and size in (1, 2):
+        if frequent is not None and size:
             marked = _is_marked(frequent, found_prints)
             at, found_prints = at[marked], found_prints[marked]
         if size:
@@ -133,16 +135,51 @@ def _batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.n
             yield texts[first:end], keys[first:end], languages[first:end]
 
 
-def _count_pairs(docs: DataFrame, mask: int) -> DataFrame:
-    """``print, n`` for the words and word pairs of each part of a task; parts are still to be summed."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _possibly_frequent(docs: DataFrame, longest: int, least: int, mask: int) -> DataFrame:
+    """``print``: the first 32 bits of fingerprints that occur at least ``least`` times, the other bits 0."""
+    enough = min(least, 65_535)  # higher counts need not be told apart
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[np.ndarray] = []
         for texts, _, languages in _batches(batches):
-            parts = [grams_of(data, offsets, languages[first:end], 2, None, mask).prints
-                     for first, end, data, offsets in text_runs(texts)]
-            prints, n = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(n)], names=["print", "n"])
+            for first, end, data, offsets in text_runs(texts):
+                prints = grams_of(data, offsets, languages[first:end], longest, None, mask).prints
+                gathered.append((prints >> np.uint64(32)).astype(np.uint32))
+                if sum(map(len, gathered)) >= COUNTED:
+                    yield _packed(gathered, enough)
+                    gathered = []
+        if gathered:
+            yield _packed(gathered, enough)
 
-    return docs.select("text", "doc", "language").mapInArrow(run, "print long, n long")
+    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, counts = None, np.zeros(1 << 16, np.int64)  # of one range at a time
+
+        def found() -> np.ndarray:
+            return (np.flatnonzero(counts >= enough) + (now or 0) * (1 << 16)).astype(np.uint64) << np.uint64(32)
+
+        for batch in batches:
+            frequent = [np.zeros(0, np.uint64)]
+            for key, ends, times in zip(*(column.to_pylist() for column in batch.columns)):
+                if key != now:
+                    frequent.append(found())
+                    now = key
+                    counts[:] = 0
+                counts[np.frombuffer(ends, np.uint16)] += np.frombuffer(times, np.uint16)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(frequent).view(np.int64))], names=["print"])
+        yield pa.RecordBatch.from_arrays([pa.array(found().view(np.int64))], names=["print"])
+
+    counted = docs.select("text", "doc", "language").mapInArrow(count, "range int, ends binary, times binary")
+    return counted.repartition("range").sortWithinPartitions("range").mapInArrow(total, "print long")
+
+
+def _packed(gathered: list[np.ndarray], enough: int) -> pa.RecordBatch:
+    """How often each 32-bit number occurs: a row for each first half, with the second halves and counts as bytes."""
+    numbers, times = np.unique(np.concatenate(gathered), return_counts=True)
+    ranges, first = np.unique(numbers >> np.uint32(16), return_index=True)
+    offsets = pa.py_buffer((np.append(first, len(numbers)) * 2).astype(np.int32))
+    halves = [(numbers & np.uint32(0xFFFF)).astype(np.uint16), np.minimum(times, enough).astype(np.uint16)]
+    packed = [pa.Array.from_buffers(pa.binary(), len(ranges), [None, offsets, pa.py_buffer(half)]) for half in halves]
+    return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *packed], names=["range", "ends", "times"])
 
 
 def _count_grams(docs: DataFrame, longest: int, frequent: np.ndarray, mask: int) -> DataFrame:
@@ -221,8 +258,7 @@ def frequent_phrases(docs: DataFrame, *, text: str = "text", language: str = "la
     # Pointers name a text by its hash, which needs no ids and is the same in every pass.
     docs = docs.withColumns({"doc": F.xxhash64("lang", "text"), "language": F.xxhash64("lang")})
 
-    pairs = _count_pairs(docs, mask).groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    frequent = _bitmap(pairs.select("print"))
+    frequent = _bitmap(_possibly_frequent(docs, longest, least, mask))
     counted = (_count_grams(docs, longest, frequent, mask).groupBy("print")
                .agg(F.sum("n").alias("n"), F.min("check").alias("low"), F.max("check").alias("high"),
                     F.min("doc").alias("doc"), F.min_by("span", "doc").alias("span"))
