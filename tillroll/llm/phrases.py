@@ -120,9 +120,9 @@ def _bitmap(prints: DataFrame) -> np.ndarray:
     at = F.shiftrightunsigned("print", 64 - BITS.bit_length() + 1)
     words = (prints.groupBy(F.shiftrightunsigned(at, 6).alias("at"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(print, %d) & 63 as int))" % (64 - BITS.bit_length() + 1))).alias("bits"))
-             .toPandas())
+             .toArrow())
     bitmap = np.zeros(BITS // 64, np.uint64)
-    bitmap[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    bitmap[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
