@@ -77,8 +77,13 @@ def _enriched(spark, tables_dir) -> DataFrame:
     return metrics.enrich_facts(_facts(spark, tables_dir, scratch_path(spark)))
 
 
-def _enriched_by_code(spark, tables_dir) -> DataFrame:
-    return metrics.enrich_facts(report.joined_table(_exports(spark, tables_dir), scratch_path(spark)), BY_CODE)
+def _enriched_rows(spark, tables_dir) -> DataFrame:
+    """As :func:`_enriched`, for views that show the day metrics of every row: heavy shop days are split."""
+    return metrics.enrich_facts(_facts(spark, tables_dir, scratch_path(spark)), land=materialize)
+
+
+def _enriched_by_code(spark, tables_dir, land=None) -> DataFrame:
+    return metrics.enrich_facts(report.joined_table(_exports(spark, tables_dir), scratch_path(spark)), BY_CODE, land=land)
 
 
 # Landing ------------------------------------------------------------------
@@ -188,7 +193,7 @@ def distinct_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return present.detail_report(_enriched(spark, tables_dir))
+    return present.detail_report(_enriched_rows(spark, tables_dir))
 
 
 def detail_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +203,7 @@ def detail_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shop_slice(spark: SparkSession, tables_dir: str, shop: int | None = None) -> DataFrame:
     """One shop's enriched rows; by default the shop with the most rows (ties: lowest number)."""
-    enriched = _enriched(spark, tables_dir)
+    enriched = _enriched_rows(spark, tables_dir)
     if shop is not None:
         return present.shop_slice(enriched, shop)
     biggest = (enriched.groupBy("shop").agg(F.count(F.lit(1)).alias("n"))
@@ -207,7 +212,7 @@ def shop_slice(spark: SparkSession, tables_dir: str, shop: int | None = None) ->
 
 
 def filter_by_promo_type(spark: SparkSession, tables_dir: str, mechanics=DEFAULT_MECHANICS) -> DataFrame:
-    return present.filter_by_promo_type(_enriched(spark, tables_dir), mechanics)
+    return present.filter_by_promo_type(_enriched_rows(spark, tables_dir), mechanics)
 
 
 def promo_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +279,7 @@ def top_items_by_realisation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def promoted_lines_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return present.promoted_lines_only(_enriched_by_code(spark, tables_dir))
+    return present.promoted_lines_only(_enriched_by_code(spark, tables_dir, land=materialize))
 
 
 def promo_report_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Join helpers: null-safe equi-joins and a size-checked broadcast.
+"""Join helpers: null-safe equi-joins, a size-checked broadcast, and joins that split heavy keys.
 
 The reports match NULL keys to each other (a missing item code on a line joins
 a discount whose item code is also missing). Spark plans ``<=>`` conditions as
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The line key: one receipt position. Its first five columns are the receipt key.
@@ -42,3 +42,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# A key is split when it holds more than this part of what one task of a shuffle gets on average.
+PIECES_PER_TASK = 16
+
+
+def split_heavy_keys(rows: DataFrame, looked_up: DataFrame, keys: Sequence[str], counts: DataFrame,
+                     place: Column) -> DataFrame:
+    """Left-join ``looked_up``, which has one row per key, so that no task gets all rows of a heavy key.
+
+    ``counts`` says how many ``rows`` there are per key, or per finer key. Keys are cut into pieces of
+    equal size: ``place``, an evenly spread number, picks a row's piece, and the looked-up row is repeated for each
+    piece. NULL keys match nothing, but they are spread in the same way.
+
+    There are fewer heavy keys than pieces, so their list can be broadcast however large ``rows`` is.
+    """
+    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("rows") * pieces / F.lit(counts.agg(F.sum("rows")).first()[0] or 1)
+    heavy = F.broadcast(counts.groupBy(*keys).agg(F.sum("rows").alias("rows")).where(share > 1)
+                        .select(*keys, F.ceil(share).cast("int").alias("_pieces")))
+    marked = null_safe_join(rows, heavy, keys).withColumn("_piece", F.coalesce(F.pmod(place, "_pieces"), F.lit(0)))
+    each_piece = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_pieces", F.lit(1)).cast("long") - 1))
+    repeated = looked_up.join(heavy, list(keys), "left").withColumn("_piece", each_piece).drop("_pieces")
+    return marked.drop("_pieces").join(repeated, [*keys, "_piece"], "left").drop("_piece")

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tillroll.config import BY_NAME, ReportConfig
 from tillroll.functions.measures import positive_ratio
-from tillroll.operators.joins import RECEIPT_KEY
+from tillroll.operators.joins import RECEIPT_KEY, split_heavy_keys
 
 SUM_MONEY = T.DecimalType(28, 2)
 SUM_QTY = T.DecimalType(28, 3)
@@ -134,22 +134,32 @@ def _numeric_columns(df: DataFrame) -> list[str]:
 
 
 def enrich(kept: DataFrame, item_day: DataFrame, promo_day: DataFrame, shop_day: DataFrame,
-           promo_key: str = "promo_name") -> DataFrame:
+           promo_key: str = "promo_name", counts: DataFrame | None = None) -> DataFrame:
     """Attach the three day metrics to every row, fill numeric NULLs with 0, add ratios.
 
     Joins use plain equality, so a row with a NULL key gets 0 metrics. Every
     numeric NULL, ids included, becomes 0; text and dates stay NULL.
+
+    With ``counts``, the number of ``rows`` per day, shop, item and promotion, heavy keys are split over several
+    tasks. A shop's day may hold most rows.
     """
     base_cols = kept.columns
-    # Rows without a promotion match no promotion metrics. They may be most rows of a shop's day,
-    # so a second key spreads them over all tasks of that join.
-    spread = F.when(F.col(promo_key).isNull(), F.xxhash64(*DOCUMENT_ORDER)).otherwise(F.lit(0).cast("long"))
-    promo_day = promo_day.withColumn("_spread", F.lit(0).cast("long"))
-    joined = (kept.withColumn("_spread", spread)
-              .join(item_day, ["oper_day", "shop", "goods_code"], "left")
-              .join(promo_day, ["oper_day", "shop", promo_key, "_spread"], "left")
-              .join(shop_day, ["shop", "oper_day"], "left")
-              .select(*base_cols, *ITEM_METRICS, *PROMO_METRICS, *SHOP_METRICS))
+    place = F.xxhash64(*DOCUMENT_ORDER)
+    item_keys, promo_keys, shop_keys = ["oper_day", "shop", "goods_code"], ["oper_day", "shop", promo_key], ["shop", "oper_day"]
+    if counts is not None:
+        joined = split_heavy_keys(kept, item_day, item_keys, counts, place)
+        joined = split_heavy_keys(joined, promo_day, promo_keys, counts, place)
+        joined = split_heavy_keys(joined, shop_day, shop_keys, counts, place)
+    else:
+        # Rows without a promotion match no promotion metrics. They may be most rows of a shop's day,
+        # so a second key spreads them over all tasks of that join.
+        spread = F.when(F.col(promo_key).isNull(), place).otherwise(F.lit(0).cast("long"))
+        promo_day = promo_day.withColumn("_spread", F.lit(0).cast("long"))
+        joined = (kept.withColumn("_spread", spread)
+                  .join(item_day, item_keys, "left")
+                  .join(promo_day, [*promo_keys, "_spread"], "left")
+                  .join(shop_day, shop_keys, "left"))
+    joined = joined.select(*base_cols, *ITEM_METRICS, *PROMO_METRICS, *SHOP_METRICS)
     filled = joined.na.fill(0, subset=_numeric_columns(joined))
     return filled.select(
         "*",
@@ -161,19 +171,22 @@ def enrich(kept: DataFrame, item_day: DataFrame, promo_day: DataFrame, shop_day:
 
 
 def enrich_facts(facts: DataFrame, cfg: ReportConfig = BY_NAME, by_receipt_key: bool = False,
-                 land: Callable[[DataFrame], DataFrame] = lambda metrics: metrics) -> DataFrame:
+                 land: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The enriched fact rows: rounding removed, day metrics and four ratios attached.
 
     ``by_receipt_key`` counts shop receipts by their full key instead of by fiscal
     number, the choice for multi-day data where fiscal numbers repeat.
 
-    ``land`` is applied to each table of day metrics before it is joined. Adaptive execution splits
-    hot keys only in joins with written tables, so pass ``materialize`` where all rows are wanted. Views that
-    read few columns are better off without: the optimizer then drops the joins they don't need.
+    Pass ``land`` (such as ``materialize``) where all rows and columns are wanted. It writes the day metrics
+    and the row counts before they are joined, and heavy keys are then split. Views that read few columns are
+    better off without: the optimizer then drops the joins they don't need.
     """
     kept = without_rounding(facts, cfg)
     item_day = item_day_metrics(kept)
     promo_day = promo_day_metrics(kept, cfg.promo_key)
     shop_day = (shop_day_metrics_by_receipt_key(kept) if by_receipt_key
                 else shop_day_metrics(first_row_per_receipt(kept)))
-    return enrich(kept, land(item_day), land(promo_day), land(shop_day), cfg.promo_key)
+    if land is None:
+        return enrich(kept, item_day, promo_day, shop_day, cfg.promo_key)
+    counts = kept.groupBy("oper_day", "shop", "goods_code", cfg.promo_key).agg(F.count(F.lit(1)).alias("rows"))
+    return enrich(kept, land(item_day), land(promo_day), land(shop_day), cfg.promo_key, land(counts))
