@@ -66,6 +66,39 @@ def test_unusual_export_files(spark, tmp_path):
     assert [r.file_offset for r in found] == [whole.index(t) for t in texts]
 
 
+def test_receipts_in_comments_are_left_out(spark, tmp_path, small_splits):
+    # Made-up receipts. The comments are longer than a split, so that parts start inside them.
+    def receipts(first: int, count: int) -> list[str]:
+        return [f'<purchase shop="{n}" note="{"x" * 300}"></purchase>' for n in range(first, first + count)]
+
+    real = [receipts(0, 40), receipts(100, 30), ['<purchase shop="7"><!-- <purchase shop="8"/> --></purchase>'], receipts(200, 5)]
+    hidden = [receipts(300, 60), receipts(400, 1), receipts(500, 40)]
+    text = "<purchases>" + "\n".join(real[0])
+    for shown, out in zip(real[1:], hidden):
+        text += "<!-- " + "\n".join(out) + " -->" + "\n".join(shown)
+    (tmp_path / "day.xml").write_text(text + "<!-- the end --></purchases>")
+    found = read_export_files(spark, str(tmp_path)).orderBy("file_offset").collect()
+    assert [r.xml for r in found] == [x for part in real for x in part]
+    assert [r.file_offset for r in found] == [text.index(r.xml) for r in found]
+
+
+def test_declared_encodings(spark, tmp_path):
+    receipt = '<purchase userName="Ёлкина № 5 «Ключ»"></purchase>'
+    for encoding in ("windows-1251", "UTF-8", "koi8-r", "none"):
+        head = f'<?xml version="1.0" encoding="{encoding}"?>' if encoding != "none" else ""
+        used = "utf-8" if encoding == "none" else encoding
+        (tmp_path / f"{encoding}.xml").write_bytes(f"{head}<purchases>{receipt}</purchases>".encode(used, "xmlcharrefreplace"))
+    found = {r.file_name: r.xml for r in read_export_files(spark, str(tmp_path)).collect()}
+    assert found.pop("koi8-r.xml") == receipt.encode("koi8-r", "xmlcharrefreplace").decode("koi8-r")
+    assert len(found) == 3 and set(found.values()) == {receipt}
+
+
+def test_encodings_of_several_bytes_are_refused(spark, tmp_path):
+    (tmp_path / "a.xml").write_bytes(b'<?xml version="1.0" encoding="gbk"?><purchases></purchases>')
+    with pytest.raises(ValueError, match="gbk"):
+        read_export_files(spark, str(tmp_path))
+
+
 def write_sheet(path: Path, rows: list[list]) -> None:
     """A workbook with one sheet of text cells; None leaves a cell out."""
     ns = "http://schemas.openxmlformats.org/"
