@@ -1,8 +1,8 @@
 """Job entry points: one function per report query, taking ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder holding the source tables as Parquet:
-``pos_export``, ``loyalty_export``, ``promo_dictionary``, ``promo_plan``, ``plan_promo_codes`` and
-``crm_contact_lines`` (each ``<name>.parquet``). Each job reads what it needs,
+``pos_export``, ``loyalty_export``, ``promo_dictionary``, ``promo_plan``, ``plan_promo_codes``,
+``promo_name_periods`` and ``crm_contact_lines`` (each ``<name>.parquet``). Each job reads what it needs,
 writes the tables its step produces under the session's output root (see
 ``tillroll.session``) and returns the result as a DataFrame. The exports' typed lines are kept there too, and
 parsed again only when the files of an export change. Stages a job only
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from tillroll.config import BY_CODE, BY_NAME
 from tillroll.functions.measures import distinct_with_null
-from tillroll.operators import diagnostics, metrics, present, promo_effects, promo_plan, rankings, receipts, summaries
+from tillroll.operators import (
+    diagnostics, metrics, plan_checks, present, promo_effects, promo_plan, promo_turnover, rankings, receipts, summaries)
+from tillroll.operators.clean_dictionary import clean_dictionary as clean_entries
 from tillroll.operators.facts import build_facts as build_fact_rows
 from tillroll.plans import refresh, report
 from tillroll.plans.report import landed
@@ -34,6 +36,7 @@ LOYALTY = "loyalty_export"
 DICTIONARY = "promo_dictionary"
 PLAN = "promo_plan"
 PLAN_CODES = "plan_promo_codes"
+NAME_PERIODS = "promo_name_periods"
 CONTACTS = "crm_contact_lines"
 
 # Mechanics selected by default when filtering by promotion type: percentage
@@ -64,6 +67,11 @@ def _receipt_lines(spark, tables_dir) -> DataFrame:
                                       output_path(spark, "landed", _table_name(tables_dir)))
 
 
+def _discount_lines(spark, tables_dir) -> DataFrame:
+    return report.reuse_discount_lines(spark, f"{tables_dir.rstrip('/')}/{LOYALTY}.parquet",
+                                       output_path(spark, "landed", _table_name(tables_dir)))
+
+
 def _facts(spark, tables_dir, out, **kw) -> DataFrame:
     return report.facts_table(_exports(spark, tables_dir), read_source(spark, tables_dir, DICTIONARY), out, **kw)
 
@@ -325,13 +333,28 @@ def after_midnight_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Receipts and promotion effects ------------------------------------------------
 
+def _receipt_versions(spark, tables_dir) -> DataFrame:
+    fragments = X.fragments_to_parse(read_source(spark, tables_dir, POS))
+    return materialize(X.receipt_version_rows(X.classify_sales_fragments(fragments)))
+
+
+def _current_lines(spark, tables_dir) -> DataFrame:
+    return materialize(receipts.current_versions(_receipt_versions(spark, tables_dir)))
+
+
 def current_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the latest exported version of each receipt, so re-exported ones count once."""
-    fragments = X.fragments_to_parse(read_source(spark, tables_dir, POS))
-    versions = materialize(X.receipt_version_rows(X.classify_sales_fragments(fragments)))
+    versions = _receipt_versions(spark, tables_dir)
     return landed(receipts.current_versions(versions), run_path(spark, "current_receipt_lines"))
 
 
+def turnover_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each business day's turnover grew as late files arrived, to see when a day is complete."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.min("loaded_at")) / 86400).cast("int"))
+    loads = read_source(spark, tables_dir, POS).groupBy(*X.FRAGMENT_ID).agg(day.alias("load_day"))
+    return receipts.turnover_as_known(_receipt_versions(spark, tables_dir), loads)
+
+
 def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of items on the same receipts, to choose partners and placements for promotions."""
     return receipts.bought_together(materialize(receipts.receipt_items(_receipt_lines(spark, tables_dir))))
@@ -351,6 +374,24 @@ def promo_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promo_effects.promo_uplift(facts, exports.lines)
 
 
+def apportioned_promo_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turnover and discount divided among promotions, so that they add up to the real totals."""
+    discounts = report.land_discount_lines(read_source(spark, tables_dir, LOYALTY), scratch_path(spark), given=True)
+    return promo_turnover.apportioned_promo_turnover(_current_lines(spark, tables_dir), discounts)
+
+
+def promo_sales_by_valid_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of each promotion code under the name it had on the day of sale."""
+    discounts = _discount_lines(spark, tables_dir)
+    return promo_turnover.promo_sales_by_valid_name(_current_lines(spark, tables_dir), discounts,
+                                                    read_source(spark, tables_dir, NAME_PERIODS))
+
+
+def promo_basket_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What buyers of an item spend on other goods, with and without each promotion."""
+    return promo_turnover.promo_basket_value(_current_lines(spark, tables_dir), _discount_lines(spark, tables_dir))
+
+
 # Writers and whole reports --------------------------------------------------
 
 def _landed_enriched(spark, tables_dir) -> DataFrame:
@@ -430,6 +471,22 @@ def plan_project_detail(spark: SparkSession, tables_dir: str, projid: str | None
     return promo_plan.plan_project_detail(plan, projid)
 
 
+def plan_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items planned in two projects on the same days."""
+    return plan_checks.plan_conflicts(read_source(spark, tables_dir, PLAN))
+
+
+def off_plan_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discounts on planned items outside the days of their plan project."""
+    return plan_checks.off_plan_discounts(_discount_lines(spark, tables_dir), read_source(spark, tables_dir, PLAN),
+                                          read_source(spark, tables_dir, PLAN_CODES))
+
+
+def clean_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The promotion dictionary with one entry per item and promotion; writes it."""
+    return landed(clean_entries(read_source(spark, tables_dir, DICTIONARY)), run_path(spark, "clean_dictionary"))
+
+
 def refresh_daily_metrics(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Bring the daily shop metrics up to date with the loads in ``tables_dir``.
 

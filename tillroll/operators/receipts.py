@@ -1,11 +1,12 @@
-"""Receipts as a whole: their current exported version, and the items bought together on them."""
+"""Receipts as a whole: their current exported version, turnover as late files arrive, and items bought together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import RECEIPT_KEY, null_safe_join
+from tillroll.operators.metrics import SUM_MONEY
 from tillroll.sources.xml_exports import FRAGMENT_ID, RECEIPT_LINE_COLUMNS
 
 
@@ -50,3 +51,43 @@ def bought_together(items: DataFrame) -> DataFrame:
     expected = F.col("receipts_a").cast("double") * F.col("receipts_b")
     return counted.select("item_a", "item_b", "receipts_both", "receipts_a", "receipts_b",
                           (F.col("receipts_both") * F.lit(float(receipts)) / expected).alias("lift"))
+
+
+def turnover_as_known(version_rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per business day and load day: the day's receipts and turnover as known after that day's loads.
+
+    ``version_rows`` are those of ``xml_exports.receipt_version_rows``. ``loads`` has each fragment's first ``load_day``.
+    ``final_share`` compares with what is known in the end.
+
+    A version of a receipt counts from its load until a later version is loaded. So each fragment adds to one load day and
+    is taken off at most at one other, and the figures are running sums of few rows per business day.
+    """
+    rest = RECEIPT_KEY[1:]
+    amounts = (version_rows.where(F.col("oper_day").isNotNull()).groupBy(*RECEIPT_KEY, *FRAGMENT_ID)
+               .agg(F.sum(F.coalesce("line_amount", F.lit(0))).alias("sales"),
+                    F.max(F.col("position_index").isNotNull().cast("long")).alias("receipts"))
+               .join(loads.select(*FRAGMENT_ID, "load_day"), list(FRAGMENT_ID)))
+    complete = F.lit(True)
+    for column in rest:
+        complete = complete & F.col(column).isNotNull()
+
+    later = Window.partitionBy(*RECEIPT_KEY).orderBy(*(F.desc(c) for c in FRAGMENT_ID)).rowsBetween(Window.unboundedPreceding, -1)
+    versions = amounts.where(complete).withColumn("replaced_on", F.min("load_day").over(later))
+    known = versions.where(F.col("replaced_on").isNull() | (F.col("replaced_on") > F.col("load_day")))
+    added = known.select("oper_day", "load_day", "receipts", "sales")
+    removed = known.where(F.col("replaced_on").isNotNull()).select("oper_day", "replaced_on", -F.col("receipts"), -F.col("sales"))
+    # Without a complete key nothing tells versions apart: all stay, and equal keys are one receipt.
+    unclear = amounts.where(~complete)
+    first_seen = unclear.where("receipts > 0").groupBy(*RECEIPT_KEY).agg(F.min("load_day").alias("load_day"))
+    nothing = F.lit(0).cast("long")
+    changes = (added.union(removed)
+               .union(unclear.select("oper_day", "load_day", nothing, "sales"))
+               .union(first_seen.select("oper_day", "load_day", F.lit(1).cast("long"), nothing))
+               .union(amounts.select("oper_day", "load_day", nothing, nothing)))
+    daily = changes.groupBy("oper_day", "load_day").agg(F.sum("receipts").alias("receipts"), F.sum("sales").alias("sales"))
+
+    so_far = Window.partitionBy("oper_day").orderBy("load_day").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.select("oper_day", "load_day", F.sum("receipts").over(so_far).alias("receipts"),
+                           F.sum("sales").over(so_far).cast(SUM_MONEY).alias("sales"))
+    final = F.max_by("sales", "load_day").over(Window.partitionBy("oper_day"))
+    return running.withColumn("final_share", F.when(final > 0, F.col("sales").cast("double") / final.cast("double")))

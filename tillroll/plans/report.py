@@ -20,6 +20,8 @@ from tillroll.operators import metrics, present, rankings, summaries
 from tillroll.sinks.tables import read_table, run_stamp, write_bundle, write_by_shop, write_table
 from tillroll.sinks.versions import files_identity, reuse
 from tillroll.sources import xml_exports as X
+from tillroll.sources.dictionary import read_promo_dictionary
+from tillroll.sources.xml_files import read_export_files
 from tillroll.session import materialize, scratch_path
 
 # Raised whenever the landed tables would come out differently, so that kept ones are made anew.
@@ -53,12 +55,15 @@ def land_receipt_lines(pos_export: DataFrame, out: str) -> DataFrame:
         rows.unpersist()
 
 
-def land_discount_lines(loyalty_export: DataFrame, out: str) -> DataFrame:
-    """Land the loyalty export strictly: fail, writing nothing, on malformed XML."""
+def land_discount_lines(loyalty_export: DataFrame, out: str, given: bool = False) -> DataFrame:
+    """Land the loyalty export strictly: fail, writing nothing, on malformed XML.
+
+    With ``given``, a column of that name holds what each discount gave.
+    """
     parsed = X.parse_loyalty_fragments(X.fragments_to_parse(loyalty_export)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         X.require_valid(parsed)
-        return landed(X.discount_lines_from_parsed(parsed), f"{out}/discount_lines")
+        return landed(X.discount_lines_from_parsed(parsed, given), f"{out}/discount_lines")
     finally:
         parsed.unpersist()
 
@@ -98,6 +103,17 @@ def facts_table(exp: Landed, dictionary: DataFrame, out: str, rounding_before_jo
     return landed(build(exp.lines, exp.discounts, dictionary), f"{out}/facts")
 
 
+def facts_from_files(spark: SparkSession, sales_files: str, loyalty_files: str, dictionary_files: str, out: str) -> DataFrame:
+    """The fact table from the files as they are delivered: XML exports, and the dictionary in workbooks.
+
+    Damaged sales receipts go to ``out/receipt_quarantine``; a malformed loyalty receipt fails the job.
+    """
+    discounts = land_discount_lines(read_export_files(spark, loyalty_files), out)
+    lines = land_receipt_lines(read_export_files(spark, sales_files), out)
+    dictionary = materialize(read_promo_dictionary(spark, dictionary_files))
+    return facts_table(Landed(lines, discounts), dictionary, out)
+
+
 def joined_table(exp: Landed, out: str) -> DataFrame:
     """Write the by-code stage table ``out/joined`` (no dictionary)."""
     return landed(facts_ops.join_lines_discounts(exp.lines, exp.discounts), f"{out}/joined")

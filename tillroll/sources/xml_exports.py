@@ -274,12 +274,13 @@ def malformed_loyalty_fragments(export: DataFrame) -> DataFrame:
     return parse_loyalty_fragments(distinct_fragments(export)).where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
 
 
-def discount_lines_from_parsed(parsed: DataFrame) -> DataFrame:
+def discount_lines_from_parsed(parsed: DataFrame, given: bool = False) -> DataFrame:
     """One typed row per ``<discount>`` at any depth below the purchase.
 
     Discount start tags are cut out in document order and each is read with
     ``from_xml`` as a self-contained element, so entity references decode as in
-    the whole document. The discount's own ``amount`` is dropped.
+    the whole document. The discount's own ``amount`` is dropped unless ``given``
+    asks for it, in a column of that name.
     """
     tags = F.regexp_extract_all(F.col("_text"), F.lit(DISCOUNT_TAG), F.lit(0))
     exploded = parsed.select("file_name", "file_offset", "purchase", F.posexplode(tags).alias("pos", "tag"))
@@ -305,6 +306,7 @@ def discount_lines_from_parsed(parsed: DataFrame) -> DataFrame:
         "file_name",
         "file_offset",
         (F.col("pos") + 1).cast("int").alias("discount_index"),
+        *([plain_decimal(d.amount, MONEY).alias("given")] if given else []),
     )
 
 
