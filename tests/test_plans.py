@@ -55,3 +55,9 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(diagnostics.duplicate_dictionary_pairs(
         spark.read.parquet(str(data_dir / "sf0.001" / "promo_dictionary.parquet"))))
     assert "ReadSchema: struct<promo_code:string,goods_code:bigint,promo_name:string>" in plan
+
+
+def test_turnover_shares_gather_no_promotions_in_one_task(sources):
+    lines, discounts, dictionary = sources
+    sales = summaries.sales_by_promo(metrics.enrich_facts(F_.build_facts(lines, discounts, dictionary)))
+    assert "Window" not in _plan(summaries.with_turnover_share(sales))

@@ -7,9 +7,11 @@ from collections import defaultdict
 import brute_force as bf
 import pytest
 from helpers import assert_same_rows, read_rows, rows_of
+from pyspark.sql import functions as F
 
 from tillroll.operators import diagnostics, metrics, summaries
 from tillroll.operators import facts as F_
+from tillroll.session import materialize
 from tillroll.sources import xml_exports as X
 from tillroll.sources.contacts import parse_contact_lines
 
@@ -79,11 +81,15 @@ def test_promo_period_counts_and_filters(odd):
 
 
 def test_approximate_receipts_within_five_percent(odd):
-    enriched = metrics.enrich_facts(odd["facts"])
-    exact = {r.promo_name: r.receipts for r in summaries.receipts_by_promo(enriched).collect()}
-    approx = {r.promo_name: r.receipts_estimate for r in summaries.approx_receipts_by_promo(enriched).collect()}
-    assert exact.keys() == approx.keys()
-    assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+    kept = metrics.without_rounding(odd["facts"])
+    sketches = materialize(summaries.daily_receipt_sketches(kept))
+    days = sorted(r.oper_day for r in sketches.select("oper_day").distinct().collect() if r.oper_day)
+    for period in ((None, None), (days[3], days[20])):
+        rows = kept.where(F.col("oper_day").between(*period)) if period[0] else kept
+        exact = {r.promo_name: r.receipts for r in summaries.receipts_by_promo(rows).collect()}
+        approx = {r.promo_name: r.receipts_estimate for r in summaries.approx_receipts_by_promo(sketches, *period).collect()}
+        assert exact.keys() == approx.keys()
+        assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
 
 
 # Contact export lines written for this test; the people and numbers are made up.

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from tillroll.config import BY_CODE, BY_NAME
 from tillroll.functions.measures import distinct_with_null
 from tillroll.operators import (
-    diagnostics, metrics, plan_checks, present, promo_effects, promo_plan, promo_turnover, rankings, receipts, summaries)
+    diagnostics, forecast, metrics, plan_checks, present, promo_effects, promo_plan, promo_turnover, rankings, receipts, summaries)
 from tillroll.operators.clean_dictionary import clean_dictionary as clean_entries
 from tillroll.operators.facts import build_facts as build_fact_rows
 from tillroll.plans import refresh, report
 from tillroll.plans.report import landed
 from tillroll.session import materialize, output_path, run_path, scratch_path
 from tillroll.sinks import tables as sinks
+from tillroll.sinks.versions import files_identity, reuse
 from tillroll.sources import xml_exports as X
 from tillroll.sources.contacts import parse_contact_lines
 
@@ -248,7 +249,11 @@ def discount_by_promo(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_receipts_by_promo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.approx_receipts_by_promo(_enriched(spark, tables_dir))
+    """Approximate receipts per promotion, from daily sketches that are kept until a source file changes."""
+    sources = [files_identity(spark, f"{tables_dir.rstrip('/')}/{name}.parquet") for name in (POS, LOYALTY, DICTIONARY)]
+    sketches = reuse(spark, output_path(spark, "receipt_sketches", _table_name(tables_dir)),
+                     " ".join([report.LANDING_RULES, *sources]), lambda: summaries.daily_receipt_sketches(_kept(spark, tables_dir)))
+    return summaries.approx_receipts_by_promo(sketches)
 
 
 def promo_turnover_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,6 +397,11 @@ def promo_basket_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promo_turnover.promo_basket_value(_current_lines(spark, tables_dir), _discount_lines(spark, tables_dir))
 
 
+def forecast_item_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily units of each item: forecasts for the last known week, as a test, and for the coming one."""
+    return forecast.forecast_item_demand(materialize(forecast.item_days(_current_lines(spark, tables_dir))))
+
+
 # Writers and whole reports --------------------------------------------------
 
 def _landed_enriched(spark, tables_dir) -> DataFrame:

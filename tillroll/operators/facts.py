@@ -26,10 +26,8 @@ DICTIONARY_PAYLOAD = ["mechanic", "promo_name", "goods_name"]
 FACT_COLUMNS = JOINED_COLUMNS + DICTIONARY_PAYLOAD
 DICTIONARY_COLUMNS = ["promo_code", "goods_code", "mechanic", "promo_name", "goods_name"]
 
-# Dictionaries up to this many rows are broadcast to the fact join. A row holds
-# two names of up to a few hundred characters, so the bound keeps the broadcast
-# near 100 MB at worst; larger dictionaries are joined with a shuffle instead.
-DICTIONARY_BROADCAST_ROWS = 250_000
+# Dictionaries of up to this size are broadcast to the fact join; larger ones are joined with a shuffle.
+DICTIONARY_BROADCAST_BYTES = 100 * 2**20
 
 
 def join_lines_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
@@ -43,13 +41,13 @@ def join_lines_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
 
 
 def join_promo_dictionary(joined: DataFrame, dictionary: DataFrame,
-                          broadcast_rows: int = DICTIONARY_BROADCAST_ROWS) -> DataFrame:
+                          broadcast_bytes: int = DICTIONARY_BROADCAST_BYTES) -> DataFrame:
     """Add mechanic, promotion and item names on the exact (item, code) pair.
 
     Repeated dictionary rows repeat the fact row, and an unlisted pair leaves the
     names NULL: the report's behaviour, kept so its totals reproduce.
     """
-    dim = broadcast_if_small(dictionary.select(*DICTIONARY_COLUMNS), broadcast_rows)
+    dim = broadcast_if_small(dictionary.select(*DICTIONARY_COLUMNS), broadcast_bytes)
     return null_safe_join(joined, dim, ["goods_code", "promo_code"], "left").select(*FACT_COLUMNS)
 
 

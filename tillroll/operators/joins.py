@@ -32,16 +32,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[_RIGHT + k for k in keys])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when its values take at most ``max_bytes``.
 
-    The row count is checked with one cheap job on the (small) dimension itself.
-    Beyond the bound the join falls back to a shuffle join, and adaptive query
-    execution may still pick a broadcast at run time from the real shuffle size.
+    The size is summed with one cheap job on the (small) dimension itself. Beyond the bound the join falls
+    back to a shuffle join, and adaptive execution may still pick a broadcast at run time from the real shuffle size.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = F.lit(0)
+    for name, kind in df.dtypes:
+        # Fixed-size values take 8 bytes, and so does the place of a text in its row.
+        size = size + 8 + (F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else 0)
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= max_bytes else df
 
 
 # A key is split when it holds more than this part of what one task of a shuffle gets on average.

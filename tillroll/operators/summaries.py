@@ -8,7 +8,7 @@ discount) come from one fused aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import BY_NAME, ReportConfig
@@ -93,12 +93,27 @@ def discount_by_promo(enriched: DataFrame, cfg: ReportConfig = BY_NAME) -> DataF
     return excluding(enriched, key, cfg.ticket).groupBy(key).agg(_money_sum("line_discount").alias("discount"))
 
 
-def approx_receipts_by_promo(enriched: DataFrame, cfg: ReportConfig = BY_NAME, rsd: float = 0.01) -> DataFrame:
-    """Receipts per promotion from a HyperLogLog++ sketch (relative error ``rsd``)."""
-    key = cfg.promo_key
-    c = F.col("fiscal_doc")
-    estimate = F.approx_count_distinct(c, rsd) + F.max(F.when(c.isNull(), 1).otherwise(0))
-    return excluding(enriched, key, cfg.ticket).groupBy(key).agg(estimate.cast("double").alias("receipts_estimate"))
+def daily_receipt_sketches(kept: DataFrame, key: str = "promo_name", sketch_bits: int = 14) -> DataFrame:
+    """Per promotion and business day, a mergeable sketch of its fiscal numbers, and whether one was missing.
+
+    Kept as a table, the sketches of any period can be merged without reading its receipts again.
+    """
+    return kept.groupBy(key, "oper_day").agg(
+        F.hll_sketch_agg("fiscal_doc", F.lit(sketch_bits)).alias("sketch"), F.max(F.col("fiscal_doc").isNull()).alias("has_null"))
+
+
+def approx_receipts_by_promo(sketches: DataFrame, from_day=None, to_day=None, cfg: ReportConfig = BY_NAME) -> DataFrame:
+    """Receipts per promotion from merged :func:`daily_receipt_sketches`, by default of the whole period.
+
+    The relative error is about 1 %. Missing fiscal numbers count as one receipt.
+    """
+    if from_day is not None:
+        sketches = sketches.where(F.col("oper_day") >= F.lit(from_day).cast("date"))
+    if to_day is not None:
+        sketches = sketches.where(F.col("oper_day") <= F.lit(to_day).cast("date"))
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)) + F.max("has_null").cast("int")
+    return excluding(sketches, cfg.promo_key, cfg.ticket).groupBy(cfg.promo_key).agg(
+        estimate.cast("double").alias("receipts_estimate"))
 
 
 def approx_item_day_receipts(kept: DataFrame, sketch_bits: int = 12) -> DataFrame:
@@ -117,10 +132,9 @@ def approx_item_day_receipts(kept: DataFrame, sketch_bits: int = 12) -> DataFram
 def with_turnover_share(sales: DataFrame, key: str = "promo_name") -> DataFrame:
     """Each promotion's sales over the total of all rows, NULL when the total is 0.
 
-    ``sales`` has one row per promotion, so the grand total is a window over a
-    small aggregate whose size is the number of promotions.
+    The grand total is a scalar subquery, so promotions are never gathered in one task.
     """
-    total = F.sum("sales").over(Window.partitionBy())
+    total = sales.agg(F.sum("sales")).scalar()
     return sales.select(key, "sales", nonzero_ratio(F.col("sales"), total).alias("share"))
 
 
