@@ -53,9 +53,12 @@ def test_no_rows(spark):
     assert split_heavy_keys(rows, rows.select("shop", F.lit(1).alias("n")), ["shop"], counts, F.xxhash64("id")).count() == 0
 
 
-def test_splitting_changes_no_metrics(spark, data_dir, shuffled_joins):
+def test_splitting_changes_no_metrics(spark, data_dir, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(metrics, "BROADCAST_METRICS_BYTES", -1)
     base = data_dir / "odd"
     tables = [spark.read.parquet(str(base / f"{t}.parquet")) for t in ("pos_export", "loyalty_export", "promo_dictionary")]
     facts = materialize(facts_ops.build_facts(X.receipt_lines(tables[0]), X.discount_lines(tables[1]), tables[2]))
     plain = metrics.enrich_facts(facts)
-    assert_same_rows(rows_of(metrics.enrich_facts(facts, land=materialize), plain.columns), rows_of(plain))
+    split = metrics.enrich_facts(facts, land=materialize)
+    assert "_piece" in split._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(rows_of(split, plain.columns), rows_of(plain))

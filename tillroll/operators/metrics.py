@@ -15,6 +15,7 @@ hash aggregate, so the large group of missing fiscal numbers is small when it is
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from tillroll.config import BY_NAME, ReportConfig
 from tillroll.functions.measures import positive_ratio
-from tillroll.operators.joins import RECEIPT_KEY, split_heavy_keys
+from tillroll.operators.joins import RECEIPT_KEY, broadcast_if_small, split_heavy_keys
 
 SUM_MONEY = T.DecimalType(28, 2)
 SUM_QTY = T.DecimalType(28, 3)
@@ -36,6 +37,9 @@ SHOP_METRICS = ["shop_sales", "shop_receipts"]
 RATIOS = ["discount_share", "promo_share_of_shop", "item_share_of_promo", "avg_promo_price"]
 ENRICHMENT = ITEM_METRICS + PROMO_METRICS + SHOP_METRICS + RATIOS
 
+# Day metrics of up to this size are broadcast to the rows they are joined to.
+BROADCAST_METRICS_BYTES = 10 * 2**20
+
 FIRST_ROW_COLUMNS = ["fiscal_doc", "shop", "oper_day", "receipt_total", "file_name", "file_offset", "position_index"]
 
 
@@ -134,22 +138,25 @@ def _numeric_columns(df: DataFrame) -> list[str]:
 
 
 def enrich(kept: DataFrame, item_day: DataFrame, promo_day: DataFrame, shop_day: DataFrame,
-           promo_key: str = "promo_name", counts: DataFrame | None = None) -> DataFrame:
+           promo_key: str = "promo_name", counts: Callable[[], DataFrame] | None = None) -> DataFrame:
     """Attach the three day metrics to every row, fill numeric NULLs with 0, add ratios.
 
     Joins use plain equality, so a row with a NULL key gets 0 metrics. Every
     numeric NULL, ids included, becomes 0; text and dates stay NULL.
 
-    With ``counts``, the number of ``rows`` per day, shop, item and promotion, heavy keys are split over several
-    tasks. A shop's day may hold most rows.
+    ``counts`` gives the number of ``rows`` per day, shop, item and promotion. With it, metrics of up to
+    ``BROADCAST_METRICS_BYTES`` are broadcast, and in joins with larger ones heavy keys are split over several tasks. A
+    shop's day may hold most rows.
     """
     base_cols = kept.columns
     place = F.xxhash64(*DOCUMENT_ORDER)
     item_keys, promo_keys, shop_keys = ["oper_day", "shop", "goods_code"], ["oper_day", "shop", promo_key], ["shop", "oper_day"]
     if counts is not None:
-        joined = split_heavy_keys(kept, item_day, item_keys, counts, place)
-        joined = split_heavy_keys(joined, promo_day, promo_keys, counts, place)
-        joined = split_heavy_keys(joined, shop_day, shop_keys, counts, place)
+        joined = kept
+        for day_metrics, keys in ((item_day, item_keys), (promo_day, promo_keys), (shop_day, shop_keys)):
+            checked = broadcast_if_small(day_metrics, BROADCAST_METRICS_BYTES)
+            joined = (split_heavy_keys(joined, day_metrics, keys, counts(), place) if checked is day_metrics
+                      else joined.join(checked, keys, "left"))
     else:
         # Rows without a promotion match no promotion metrics. They may be most rows of a shop's day,
         # so a second key spreads them over all tasks of that join.
@@ -178,7 +185,7 @@ def enrich_facts(facts: DataFrame, cfg: ReportConfig = BY_NAME, by_receipt_key:
     number, the choice for multi-day data where fiscal numbers repeat.
 
     Pass ``land`` (such as ``materialize``) where all rows and columns are wanted. It writes the day metrics
-    and the row counts before they are joined, and heavy keys are then split. Views that read few columns are
+    before they are joined, so that their size is known: small ones are broadcast, else heavy keys are split. Views that read few columns are
     better off without: the optimizer then drops the joins they don't need.
     """
     kept = without_rounding(facts, cfg)
@@ -189,4 +196,4 @@ def enrich_facts(facts: DataFrame, cfg: ReportConfig = BY_NAME, by_receipt_key:
     if land is None:
         return enrich(kept, item_day, promo_day, shop_day, cfg.promo_key)
     counts = kept.groupBy("oper_day", "shop", "goods_code", cfg.promo_key).agg(F.count(F.lit(1)).alias("rows"))
-    return enrich(kept, land(item_day), land(promo_day), land(shop_day), cfg.promo_key, land(counts))
+    return enrich(kept, land(item_day), land(promo_day), land(shop_day), cfg.promo_key, cache(lambda: land(counts)))
