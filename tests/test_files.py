@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zipfile
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -14,6 +15,7 @@ from tillroll.operators import present
 from tillroll.session import materialize, scratch_path, temporary_tables
 from tillroll.sources import xml_exports as X
 from tillroll.sources.dictionary import HEADERS, read_promo_dictionary
+from tillroll.sources.workbooks import workbook_cells
 from tillroll.sources.xml_files import read_export_files
 
 
@@ -125,6 +127,20 @@ def test_dictionary_workbook(spark, tmp_path):
     assert_same_rows(rows_of(found), [tea, tea, ("SR10_2", None, None, "Цена", None)])
 
 
+def test_large_sheets_take_little_memory(tmp_path):
+    rows = 100_000
+    write_sheet(tmp_path / "large.xlsx", [["name"], *([str(n)] for n in range(rows))])
+    content = (tmp_path / "large.xlsx").read_bytes()
+    tracemalloc.start()
+    try:
+        found = sum(int(value) for *_, value in workbook_cells("large.xlsx", content))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == rows * (rows - 1) // 2
+    assert peak < len(content) + 2_000_000  # as a tree the sheet takes over 50 MB
+
+
 def test_intermediate_tables_are_removed(spark):
     with temporary_tables(spark):
         inner = scratch_path(spark).removeprefix("file:")

@@ -40,7 +40,7 @@ def test_write_by_shop_and_labels(spark, scratch, small):
     assert manifest == {0: ("Магазин_0", 1), 1: ("Магазин_1", 2), 2: ("Магазин_2", 2), 3: ("Магазин_3", 1)}
     shop2 = sinks.read_table(spark, f"{target}/by_shop").where("shop = 2")
     assert sorted(r.v for r in shop2.collect()) == [12, 13]
-    assert sinks.read_table(spark, f"{target}/all_shops").count() == small.count()
+    assert sinks.read_all_shops(spark, target).count() == small.count()
 
 
 def test_republish_replaces_only_present_shops(spark, scratch, small):
@@ -54,7 +54,7 @@ def test_republish_replaces_only_present_shops(spark, scratch, small):
     for r in parts.collect():
         by_shop.setdefault(r.shop, []).append(r.v)
     assert sorted(by_shop[1]) == [10, 11] and by_shop[2] == [99] and by_shop[5] == [98] and by_shop[3] == [14]
-    assert sorted(r.v for r in sinks.read_table(spark, f"{target}/all_shops").collect()) == [98, 99]
+    assert sorted(r.v for r in sinks.read_all_shops(spark, target).collect()) == [98, 99]
 
 
 def test_write_by_promo_keeps_exact_codes(spark, scratch, small):

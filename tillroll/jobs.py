@@ -411,15 +411,15 @@ def _landed_enriched(spark, tables_dir) -> DataFrame:
 
 
 def write_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sinks.write_by_shop(_landed_enriched(spark, tables_dir), output_path(spark, "enriched_by_shop"))
+    return sinks.write_by_shop(_enriched_rows(spark, tables_dir), output_path(spark, "enriched_by_shop"))
 
 
 def republish_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sinks.republish_partitions(_landed_enriched(spark, tables_dir), output_path(spark, "published"))
+    return sinks.republish_partitions(_enriched_rows(spark, tables_dir), output_path(spark, "published"))
 
 
 def write_by_promo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sinks.write_by_promo(_landed_enriched(spark, tables_dir), output_path(spark, "enriched_by_promo"))
+    return sinks.write_by_promo(_enriched_rows(spark, tables_dir), output_path(spark, "enriched_by_promo"))
 
 
 def write_report_bundle(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:

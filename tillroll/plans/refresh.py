@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import metrics
+from tillroll.sinks.batches import add_batch, newest_batch, read_batches
 from tillroll.streaming import incremental as inc
 from tillroll.session import materialize, temporary_tables
 
@@ -44,11 +45,10 @@ def _refresh(spark: SparkSession, pos_export: DataFrame, loyalty_export: DataFra
     log_path = f"{target}/{LOADS}"
     current = _loads(pos_export, "sales").unionByName(_loads(loyalty_export, "loyalty"))
     batch_id = 0
-    if inc.path_exists(spark, log_path):
-        log = spark.read.parquet(log_path)
-        current = current.join(log.select("feed", "file_name", "loaded_at"),
-                               ["feed", "file_name", "loaded_at"], "left_anti")
-        batch_id = (log.agg(F.max(inc.BATCH)).first()[0] or 0) + 1
+    log = read_batches(spark, log_path, current.schema)
+    if log is not None:
+        current = current.join(log, ["feed", "file_name", "loaded_at"], "left_anti")
+        batch_id = newest_batch(spark, log_path) + 1
     new_loads = materialize(current)
     if not new_loads.take(1):
         return
@@ -61,4 +61,4 @@ def _refresh(spark: SparkSession, pos_export: DataFrame, loyalty_export: DataFra
     discounts = inc.land_loyalty_batch(of_feed(loyalty_export, "loyalty"), target, batch_id)
     days = materialize(inc.touched_days(lines, discounts))
     inc.recompute_days(spark, target, days, dictionary, metrics.shop_day_metrics_by_receipt_key, TABLE)
-    inc.write_batch(new_loads, log_path, batch_id)
+    add_batch(new_loads, log_path, batch_id)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.config import BY_CODE, BY_NAME, ReportConfig
 from tillroll.operators import facts as facts_ops
 from tillroll.operators import metrics, present, rankings, summaries
-from tillroll.sinks.tables import read_table, run_stamp, write_bundle, write_by_shop, write_table
+from tillroll.sinks.tables import read_all_shops, read_table, run_stamp, write_bundle, write_by_shop, write_table
 from tillroll.sinks.versions import files_identity, reuse
 from tillroll.sources import xml_exports as X
 from tillroll.sources.dictionary import read_promo_dictionary
@@ -143,16 +143,17 @@ def promo_report(spark: SparkSession, exp: Landed, dictionary: DataFrame, out: s
                  run_date: dt.date) -> DataFrame:
     """The whole named report for one run date; returns the detail rows written.
 
-    Writes the facts and the enriched table under ``out``, the dated
-    bundle of six datasets under ``reports_root/<dd_MM_yyyy>`` (replacing only that
-    date) and the enriched rows by shop under the same bundle folder.
+    Writes the facts under ``out``, and below ``reports_root/<dd_MM_yyyy>`` (replacing only that date) the enriched
+    rows by shop and the bundle of six datasets made from them.
     """
     facts = facts_table(exp, dictionary, out)
-    enriched = enriched_table(facts, out)
+    rows = metrics.enrich_facts(facts, BY_NAME, land=materialize)
+    shops = f"{reports_root}/{run_stamp(run_date)}/shops"
+    write_by_shop(rows, shops)
+    enriched = read_all_shops(spark, shops, like=rows)
     datasets = report_datasets(enriched)
     manifest = write_bundle(datasets, reports_root, run_date)
     manifest.collect()
-    write_by_shop(enriched, f"{reports_root}/{run_stamp(run_date)}/shops").collect()
     return read_table(spark, f"{reports_root}/{run_stamp(run_date)}/detail", like=datasets["detail"])
 
 

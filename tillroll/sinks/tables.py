@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import shop_label
 from tillroll.sinks.versions import publish, read_current
 
-ALL_SHOPS = "all_shops"
 BY_SHOP = "by_shop"
 
 
@@ -53,9 +52,16 @@ def write_stage_table(df: DataFrame, path: str) -> DataFrame:
     return read_table(df.sparkSession, path, like=df)
 
 
+def read_all_shops(spark: SparkSession, target: str, like: DataFrame | None = None) -> DataFrame:
+    """All rows of the last run that wrote shops below ``target``, without the parts kept from earlier runs."""
+    return read_current(spark, f"{target}/{BY_SHOP}", like, newest=True)
+
+
 def write_by_shop(enriched: DataFrame, target: str) -> DataFrame:
-    """Write the all-shops dataset and one part per shop; return the shop manifest."""
-    publish(enriched, f"{target}/{ALL_SHOPS}")
+    """Write one part per shop and return the shop manifest.
+
+    The rows are stored once: :func:`read_all_shops` gives them all, and a filter on ``shop`` reads only that shop's part.
+    """
     publish(enriched, f"{target}/{BY_SHOP}", partition_by="shop")
     parts = read_table(enriched.sparkSession, f"{target}/{BY_SHOP}", like=enriched)
     return (parts.groupBy("shop").agg(F.count(F.lit(1)).alias("row_count"))
@@ -63,17 +69,13 @@ def write_by_shop(enriched: DataFrame, target: str) -> DataFrame:
 
 
 def republish_partitions(enriched: DataFrame, target: str) -> DataFrame:
-    """Replace the all-shops view and only the shop parts present in this run.
+    """Replace the rows of :func:`read_all_shops`, and only the shop parts present in this run; both change at once.
 
     Each shop in this run gets exactly its rows, and parts of shops absent from the
     run keep their earlier content. Returns the row count of each shop in this run.
     """
-    spark = enriched.sparkSession
-    publish(enriched, f"{target}/{ALL_SHOPS}")
     publish(enriched, f"{target}/{BY_SHOP}", partition_by="shop", keep_other_parts=True)
-    present = read_table(spark, f"{target}/{ALL_SHOPS}", like=enriched).select("shop").distinct()
-    parts = read_table(spark, f"{target}/{BY_SHOP}", like=enriched)
-    return (parts.join(present, "shop", "left_semi")
+    return (read_all_shops(enriched.sparkSession, target, like=enriched)
             .groupBy("shop").agg(F.count(F.lit(1)).alias("row_count")))
 
 

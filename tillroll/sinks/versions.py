@@ -31,20 +31,21 @@ def _names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
 
 
-def _pointer(spark: SparkSession, root: str) -> tuple[str, dict] | None:
-    """Name and content of the newest pointer of the table at ``root``."""
+def pointer(spark: SparkSession, root: str) -> tuple[int, dict] | None:
+    """Number and content of the newest pointer of the table at ``root``."""
     names = [n for n in _names(spark, f"{root}/{POINTERS}") if n.endswith(".json")]
     if not names:
         return None
     files, path = hadoop_path(spark, f"{root}/{POINTERS}/{max(names)}")
     stream = files.open(path)
     try:
-        return max(names), json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        return int(max(names).split("-")[0]), json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
 
 
-def _point(spark: SparkSession, root: str, number: int, content: dict) -> None:
+def point(spark: SparkSession, root: str, number: int, content: dict) -> None:
+    """Make ``content`` the pointer with ``number``, which must be above that of the newest one."""
     # The file gets its final name once it is complete. Of writers at the same time, one wins.
     name = f"{root}/{POINTERS}/{number:012d}-{uuid.uuid4().hex}"
     files, draft = hadoop_path(spark, f"{name}.draft")
@@ -55,6 +56,14 @@ def _point(spark: SparkSession, root: str, number: int, content: dict) -> None:
         raise OSError(f"the new version of {root} could not be made current")
 
 
+def write_folder(df: DataFrame, root: str, partition_by: str | None = None) -> str:
+    """Write ``df`` to a new folder below ``root``, which is no part of the table until a pointer names it."""
+    folder = f"{_FOLDER}={uuid.uuid4().hex}"
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{root}/{folder}")
+    return folder
+
+
 def publish(df: DataFrame, root: str, partition_by: str | None = None, keep_other_parts: bool = False,
             source: str | None = None) -> None:
     """Make ``df`` the current version of the table at ``root``.
@@ -63,10 +72,8 @@ def publish(df: DataFrame, root: str, partition_by: str | None = None, keep_othe
     what the table was made from.
     """
     spark = df.sparkSession
-    folder = f"{_FOLDER}={uuid.uuid4().hex}"
-    writer = (df.hint("rebalance", partition_by) if partition_by else df).write
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{root}/{folder}")
-    name, before = _pointer(spark, root) or ("0", {"folders": {}})
+    folder = write_folder(df, root, partition_by)
+    number, before = pointer(spark, root) or (0, {"folders": {}})
     folders: dict[str, list[str] | None] = {folder: None}  # no list: all parts of that folder
     if keep_other_parts:
         new = set(_names(spark, f"{root}/{folder}"))
@@ -74,15 +81,18 @@ def publish(df: DataFrame, root: str, partition_by: str | None = None, keep_othe
             kept = [p for p in parts or _names(spark, f"{root}/{old}") if "=" in p and p not in new]
             if kept:
                 folders[old] = kept
-    _point(spark, root, int(name.split("-")[0]) + 1, {"folders": folders, "source": source})
+    point(spark, root, number + 1, {"folders": folders, "newest": folder, "source": source})
 
 
-def read_current(spark: SparkSession, root: str, like: DataFrame | None = None) -> DataFrame | None:
-    """The current version of the table at ``root``, None if none was published; ``like`` gives schema and column order."""
-    found = _pointer(spark, root)
+def read_current(spark: SparkSession, root: str, like: DataFrame | None = None, newest: bool = False) -> DataFrame | None:
+    """The current version of the table at ``root``, None if none was published; ``like`` gives schema and column order.
+
+    With ``newest``, parts kept from earlier versions are left out.
+    """
+    found = pointer(spark, root)
     if found is None:
         return None
-    folders = found[1]["folders"]
+    folders = {found[1]["newest"]: None} if newest else found[1]["folders"]
     paths = [f"{root}/{folder}{part}" for folder, parts in folders.items() for part in ([f"/{p}" for p in parts] if parts else [""])]
     reader = spark.read.option("basePath", root)
     if like is not None:
@@ -102,7 +112,7 @@ def files_identity(spark: SparkSession, path: str) -> str:
 
 def reuse(spark: SparkSession, root: str, source: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The table at ``root`` if it was made from ``source``, else what ``make`` returns, published there."""
-    found = _pointer(spark, root)
+    found = pointer(spark, root)
     if found is None or found[1]["source"] != source:
         publish(make(), root, source=source)
     return read_current(spark, root)

@@ -4,8 +4,8 @@ Workbooks are read with ``binaryFile`` (one row per file) and decoded inside
 ``mapInPandas`` with ``zipfile`` and ``xml.etree`` (no spreadsheet library is
 needed). A workbook is the unit of work: the format is a zip archive that cannot
 be split, and a sheet is bounded by the format (at most 1,048,576 rows). A task
-decodes one workbook at a time and passes its cells on in batches. Many workbooks
-spread over many tasks.
+decodes one workbook at a time, row by row, and passes its cells on in batches. It holds the
+packed file and its shared texts, never a whole sheet. Many workbooks spread over many tasks.
 
 The result is long: one row per non-empty data cell with the file, the sheet,
 the data row number (the header row is row 0 and gives the names), the column
@@ -110,12 +110,25 @@ def _cell_value(c, shared: list[str], date_styles: set[int]) -> str | None:
     return v.text
 
 
+def _elements(zf: zipfile.ZipFile, member: str, parent: str, name: str) -> Iterator[ET.Element]:
+    """The ``name`` elements of ``parent`` one by one; each is forgotten once the next is asked for."""
+    parent, name = f"{{{_NS['m']}}}{parent}", f"{{{_NS['m']}}}{name}"
+    within = None
+    with zf.open(member) as stream:
+        for event, node in ET.iterparse(stream, ("start", "end")):
+            if event == "start" and node.tag == parent:
+                within = node
+            elif event == "end" and node.tag == name:
+                yield node
+                within.clear()
+
+
 def workbook_cells(path: str, content: bytes, sheets: str | Sequence[str] = "first") -> Iterator[tuple]:
     """Cells of one workbook: ``sheets`` is 'first', 'all' or a list of sheet names."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            shared = [_text_of(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
+            shared = [_text_of(si) for si in _elements(zf, "xl/sharedStrings.xml", "sst", "si")]
         date_styles = _date_styles(zf)
         chosen = _sheets(zf)
         if sheets == "first":
@@ -126,7 +139,7 @@ def workbook_cells(path: str, content: bytes, sheets: str | Sequence[str] = "fir
         for index, (name, member) in enumerate(chosen):
             header: dict[int, str] = {}
             first_row = None
-            for row in ET.fromstring(zf.read(member)).iterfind("m:sheetData/m:row", _NS):
+            for row in _elements(zf, member, "sheetData", "row"):
                 for c in row.iterfind("m:c", _NS):
                     m = _CELL_REF.fullmatch(c.get("r", ""))
                     if not m:

@@ -7,11 +7,12 @@ files) is landed in three steps:
    ``(file_name, file_offset)`` against the landed tables, so a re-delivered
    fragment adds nothing however late it comes. Only the partitions of the
    batch's own business days are read for it.
-2. The batch's lines (or discounts) and quarantined fragments are written under
-   the batch's own id with dynamic partition overwrite. Replaying a batch after
-   a crash rewrites exactly that batch, never a second copy.
+2. The batch's lines (or discounts) and quarantined fragments are added to their
+   tables (see :mod:`tillroll.sinks.batches`). Replaying a batch after a crash
+   replaces exactly that batch, and small batches are merged as they add up.
 3. Day metrics are recomputed for every business day the batch touches, from all
-   data landed so far, and replace those days' partitions of the metrics table.
+   data landed so far. A new version of the metrics table has those days' new rows
+   and keeps the other days' partitions.
 
 No watermark is used: a file loaded days late lands and updates its day like
 any other, and a discount arriving before or after its sale still meets it,
@@ -28,7 +29,8 @@ from pyspark.sql import types as T
 
 from tillroll.operators import facts as facts_ops
 from tillroll.operators import metrics
-from tillroll.sinks.tables import write_table
+from tillroll.sinks.batches import add_batch, read_batches
+from tillroll.sinks.versions import publish, read_current
 from tillroll.sources import xml_exports as X
 from tillroll.session import materialize
 
@@ -38,50 +40,22 @@ EXPORT_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
     T.StructField("xml", T.StringType()),
 ])
-BATCH = "batch"
-KEY_SCHEMA = "file_name string, file_offset bigint, batch bigint"
 LINES = "receipt_lines"
 QUARANTINE = "receipt_quarantine"
 DISCOUNTS = "discount_lines"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def landed_table(spark: SparkSession, target: str, name: str, like: DataFrame) -> DataFrame | None:
-    """A landed table read with the schema of ``like`` (it may hold no files yet)."""
-    path = f"{target}/{name}"
-    if not path_exists(spark, path):
-        return None
-    columns = list(like.columns)
-    schema = T.StructType([*like.schema.fields, T.StructField(BATCH, T.LongType())])
-    return spark.read.schema(schema).parquet(path).select(*columns)
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, by_day: bool = False) -> DataFrame:
-    """Write ``df`` as batch ``batch_id`` of the table at ``path``; return that batch read back.
-
-    With ``by_day`` the table is partitioned by business day first, so recomputing
-    a few days reads only their partitions.
-    """
-    tagged = df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    parts = ("oper_day", BATCH) if by_day else (BATCH,)
-    write_table(tagged, path, partition_by=parts, dynamic=True)
-    return (df.sparkSession.read.schema(tagged.schema).parquet(path)
-            .where(F.col(BATCH) == batch_id).select(*df.columns))
+    """A landed table read with the schema of ``like``; None before its first batch."""
+    return read_batches(spark, f"{target}/{name}", like.schema)
 
 
-def _seen(spark: SparkSession, target: str, name: str, batch_id: int, days: list | None = None) -> DataFrame | None:
-    """Fragment ids landed in ``target/name`` by earlier batches (only the given days when set)."""
-    path = f"{target}/{name}"
-    if not path_exists(spark, path):
+def _seen(rows: DataFrame, target: str, name: str, batch_id: int, days: list | None = None) -> DataFrame | None:
+    """Ids of the fragments that other batches landed in ``target/name`` (only on the given days when set)."""
+    columns = [*X.FRAGMENT_ID] + (["oper_day"] if days is not None else [])
+    keys = read_batches(rows.sparkSession, f"{target}/{name}", rows.select(*columns).schema, apart_from=batch_id)
+    if keys is None:
         return None
-    schema = KEY_SCHEMA + (", oper_day date" if days is not None else "")
-    keys = spark.read.schema(schema).parquet(path).where(F.col(BATCH) < batch_id)
     if days is not None:
         keys = keys.where(F.col("oper_day").isin(days) | F.col("oper_day").isNull())
     return keys.select(*X.FRAGMENT_ID).distinct()
@@ -106,13 +80,12 @@ def land_sales_batch(fragments: DataFrame, target: str, batch_id: int) -> DataFr
     so its lines fall on the same business days: only those days' partitions of
     the landed lines are read to find fragments landed before.
     """
-    spark = fragments.sparkSession
     rows = materialize(X.sales_landing_rows(X.classify_sales_fragments(X.distinct_fragments(fragments))))
     days = _days(rows)
-    fresh = _without_seen(rows, [_seen(spark, target, LINES, batch_id, days),
-                                 _seen(spark, target, QUARANTINE, batch_id)])
-    write_batch(X.quarantine_of_landing_rows(fresh), f"{target}/{QUARANTINE}", batch_id)
-    return write_batch(X.lines_of_landing_rows(fresh), f"{target}/{LINES}", batch_id, by_day=True)
+    fresh = _without_seen(rows, [_seen(rows, target, LINES, batch_id, days),
+                                 _seen(rows, target, QUARANTINE, batch_id)])
+    add_batch(X.quarantine_of_landing_rows(fresh), f"{target}/{QUARANTINE}", batch_id)
+    return add_batch(X.lines_of_landing_rows(fresh), f"{target}/{LINES}", batch_id, partition_by="oper_day")
 
 
 def land_loyalty_batch(fragments: DataFrame, target: str, batch_id: int) -> DataFrame:
@@ -120,12 +93,11 @@ def land_loyalty_batch(fragments: DataFrame, target: str, batch_id: int) -> Data
 
     A malformed fragment raises before anything of the batch is written.
     """
-    spark = fragments.sparkSession
     parsed = materialize(X.parse_loyalty_fragments(X.distinct_fragments(fragments)))
     X.require_valid(parsed)
     discounts = materialize(X.discount_lines_from_parsed(parsed))
-    fresh = _without_seen(discounts, [_seen(spark, target, DISCOUNTS, batch_id, _days(discounts))])
-    return write_batch(fresh, f"{target}/{DISCOUNTS}", batch_id, by_day=True)
+    fresh = _without_seen(discounts, [_seen(discounts, target, DISCOUNTS, batch_id, _days(discounts))])
+    return add_batch(fresh, f"{target}/{DISCOUNTS}", batch_id, partition_by="oper_day")
 
 
 def recompute_days(spark: SparkSession, target: str, days: DataFrame, dictionary: DataFrame,
@@ -154,8 +126,7 @@ def recompute_days(spark: SparkSession, target: str, days: DataFrame, dictionary
     # metric rows; readers drop markers (their key columns are NULL).
     markers = day_set.select(*[F.col(c) if c == "oper_day" else F.lit(None).cast(t).alias(c)
                                for c, t in ((f.name, f.dataType) for f in result.schema.fields)])
-    write_table(materialize(result.unionByName(markers)), f"{target}/{table}",
-                partition_by="oper_day", dynamic=True)
+    publish(result.unionByName(markers), f"{target}/{table}", partition_by="oper_day", keep_other_parts=True)
 
 
 def _no_fragments(spark: SparkSession) -> DataFrame:
@@ -183,14 +154,13 @@ def touched_days(*frames: DataFrame | None) -> DataFrame | None:
     return None if days is None else days.distinct()
 
 
-_SUM, _COUNT = metrics.SUM_MONEY, "bigint"
+_SUM, _COUNT = metrics.SUM_MONEY.simpleString(), "bigint"
 METRIC_TYPES = {"shop": "bigint", "oper_day": "date", "promo_name": "string", "shop_sales": _SUM,
                 "shop_receipts": _COUNT, "promo_sales": _SUM, "promo_receipts": _COUNT}
 
 
 def metrics_table(spark: SparkSession, target: str, table: str, columns: list[str]) -> DataFrame:
     """The maintained metrics without the day markers; no rows before the first landing."""
-    if not path_exists(spark, f"{target}/{table}"):
-        return spark.createDataFrame([], ", ".join(f"{c} {METRIC_TYPES[c]}" for c in columns))
-    rows = spark.read.parquet(f"{target}/{table}")
-    return rows.where(F.col("shop").isNotNull()).select(*columns)
+    none = spark.createDataFrame([], ", ".join(f"{c} {METRIC_TYPES[c]}" for c in columns))
+    rows = read_current(spark, f"{target}/{table}", like=none)
+    return none if rows is None else rows.where(F.col("shop").isNotNull())
