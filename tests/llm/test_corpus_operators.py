@@ -84,10 +84,12 @@ def test_lookups_go_through_the_directory(docs):
         assert exact_dedup.look_up(docs, *part).where("keep_id is null").count() == held
 
 
-def test_buckets_split_until_they_fit(spark):
-    entries = spark.range(2000).selectExpr("xxhash64(id) as key")
+@pytest.mark.parametrize("key", ["xxhash64(id)", "shiftleft(id, 30)"])  # the latter share their first 20 bits
+def test_buckets_split_until_they_fit(spark, key):
+    entries = spark.range(2000).selectExpr(f"{key} as key")
     slots = exact_dedup.directory(entries, bucket_entries=300)
-    held = entries.selectExpr("shiftrightunsigned(key, 48) as slot").join(slots, "slot").groupBy("bucket").count().collect()
+    bits = slots.first().bits
+    held = entries.selectExpr(f"shiftrightunsigned(key, {64 - bits}) as slot").join(slots, "slot").groupBy("bucket").count().collect()
     assert sum(r["count"] for r in held) == 2000 and max(r["count"] for r in held) <= 300 and len(held) >= 8
 
 

@@ -7,7 +7,8 @@ so a text copied a million times is one entry and never overfills a bucket. Entr
 collide are chained: they are grouped by key and bytes, so only equal bytes share an entry.
 
 Buckets own ranges of the key space. A bucket is named by the first bits of its keys; one that
-would hold more than ``bucket_entries`` is split by the next bit, which doubles the directory. One
+would hold more than ``bucket_entries`` is split by the next bit, which doubles the directory. The
+directory grows with the corpus, so buckets never do. One
 task writes each bucket to the shared checkpoint folder. A lookup finds a text's bucket by its key in the
 directory, and its entry in that bucket by key and digest.
 
@@ -16,14 +17,14 @@ Everything is DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tillroll.llm.rows import broadcast_if_small, free_name
+from tillroll.llm.rows import BROADCAST_BYTES, broadcast_if_small, free_name
 
 BUCKET_ENTRIES = 16_384
-# The directory is refined from a histogram over this many leading key bits, so it
-# has at most 2 ** MAX_DEPTH rows; buckets of the last depth may hold more entries.
-MAX_DEPTH = 16
+KEY_BITS = 63  # of a key that a directory can tell apart
 
 
 def normalised(text: Column) -> Column:
@@ -33,23 +34,32 @@ def normalised(text: Column) -> Column:
 
 
 def directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """The bucket of each ``slot`` (the first MAX_DEPTH bits of ``key``) in use: ``slot, depth, bucket``.
+    """The bucket of each ``slot`` in use: ``slot, bits, depth, bucket``.
 
-    A slot belongs to the widest range around it that is not overfull. ``bucket`` is the
-    range's first slot, which no other bucket has.
+    A slot is the first ``bits`` bits of a ``key``. They are as many as it takes for no slot to be overfull, unless more
+    than ``bucket_entries`` entries share one key. A slot belongs to the widest range around it that is not overfull;
+    ``bucket`` is the range's first slot, which no other bucket has.
     """
-    slots = entries.groupBy(_slot("key").alias("slot")).agg(F.count("*").alias("n"))
-    depths = F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))).alias("depth")
-    width = F.pow(F.lit(2), F.lit(MAX_DEPTH) - F.col("depth")).cast("long")
+    bits = max(1, math.ceil(math.log2(max(1, entries.count()) / bucket_entries)) + 1)
+    slots = _count_slots(entries, bits)
+    while bits < KEY_BITS and not slots.where(F.col("n") > bucket_entries).isEmpty():
+        bits += 1
+        slots = _count_slots(entries, bits)
+    depths = F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")
+    width = F.pow(F.lit(2), F.lit(bits) - F.col("depth")).cast("long")
     ranges = slots.select("slot", "n", depths).withColumn("bucket", F.col("slot") - F.col("slot") % width)
-    full = ranges.groupBy("depth", "bucket").agg(F.sum("n").alias("n"), F.collect_list("slot").alias("slots"))
-    fits = full.where((F.col("n") <= bucket_entries) | (F.col("depth") == MAX_DEPTH))
-    widest = fits.select(F.explode("slots").alias("slot"), F.struct("depth", "bucket").alias("at"))
-    return widest.groupBy("slot").agg(F.min("at").alias("at")).select("slot", "at.depth", "at.bucket")
+    fits = (ranges.groupBy("depth", "bucket").agg(F.sum("n").alias("n"))
+            .where((F.col("n") <= bucket_entries) | (F.col("depth") == bits)).select("depth", "bucket"))
+    widest = ranges.join(fits, ["depth", "bucket"]).groupBy("slot").agg(F.min(F.struct("depth", "bucket")).alias("at"))
+    return widest.select("slot", F.lit(bits).alias("bits"), "at.depth", "at.bucket")
+
+
+def _count_slots(entries: DataFrame, bits: int) -> DataFrame:
+    return entries.groupBy(_slot("key", bits).alias("slot")).agg(F.count("*").alias("n")).checkpoint()
 
 
-def _slot(key: str) -> Column:
-    return F.shiftrightunsigned(F.col(key), 64 - MAX_DEPTH)
+def _slot(key: str, bits: int) -> Column:
+    return F.shiftrightunsigned(F.col(key), 64 - bits)
 
 
 def build_index(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text",
@@ -71,8 +81,12 @@ def build_index(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text
 
 def _with_bucket(keyed: DataFrame, slots: DataFrame) -> DataFrame:
     """``keyed`` with the bucket of each ``key``, null if the directory has none."""
-    slots = F.broadcast(slots.select("slot", "bucket"))  # at most 2 ** MAX_DEPTH rows
-    return keyed.withColumn("slot", _slot("key")).join(slots, "slot", "left").drop("slot")
+    first = slots.first()
+    bits = first["bits"] if first else 1
+    slots = slots.select("slot", "bucket")
+    # There are at most 2 ** bits rows of two longs.
+    slots = F.broadcast(slots) if 16 << bits <= BROADCAST_BYTES else slots
+    return keyed.withColumn("slot", _slot("key", bits)).join(slots, "slot", "left").drop("slot")
 
 
 def look_up(docs: DataFrame, index: DataFrame, slots: DataFrame, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
