@@ -13,6 +13,7 @@ A text's score is a logistic function of its summed weights and of its length.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -52,6 +53,9 @@ class _Fold(dict):
 _FOLD = _Fold()
 
 
+_WORD = re.compile(r"\S+")
+
+
 def fold(text: str) -> str:
     """Lower case, look-alikes and stand-ins as Latin letters, all else as spaces."""
     return f" {text.lower().translate(_FOLD)} "
@@ -92,7 +96,7 @@ class Matcher:
         for end, (term, weight) in self._automaton.iter(folded):
             start = end + 2 - len(term)
             stop = folded.index(" ", start)
-            after = folded[stop:stop + 60].split(maxsplit=1)
+            after = _WORD.search(folded, stop)
             word = folded[start:stop]
             yield term, weight, word, f"{word} {after[0]}" if after else word
 
