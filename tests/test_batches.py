@@ -10,6 +10,7 @@ import pytest
 from helpers import EXPORT_SCHEMA, fragment_rows
 from pyspark.sql import functions as F
 
+from tillroll.operators import metrics
 from tillroll.sinks import batches
 from tillroll.streaming import incremental, streams
 
@@ -87,3 +88,36 @@ def test_landing_many_loads_keeps_files_few_and_redelivery_adds_nothing(spark, s
     assert sorted(r.file_offset for r in landed.collect()) == [100 * n for n in range(11)]
     assert _files_per_part(landed)["oper_day=2025-04-29"] <= 4
     assert streams.landed_quarantine(spark, root).count() == 0
+
+
+def _discount(n: int, shop: int) -> str:
+    """A made-up discount on the line of receipt ``n``."""
+    return (f'<purchase saletime="2025-04-29T10:00:00+03:00" shop="{shop}" cash="1" shift="1" number="{n}">'
+            f'<discounts><discount positionId="1" goodCode="100" AdvertActExternalCode="A"/></discounts></purchase>')
+
+
+def _recompute(spark, root, metric, table, lines, discounts) -> set[int]:
+    """Bring the metrics up to date; returns the shops whose facts were read for it."""
+    shops = set()
+
+    def watched(kept):
+        shops.update(r.shop for r in kept.select("shop").distinct().collect())
+        return metric(kept)
+
+    names = spark.createDataFrame([("A", 100, "m", "Made up", "g")], "promo_code string, goods_code long, mechanic string, promo_name string, goods_name string")
+    touched = incremental.touched_shop_days(lines, discounts)
+    incremental.recompute_shop_days(spark, root, touched, names, watched, table)
+    return shops
+
+
+def test_shop_day_metrics_are_recomputed_only_for_the_shops_of_a_batch(spark, scratch):
+    root = _root(scratch)
+    none = incremental.discount_lines_like(spark)
+    in_two_shops = [_receipt(1), _receipt(2).replace('shop="1"', 'shop="2"'), _receipt(3).replace('shop="1"', 'shop="2"')]
+    receipts = spark.createDataFrame(fragment_rows(in_two_shops), EXPORT_SCHEMA)
+    metric = metrics.shop_day_metrics_by_receipt_key
+    first = incremental.land_sales_batch(receipts.where("file_offset < 200"), root, 0)
+    assert _recompute(spark, root, metric, streams.SHOP_DAY_TABLE, first, none) == {1, 2}
+    second = incremental.land_sales_batch(receipts.where("file_offset = 200"), root, 1)
+    assert _recompute(spark, root, metric, streams.SHOP_DAY_TABLE, second, none) == {2}
+    assert {(r.shop, int(r.shop_sales), r.shop_receipts) for r in streams.shop_day_metrics(spark, root).collect()} == {(1, 1, 1), (2, 5, 2)}

@@ -3,8 +3,8 @@
 Each run looks for loads it has not processed yet. A load is a
 ``(file_name, loaded_at)`` pair of either export, and a log of processed loads
 lives beside the metrics. The run lands the new loads' fragments, recomputes
-every business day they touch from everything landed so far, and replaces those
-days' partitions of the metrics table. The log is written last, so a run that
+every shop's business day they touch from everything landed so far, and replaces those
+rows of the metrics table. The log is written last, so a run that
 dies midway is simply repeated by the next run, and landing and recompute are
 idempotent (see ``tillroll.streaming.incremental``).
 """
@@ -59,6 +59,6 @@ def _refresh(spark: SparkSession, pos_export: DataFrame, loyalty_export: DataFra
 
     lines = inc.land_sales_batch(of_feed(pos_export, "sales"), target, batch_id)
     discounts = inc.land_loyalty_batch(of_feed(loyalty_export, "loyalty"), target, batch_id)
-    days = materialize(inc.touched_days(lines, discounts))
-    inc.recompute_days(spark, target, days, dictionary, metrics.shop_day_metrics_by_receipt_key, TABLE)
+    touched = materialize(inc.touched_shop_days(lines, discounts))
+    inc.recompute_shop_days(spark, target, touched, dictionary, metrics.shop_day_metrics_by_receipt_key, TABLE)
     add_batch(new_loads, log_path, batch_id)

@@ -100,11 +100,15 @@ def distinct_fragments(export: DataFrame) -> DataFrame:
 
 
 def fragments_to_parse(export: DataFrame) -> DataFrame:
-    """:func:`distinct_fragments`, spread over all cores if the export lies in fewer partitions than there are cores.
+    """:func:`distinct_fragments`, spread over all cores."""
+    return spread_over_cores(distinct_fragments(export), export)
+
+
+def spread_over_cores(fragments: DataFrame, export: DataFrame) -> DataFrame:
+    """``fragments`` of ``export``, dealt to all cores if the export lies in fewer partitions than there are cores.
 
     Small exports are often a single row group, which one task would parse alone. Large ones stay where they are.
     """
-    fragments = distinct_fragments(export)
     cores = export.sparkSession.sparkContext.defaultParallelism
     filled = export.select(F.spark_partition_id().alias("part")).distinct().count()
     return fragments.repartition(cores, *FRAGMENT_ID) if filled < cores else fragments

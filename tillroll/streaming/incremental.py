@@ -3,25 +3,25 @@
 A batch of export fragments (from a stream micro-batch or from newly loaded
 files) is landed in three steps:
 
-1. Fragments already landed in earlier batches are dropped with an anti-join on
-   ``(file_name, file_offset)`` against the landed tables, so a re-delivered
-   fragment adds nothing however late it comes. Only the partitions of the
-   batch's own business days are read for it.
+1. Fragments already landed in earlier batches are dropped before they are parsed, with an
+   anti-join on ``(file_name, file_offset)`` against a list of the landed ones, so a
+   re-delivered fragment adds nothing however late it comes. The others are parsed on all cores.
 2. The batch's lines (or discounts) and quarantined fragments are added to their
    tables (see :mod:`tillroll.sinks.batches`). Replaying a batch after a crash
    replaces exactly that batch, and small batches are merged as they add up.
-3. Day metrics are recomputed for every business day the batch touches, from all
-   data landed so far. A new version of the metrics table has those days' new rows
+3. Day metrics are recomputed for every shop's business day that the batch touches, from all
+   data landed so far. A new version of the metrics table has the new rows of those days
    and keeps the other days' partitions.
 
 No watermark is used: a file loaded days late lands and updates its day like
 any other, and a discount arriving before or after its sale still meets it,
-because each recompute reads both landed tables in full for the affected days.
+because each recompute reads all that both landed tables hold on the affected days of a shop.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators import facts as facts_ops
 from tillroll.operators import metrics
-from tillroll.sinks.batches import add_batch, read_batches
+from tillroll.sinks.batches import add_batch, newest_batch, read_batches
 from tillroll.sinks.versions import publish, read_current
 from tillroll.sources import xml_exports as X
 from tillroll.session import materialize
@@ -43,6 +43,9 @@ EXPORT_SCHEMA = T.StructType([
 LINES = "receipt_lines"
 QUARANTINE = "receipt_quarantine"
 DISCOUNTS = "discount_lines"
+# The fragments landed so far, by file and offset.
+SALES_FRAGMENTS = "sales_fragments"
+LOYALTY_FRAGMENTS = "loyalty_fragments"
 
 
 def landed_table(spark: SparkSession, target: str, name: str, like: DataFrame) -> DataFrame | None:
@@ -50,42 +53,34 @@ def landed_table(spark: SparkSession, target: str, name: str, like: DataFrame) -
     return read_batches(spark, f"{target}/{name}", like.schema)
 
 
-def _seen(rows: DataFrame, target: str, name: str, batch_id: int, days: list | None = None) -> DataFrame | None:
-    """Ids of the fragments that other batches landed in ``target/name`` (only on the given days when set)."""
-    columns = [*X.FRAGMENT_ID] + (["oper_day"] if days is not None else [])
-    keys = read_batches(rows.sparkSession, f"{target}/{name}", rows.select(*columns).schema, apart_from=batch_id)
-    if keys is None:
-        return None
-    if days is not None:
-        keys = keys.where(F.col("oper_day").isin(days) | F.col("oper_day").isNull())
-    return keys.select(*X.FRAGMENT_ID).distinct()
+def _unseen(fragments: DataFrame, target: str, name: str, tables: list[str], batch_id: int) -> DataFrame:
+    """The fragments, each once, that no other batch landed, by the list of landed ones in ``target/name``.
 
-
-def _without_seen(rows: DataFrame, seen: list[DataFrame | None]) -> DataFrame:
-    for keys in seen:
-        if keys is not None:
-            rows = rows.join(keys, list(X.FRAGMENT_ID), "left_anti")
-    return rows
-
-
-def _days(rows: DataFrame) -> list:
-    """The business days of a batch's landed rows: a short list of calendar days."""
-    return [r.oper_day for r in rows.where(F.col("oper_day").isNotNull()).select("oper_day").distinct().collect()]
+    Only the entries of the batch's own files are compared.
+    """
+    spark, keys, root = fragments.sparkSession, fragments.select(*X.FRAGMENT_ID), f"{target}/{name}"
+    if newest_batch(spark, root) is None:
+        # Tables landed before there was such a list name their fragments themselves.
+        landed = [read_batches(spark, f"{target}/{table}", keys.schema, apart_from=batch_id) for table in tables]
+        landed = [rows for rows in landed if rows is not None]
+        if landed:
+            add_batch(reduce(DataFrame.union, landed).distinct(), root, -1)
+    once = X.distinct_fragments(fragments)
+    listed = read_batches(spark, root, keys.schema, apart_from=batch_id)
+    if listed is None:
+        return once
+    own = listed.join(F.broadcast(fragments.select("file_name").distinct()), "file_name", "left_semi")
+    return once.join(own, list(X.FRAGMENT_ID), "left_anti")
 
 
 def land_sales_batch(fragments: DataFrame, target: str, batch_id: int) -> DataFrame:
-    """Land one batch of sales fragments; returns the batch's new lines.
-
-    The batch is parsed first. A fragment delivered again has the same content,
-    so its lines fall on the same business days: only those days' partitions of
-    the landed lines are read to find fragments landed before.
-    """
-    rows = materialize(X.sales_landing_rows(X.classify_sales_fragments(X.distinct_fragments(fragments))))
-    days = _days(rows)
-    fresh = _without_seen(rows, [_seen(rows, target, LINES, batch_id, days),
-                                 _seen(rows, target, QUARANTINE, batch_id)])
-    add_batch(X.quarantine_of_landing_rows(fresh), f"{target}/{QUARANTINE}", batch_id)
-    return add_batch(X.lines_of_landing_rows(fresh), f"{target}/{LINES}", batch_id, partition_by="oper_day")
+    """Land one batch of sales fragments; returns the batch's new lines."""
+    new = _unseen(fragments, target, SALES_FRAGMENTS, [LINES, QUARANTINE], batch_id)
+    rows = materialize(X.sales_landing_rows(X.classify_sales_fragments(X.spread_over_cores(new, fragments))))
+    add_batch(X.quarantine_of_landing_rows(rows), f"{target}/{QUARANTINE}", batch_id)
+    lines = add_batch(X.lines_of_landing_rows(rows), f"{target}/{LINES}", batch_id, partition_by="oper_day")
+    add_batch(new.select(*X.FRAGMENT_ID), f"{target}/{SALES_FRAGMENTS}", batch_id)
+    return lines
 
 
 def land_loyalty_batch(fragments: DataFrame, target: str, batch_id: int) -> DataFrame:
@@ -93,39 +88,44 @@ def land_loyalty_batch(fragments: DataFrame, target: str, batch_id: int) -> Data
 
     A malformed fragment raises before anything of the batch is written.
     """
-    parsed = materialize(X.parse_loyalty_fragments(X.distinct_fragments(fragments)))
+    new = _unseen(fragments, target, LOYALTY_FRAGMENTS, [DISCOUNTS], batch_id)
+    parsed = materialize(X.parse_loyalty_fragments(X.spread_over_cores(new, fragments)))
     X.require_valid(parsed)
-    discounts = materialize(X.discount_lines_from_parsed(parsed))
-    fresh = _without_seen(discounts, [_seen(discounts, target, DISCOUNTS, batch_id, _days(discounts))])
-    return add_batch(fresh, f"{target}/{DISCOUNTS}", batch_id, partition_by="oper_day")
+    discounts = add_batch(X.discount_lines_from_parsed(parsed), f"{target}/{DISCOUNTS}", batch_id, partition_by="oper_day")
+    add_batch(new.select(*X.FRAGMENT_ID), f"{target}/{LOYALTY_FRAGMENTS}", batch_id)
+    return discounts
 
 
-def recompute_days(spark: SparkSession, target: str, days: DataFrame, dictionary: DataFrame,
-                   metric: Callable[[DataFrame], DataFrame], table: str) -> None:
-    """Recompute ``metric`` for the business days in ``days`` and replace their partitions.
+def recompute_shop_days(spark: SparkSession, target: str, touched: DataFrame, dictionary: DataFrame,
+                        metric: Callable[[DataFrame], DataFrame], table: str) -> None:
+    """Recompute ``metric`` for the shops' days in ``touched``; other shops keep their rows of those days.
 
-    Lines and discounts join only within a day (the day is part of the line
-    key), so the facts of the affected days are complete when both landed
-    tables are restricted to those days.
+    Lines and discounts join only within a shop's day (both are part of the line
+    key), so the facts are complete when both landed tables are restricted to ``touched``.
     """
+    # A batch touches a handful of calendar days; naming them lets the scans
+    # read only those days' partitions of the landed tables.
+    days = [r.oper_day for r in touched.select("oper_day").distinct().collect()]
     lines = landed_table(spark, target, LINES, receipt_lines_like(spark))
-    if lines is None:
+    if not days or lines is None:
         return
     discounts = landed_table(spark, target, DISCOUNTS, discount_lines_like(spark))
     if discounts is None:
         discounts = discount_lines_like(spark)
-    day_set = days.where(F.col("oper_day").isNotNull()).select("oper_day").distinct()
-    # A batch touches a handful of calendar days; naming them lets the scans
-    # read only those days' partitions of the landed tables.
-    day_list = [r.oper_day for r in day_set.collect()]
-    lines = lines.where(F.col("oper_day").isin(day_list))
-    discounts = discounts.where(F.col("oper_day").isin(day_list))
-    kept = metrics.without_rounding(facts_ops.build_facts(lines, discounts, dictionary))
-    result = metric(kept)
+
+    def of_days(rows: DataFrame, how: str) -> DataFrame:
+        return rows.where(F.col("oper_day").isin(days)).join(F.broadcast(touched), ["oper_day", "shop"], how)
+
+    facts = facts_ops.build_facts(of_days(lines, "left_semi"), of_days(discounts, "left_semi"), dictionary)
+    result = metric(metrics.without_rounding(facts))
+    before = read_current(spark, f"{target}/{table}", like=result)
+    if before is not None:
+        result = result.unionByName(of_days(before.where(F.col("shop").isNotNull()), "left_anti"))
     # One marker row per recomputed day replaces a day even when it now has no
     # metric rows; readers drop markers (their key columns are NULL).
-    markers = day_set.select(*[F.col(c) if c == "oper_day" else F.lit(None).cast(t).alias(c)
-                               for c, t in ((f.name, f.dataType) for f in result.schema.fields)])
+    markers = touched.select("oper_day").distinct().select(
+        *[F.col(c) if c == "oper_day" else F.lit(None).cast(t).alias(c)
+          for c, t in ((f.name, f.dataType) for f in result.schema.fields)])
     publish(result.unionByName(markers), f"{target}/{table}", partition_by="oper_day", keep_other_parts=True)
 
 
@@ -135,23 +135,18 @@ def _no_fragments(spark: SparkSession) -> DataFrame:
 
 def receipt_lines_like(spark: SparkSession) -> DataFrame:
     """An empty frame with the receipt-line schema."""
-    return X.receipt_lines(_no_fragments(spark))
+    return X.receipt_lines_from_classified(X.classify_sales_fragments(_no_fragments(spark)))
 
 
 def discount_lines_like(spark: SparkSession) -> DataFrame:
     """An empty frame with the discount-line schema."""
-    return X.discount_lines(_no_fragments(spark))
-
-
-def touched_days(*frames: DataFrame | None) -> DataFrame | None:
-    """The distinct business days of the given line or discount frames."""
-    days = None
-    for f in frames:
-        if f is None:
-            continue
-        d = f.select("oper_day")
-        days = d if days is None else days.unionByName(d)
-    return None if days is None else days.distinct()
+    return X.discount_lines_from_parsed(X.parse_loyalty_fragments(_no_fragments(spark)))
+
+
+def touched_shop_days(lines: DataFrame, discounts: DataFrame) -> DataFrame:
+    """The distinct days and shops of the given lines and discounts; those without a day or shop have no metrics."""
+    keys = ["oper_day", "shop"]
+    return lines.select(*keys).unionByName(discounts.select(*keys)).dropna().distinct()
 
 
 _SUM, _COUNT = metrics.SUM_MONEY.simpleString(), "bigint"

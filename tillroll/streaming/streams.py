@@ -69,7 +69,7 @@ def start_day_metrics(spark: SparkSession, sales_dir: str, loyalty_dir: str, dic
 
     Both exports are one streaming query (a union of two file streams). Each
     micro-batch lands its new fragments, then recomputes the metrics of every
-    business day they touch from everything landed so far.
+    shop's business day they touch from everything landed so far.
     """
     metric, table = ((metrics.shop_day_metrics_by_receipt_key, SHOP_DAY_TABLE) if by == "shop"
                      else (metrics.promo_day_metrics, PROMO_DAY_TABLE))
@@ -83,8 +83,8 @@ def start_day_metrics(spark: SparkSession, sales_dir: str, loyalty_dir: str, dic
             with temporary_tables(spark):
                 lines = inc.land_sales_batch(batch.where(F.col(FEED) == "sales").drop(FEED), target, batch_id)
                 discounts = inc.land_loyalty_batch(batch.where(F.col(FEED) == "loyalty").drop(FEED), target, batch_id)
-                days = materialize(inc.touched_days(lines, discounts))
-                inc.recompute_days(spark, target, days, fixed_dictionary, metric, table)
+                touched = materialize(inc.touched_shop_days(lines, discounts))
+                inc.recompute_shop_days(spark, target, touched, fixed_dictionary, metric, table)
         finally:
             batch.unpersist()
 
