@@ -121,3 +121,15 @@ def test_shop_day_metrics_are_recomputed_only_for_the_shops_of_a_batch(spark, sc
     second = incremental.land_sales_batch(receipts.where("file_offset = 200"), root, 1)
     assert _recompute(spark, root, metric, streams.SHOP_DAY_TABLE, second, none) == {2}
     assert {(r.shop, int(r.shop_sales), r.shop_receipts) for r in streams.shop_day_metrics(spark, root).collect()} == {(1, 1, 1), (2, 5, 2)}
+
+
+def test_a_late_discount_changes_the_promotions_of_its_shop_only(spark, scratch):
+    root = _root(scratch)
+    receipts = spark.createDataFrame(fragment_rows([_receipt(1), _receipt(2).replace('shop="1"', 'shop="2"')]), EXPORT_SCHEMA)
+    discounts = spark.createDataFrame(fragment_rows([_discount(1, 1), _discount(2, 2)]), EXPORT_SCHEMA)
+    lines = incremental.land_sales_batch(receipts, root, 0)
+    first = incremental.land_loyalty_batch(discounts.where("file_offset = 0"), root, 0)
+    assert _recompute(spark, root, metrics.promo_day_metrics, streams.PROMO_DAY_TABLE, lines, first) == {1, 2}
+    late = incremental.land_loyalty_batch(discounts.where("file_offset = 100"), root, 1)
+    assert _recompute(spark, root, metrics.promo_day_metrics, streams.PROMO_DAY_TABLE, lines.limit(0), late) == {2}
+    assert {(r.shop, r.promo_name, int(r.promo_sales)) for r in streams.promo_day_metrics(spark, root).collect()} == {(1, "Made up", 1), (2, "Made up", 2)}
