@@ -133,3 +133,26 @@ def test_a_late_discount_changes_the_promotions_of_its_shop_only(spark, scratch)
     late = incremental.land_loyalty_batch(discounts.where("file_offset = 100"), root, 1)
     assert _recompute(spark, root, metrics.promo_day_metrics, streams.PROMO_DAY_TABLE, lines.limit(0), late) == {2}
     assert {(r.shop, r.promo_name, int(r.promo_sales)) for r in streams.promo_day_metrics(spark, root).collect()} == {(1, "Made up", 1), (2, "Made up", 2)}
+
+
+def _watch_parsing(monkeypatch, name: str) -> list[tuple[int, int]]:
+    """For each later call of this parser: how many fragments it gets, and in how many partitions."""
+    calls, parse = [], getattr(incremental.X, name)
+
+    def watched(fragments):
+        calls.append((fragments.count(), fragments.rdd.getNumPartitions()))
+        return parse(fragments)
+
+    monkeypatch.setattr(incremental.X, name, watched)
+    return calls
+
+
+def test_new_receipts_are_parsed_on_all_cores_and_landed_ones_not_again(spark, scratch, monkeypatch):
+    root = _root(scratch)
+    receipts = spark.createDataFrame(fragment_rows([_receipt(n) for n in range(3)]), EXPORT_SCHEMA).coalesce(1)
+    # These lines were landed without a list of fragments.
+    batches.add_batch(incremental.X.receipt_lines(receipts.where("file_offset = 0")), f"{root}/{incremental.LINES}", 0, partition_by="oper_day")
+    calls = _watch_parsing(monkeypatch, "classify_sales_fragments")
+    assert incremental.land_sales_batch(receipts.where("file_offset < 200"), root, 1).count() == 1
+    assert incremental.land_sales_batch(receipts, root, 2).count() == 1
+    assert calls == [(1, spark.sparkContext.defaultParallelism)] * 2
