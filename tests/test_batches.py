@@ -156,3 +156,12 @@ def test_new_receipts_are_parsed_on_all_cores_and_landed_ones_not_again(spark, s
     assert incremental.land_sales_batch(receipts.where("file_offset < 200"), root, 1).count() == 1
     assert incremental.land_sales_batch(receipts, root, 2).count() == 1
     assert calls == [(1, spark.sparkContext.defaultParallelism)] * 2
+
+
+def test_new_discounts_are_parsed_on_all_cores_and_landed_ones_not_again(spark, scratch, monkeypatch):
+    root = _root(scratch)
+    discounts = spark.createDataFrame(fragment_rows([_discount(n, 1) for n in range(2)]), EXPORT_SCHEMA).coalesce(1)
+    calls = _watch_parsing(monkeypatch, "parse_loyalty_fragments")
+    assert incremental.land_loyalty_batch(discounts.where("file_offset = 0"), root, 0).count() == 1
+    assert incremental.land_loyalty_batch(discounts, root, 1).count() == 1
+    assert calls == [(1, spark.sparkContext.defaultParallelism)] * 2
