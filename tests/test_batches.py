@@ -165,3 +165,22 @@ def test_new_discounts_are_parsed_on_all_cores_and_landed_ones_not_again(spark,
     assert incremental.land_loyalty_batch(discounts.where("file_offset = 0"), root, 0).count() == 1
     assert incremental.land_loyalty_batch(discounts, root, 1).count() == 1
     assert calls == [(1, spark.sparkContext.defaultParallelism)] * 2
+
+
+def _watch_tables(monkeypatch) -> list[list[str]]:
+    """The columns of each intermediate table that is written from now on."""
+    written = []
+    for module in (incremental, incremental.X):
+        def watched(df, *args, write=module.materialize):
+            written.append(df.columns)
+            return write(df, *args)
+
+        monkeypatch.setattr(module, "materialize", watched)
+    return written
+
+
+def test_receipts_delivered_twice_in_a_batch_are_parsed_from_one_pass(spark, scratch, monkeypatch):
+    receipts = spark.createDataFrame(fragment_rows([_receipt(n) for n in range(2)]), EXPORT_SCHEMA)
+    written = _watch_tables(monkeypatch)
+    assert incremental.land_sales_batch(receipts.union(receipts), _root(scratch), 0).count() == 2
+    assert len(written) == 1

@@ -56,7 +56,7 @@ def landed_table(spark: SparkSession, target: str, name: str, like: DataFrame) -
 def _unseen(fragments: DataFrame, target: str, name: str, tables: list[str], batch_id: int) -> DataFrame:
     """The fragments, each once, that no other batch landed, by the list of landed ones in ``target/name``.
 
-    Only the entries of the batch's own files are compared.
+    Only the entries of the batch's own files are compared. One shuffle drops the batch's copies and deals it to all cores.
     """
     spark, keys, root = fragments.sparkSession, fragments.select(*X.FRAGMENT_ID), f"{target}/{name}"
     if newest_batch(spark, root) is None:
@@ -65,7 +65,8 @@ def _unseen(fragments: DataFrame, target: str, name: str, tables: list[str], bat
         landed = [rows for rows in landed if rows is not None]
         if landed:
             add_batch(reduce(DataFrame.union, landed).distinct(), root, -1)
-    once = X.distinct_fragments(fragments)
+    parts = max(spark.sparkContext.defaultParallelism, fragments.rdd.getNumPartitions())
+    once = fragments.select(*X.FRAGMENT_ID, "xml").repartition(parts, *X.FRAGMENT_ID).distinct()
     listed = read_batches(spark, root, keys.schema, apart_from=batch_id)
     if listed is None:
         return once
@@ -76,10 +77,11 @@ def _unseen(fragments: DataFrame, target: str, name: str, tables: list[str], bat
 def land_sales_batch(fragments: DataFrame, target: str, batch_id: int) -> DataFrame:
     """Land one batch of sales fragments; returns the batch's new lines."""
     new = _unseen(fragments, target, SALES_FRAGMENTS, [LINES, QUARANTINE], batch_id)
-    rows = materialize(X.sales_landing_rows(X.classify_sales_fragments(X.spread_over_cores(new, fragments))))
+    rows = materialize(X.sales_landing_rows(X.classify_sales_fragments(new)))
     add_batch(X.quarantine_of_landing_rows(rows), f"{target}/{QUARANTINE}", batch_id)
     lines = add_batch(X.lines_of_landing_rows(rows), f"{target}/{LINES}", batch_id, partition_by="oper_day")
-    add_batch(new.select(*X.FRAGMENT_ID), f"{target}/{SALES_FRAGMENTS}", batch_id)
+    # Receipts without lines are not listed: landed again, they add nothing.
+    add_batch(rows.select(*X.FRAGMENT_ID).distinct(), f"{target}/{SALES_FRAGMENTS}", batch_id)
     return lines
 
 
