@@ -184,3 +184,10 @@ def test_receipts_delivered_twice_in_a_batch_are_parsed_from_one_pass(spark, scr
     written = _watch_tables(monkeypatch)
     assert incremental.land_sales_batch(receipts.union(receipts), _root(scratch), 0).count() == 2
     assert len(written) == 1
+
+
+def test_discounts_are_landed_without_a_second_copy_of_their_text(spark, scratch, monkeypatch):
+    discounts = spark.createDataFrame(fragment_rows([_discount(n, 1) for n in range(2)]), EXPORT_SCHEMA)
+    written = _watch_tables(monkeypatch)
+    assert incremental.land_loyalty_batch(discounts.union(discounts), _root(scratch), 0).count() == 2
+    assert len(written) == 1 and "xml" not in written[0]
