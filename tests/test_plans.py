@@ -61,3 +61,9 @@ def test_turnover_shares_gather_no_promotions_in_one_task(sources):
     lines, discounts, dictionary = sources
     sales = summaries.sales_by_promo(metrics.enrich_facts(F_.build_facts(lines, discounts, dictionary)))
     assert "Window" not in _plan(summaries.with_turnover_share(sales))
+
+
+def test_fragments_are_not_searched_by_regex_to_trim_them(spark):
+    fragments = spark.createDataFrame([], "file_name string, file_offset long, xml string")
+    for parsed in (X.classify_sales_fragments(fragments), X.parse_loyalty_fragments(fragments)):
+        assert "regexp_replace(xml" not in parsed._jdf.queryExecution().optimizedPlan().toString()

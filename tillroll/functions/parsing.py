@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Leading and trailing white space of any kind (Spark's trim only strips spaces).
-SURROUNDING_SPACE = r"^\s+|\s+$"
+# White space of any kind (Spark's trim only strips spaces unless told otherwise).
+WHITE_SPACE = " \t\n\x0b\f\r"
 # A plain decimal number: optional sign, digits, optional fraction. No exponent,
 # no thousands separator, no decimal comma.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -28,7 +28,7 @@ QUANTITY = T.DecimalType(18, 3)
 
 def strip_space(c: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, SURROUNDING_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def repair_bare_ampersands(c: Column) -> Column:
@@ -37,7 +37,7 @@ def repair_bare_ampersands(c: Column) -> Column:
 
 
 def has_bare_ampersand(c: Column) -> Column:
-    return c.rlike(BARE_AMPERSAND)
+    return c.contains("&") & c.rlike(BARE_AMPERSAND)
 
 
 def business_day(c: Column) -> Column:

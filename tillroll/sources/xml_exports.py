@@ -125,11 +125,6 @@ def parsed_once(parse: Column) -> Column:
     return F.explode(F.array(parse))
 
 
-def _occurrences(x: Column, token: str) -> Column:
-    """How often ``token`` occurs in ``x`` (plain substring search, no regex)."""
-    return (F.length(x) - F.length(F.replace(x, F.lit(token), F.lit("")))) / len(token)
-
-
 def _markup_free(text: Column) -> Column:
     """The text without comments, CDATA sections and declarations, trimmed."""
     marked = text.contains("<!") | text.contains("<?")
@@ -140,16 +135,16 @@ def _single_purchase(x: Column) -> Column:
     """The trimmed, markup-free text holds exactly one <purchase> element and nothing after it.
 
     Together with a successful parse of the first element this rejects a second
-    root element or trailing content. Substring counts settle most fragments; only
+    root element or trailing content. Plain searches settle most fragments; only
     those with other elements named like ``purchase...`` are searched for the full name.
     """
-    opens = F.when(_occurrences(x, "<purchase") == 1, 1).otherwise(F.regexp_count(x, F.lit(r"<purchase[\s/>]")))
-    closes = F.when(_occurrences(x, "</purchase") <= 1, _occurrences(x, "</purchase")).otherwise(
-        F.regexp_count(x, F.lit(r"</purchase\s*>")))
     head_ok = F.substring(x, 1, 10).rlike(PURCHASE_START_AT_HEAD)
-    closed = (closes == 1) & F.substring_index(x, "</", -1).rlike(PURCHASE_END_AT_TAIL)
-    self_closed = (closes == 0) & (_occurrences(x, "<") == 1) & x.endswith("/>")
-    return head_ok & (opens == 1) & (closed | self_closed)
+    opened_once = (F.locate("<purchase", x, 2) == 0) | (F.regexp_count(x, F.lit(r"<purchase[\s/>]")) == 1)
+    last = F.substring_index(x, "</", -1)
+    first_end_is_last = F.locate("</purchase", x) == F.length(x) - F.length(last) - 1
+    closed = last.rlike(PURCHASE_END_AT_TAIL) & (first_end_is_last | (F.regexp_count(x, F.lit(r"</purchase\s*>")) == 1))
+    self_closed = x.endswith("/>") & (F.locate("<", x, 2) == 0)
+    return head_ok & opened_once & (closed | self_closed)
 
 
 def _positions(purchase: Column) -> Column:
@@ -278,16 +273,17 @@ def malformed_loyalty_fragments(export: DataFrame) -> DataFrame:
     return parse_loyalty_fragments(distinct_fragments(export)).where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
 
 
-def discount_lines_from_parsed(parsed: DataFrame, given: bool = False) -> DataFrame:
-    """One typed row per ``<discount>`` at any depth below the purchase.
+def loyalty_landing_rows(parsed: DataFrame, given: bool = False) -> DataFrame:
+    """One typed row per ``<discount>`` at any depth below the purchase, and one for each fragment without any.
 
     Discount start tags are cut out in document order and each is read with
     ``from_xml`` as a self-contained element, so entity references decode as in
     the whole document. The discount's own ``amount`` is dropped unless ``given``
-    asks for it, in a column of that name.
+    asks for it, in a column of that name. ``valid`` tells whether the fragment is well-formed, so that
+    one parse serves both the strictness check and the discounts.
     """
     tags = F.regexp_extract_all(F.col("_text"), F.lit(DISCOUNT_TAG), F.lit(0))
-    exploded = parsed.select("file_name", "file_offset", "purchase", F.posexplode(tags).alias("pos", "tag"))
+    exploded = parsed.select("file_name", "file_offset", "purchase", "valid", F.posexplode_outer(tags).alias("pos", "tag"))
     as_element = F.regexp_replace(F.col("tag"), r"\s*/?>$", "/>")
     with_discount = exploded.select("*", F.from_xml(as_element, DISCOUNT_SCHEMA, XML_OPTIONS).alias("d"))
     h = F.col("purchase")
@@ -311,9 +307,19 @@ def discount_lines_from_parsed(parsed: DataFrame, given: bool = False) -> DataFr
         "file_offset",
         (F.col("pos") + 1).cast("int").alias("discount_index"),
         *([plain_decimal(d.amount, MONEY).alias("given")] if given else []),
+        "valid",
     )
 
 
+def discounts_of_landing_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("discount_index").isNotNull()).drop("valid")
+
+
+def discount_lines_from_parsed(parsed: DataFrame, given: bool = False) -> DataFrame:
+    """The discounts of :func:`loyalty_landing_rows`."""
+    return discounts_of_landing_rows(loyalty_landing_rows(parsed, given))
+
+
 def discount_lines(export: DataFrame) -> DataFrame:
     """Typed discount lines of a loyalty export, without the strictness check.
 

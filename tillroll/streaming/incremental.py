@@ -91,10 +91,10 @@ def land_loyalty_batch(fragments: DataFrame, target: str, batch_id: int) -> Data
     A malformed fragment raises before anything of the batch is written.
     """
     new = _unseen(fragments, target, LOYALTY_FRAGMENTS, [DISCOUNTS], batch_id)
-    parsed = materialize(X.parse_loyalty_fragments(new).drop("xml"))
-    X.require_valid(parsed)
-    discounts = add_batch(X.discount_lines_from_parsed(parsed), f"{target}/{DISCOUNTS}", batch_id, partition_by="oper_day")
-    add_batch(parsed.select(*X.FRAGMENT_ID), f"{target}/{LOYALTY_FRAGMENTS}", batch_id)
+    rows = materialize(X.loyalty_landing_rows(X.parse_loyalty_fragments(new)))
+    X.require_valid(rows)
+    discounts = add_batch(X.discounts_of_landing_rows(rows), f"{target}/{DISCOUNTS}", batch_id, partition_by="oper_day")
+    add_batch(rows.select(*X.FRAGMENT_ID).distinct(), f"{target}/{LOYALTY_FRAGMENTS}", batch_id)
     return discounts
 
 
