@@ -7,6 +7,7 @@ import brute_force as bf
 import pytest
 from helpers import EXPORT_SCHEMA, assert_same_rows, fragment_rows, read_rows, rows_of
 
+from tillroll.plans import report
 from tillroll.sources import xml_exports as X
 
 # Fragments written by hand for these tests; shops, receipts and items are made up.
@@ -158,3 +159,17 @@ def test_texts_are_not_shuffled_to_drop_copies(spark):
     assert "Exchange" not in unique._jdf.queryExecution().executedPlan().toString()
     copied = X.distinct_fragments(spark.createDataFrame(rows + rows[:1], EXPORT_SCHEMA))
     assert sorted(r.file_offset for r in copied.collect()) == [0, 1, 2, 3]
+
+
+def test_discounts_are_checked_and_typed_in_one_pass(loyalty, scratch, monkeypatch):
+    written = []
+
+    def watched(df, write=report.materialize):
+        written.append(df.columns)
+        return write(df)
+
+    monkeypatch.setattr(report, "materialize", watched)
+    landed = report.land_discount_lines(loyalty, f"{scratch}/landed")
+    assert landed.columns == X.DISCOUNT_LINE_COLUMNS
+    assert_same_rows(rows_of(landed), rows_of(X.discount_lines(loyalty)))
+    assert written == [[*X.DISCOUNT_LINE_COLUMNS, "valid"]]

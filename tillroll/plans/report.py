@@ -22,7 +22,7 @@ from tillroll.sinks.versions import files_identity, reuse
 from tillroll.sources import xml_exports as X
 from tillroll.sources.dictionary import read_promo_dictionary
 from tillroll.sources.xml_files import read_export_files
-from tillroll.session import materialize, scratch_path
+from tillroll.session import materialize
 
 # Raised whenever the landed tables would come out differently, so that kept ones are made anew.
 LANDING_RULES = "rules 1"
@@ -55,17 +55,19 @@ def land_receipt_lines(pos_export: DataFrame, out: str) -> DataFrame:
         rows.unpersist()
 
 
+def checked_discounts(loyalty_export: DataFrame, given: bool = False) -> DataFrame:
+    """The typed discounts of the loyalty export; fails on malformed XML. Each fragment is parsed once, in one pass."""
+    rows = materialize(X.loyalty_landing_rows(X.parse_loyalty_fragments(X.fragments_to_parse(loyalty_export)), given))
+    X.require_valid(rows)
+    return X.discounts_of_landing_rows(rows)
+
+
 def land_discount_lines(loyalty_export: DataFrame, out: str, given: bool = False) -> DataFrame:
     """Land the loyalty export strictly: fail, writing nothing, on malformed XML.
 
     With ``given``, a column of that name holds what each discount gave.
     """
-    parsed = X.parse_loyalty_fragments(X.fragments_to_parse(loyalty_export)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        X.require_valid(parsed)
-        return landed(X.discount_lines_from_parsed(parsed, given), f"{out}/discount_lines")
-    finally:
-        parsed.unpersist()
+    return landed(checked_discounts(loyalty_export, given), f"{out}/discount_lines")
 
 
 def reuse_receipt_lines(spark: SparkSession, pos_path: str, root: str) -> DataFrame:
@@ -83,7 +85,7 @@ def reuse_receipt_lines(spark: SparkSession, pos_path: str, root: str) -> DataFr
 def reuse_discount_lines(spark: SparkSession, loyalty_path: str, root: str) -> DataFrame:
     """As :func:`reuse_receipt_lines`, for the loyalty export. Malformed XML fails each time and keeps nothing."""
     def land() -> DataFrame:
-        return land_discount_lines(spark.read.parquet(loyalty_path), scratch_path(spark))
+        return checked_discounts(spark.read.parquet(loyalty_path))
 
     return reuse(spark, f"{root}/discount_lines", _source(spark, loyalty_path), land)
 
