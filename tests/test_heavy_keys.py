@@ -62,3 +62,13 @@ def test_splitting_changes_no_metrics(spark, data_dir, shuffled_joins, monkeypat
     split = metrics.enrich_facts(facts, land=materialize)
     assert "_piece" in split._jdf.queryExecution().optimizedPlan().toString()
     assert_same_rows(rows_of(split, plain.columns), rows_of(plain))
+
+
+def test_columns_that_place_a_row_do_not_pass_through_the_joins(spark, data_dir, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(metrics, "BROADCAST_METRICS_BYTES", -1)
+    base = data_dir / "odd"
+    tables = [spark.read.parquet(str(base / f"{t}.parquet")) for t in ("pos_export", "loyalty_export", "promo_dictionary")]
+    facts = materialize(facts_ops.build_facts(X.receipt_lines(tables[0]), X.discount_lines(tables[1]), tables[2]))
+    sales = metrics.enrich_facts(facts, land=materialize).select("goods_code", "item_sales", "promo_sales", "shop_sales")
+    plan = sales._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64(") == 1

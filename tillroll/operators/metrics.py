@@ -152,7 +152,8 @@ def enrich(kept: DataFrame, item_day: DataFrame, promo_day: DataFrame, shop_day:
     place = F.xxhash64(*DOCUMENT_ORDER)
     item_keys, promo_keys, shop_keys = ["oper_day", "shop", "goods_code"], ["oper_day", "shop", promo_key], ["shop", "oper_day"]
     if counts is not None:
-        joined = kept
+        # Computed once, so that the columns it is made of need not pass through every join.
+        joined, place = kept.withColumn("_place", place), F.col("_place")
         for day_metrics, keys in ((item_day, item_keys), (promo_day, promo_keys), (shop_day, shop_keys)):
             checked = broadcast_if_small(day_metrics, BROADCAST_METRICS_BYTES)
             joined = (split_heavy_keys(joined, day_metrics, keys, counts(), place) if checked is day_metrics
