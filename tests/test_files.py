@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import present
 from tillroll.session import materialize, scratch_path, temporary_tables
 from tillroll.sources import xml_exports as X
+from tillroll.sources import xml_files
 from tillroll.sources.dictionary import HEADERS, read_promo_dictionary
 from tillroll.sources.workbooks import workbook_cells
 from tillroll.sources.xml_files import read_export_files
@@ -155,3 +156,13 @@ def test_intermediate_tables_are_removed(spark):
 def test_detail_labels_cover_every_column():
     assert list(present.DETAIL_LABELS) == present.DETAIL_COLUMNS
     assert len(set(present.DETAIL_LABELS.values())) == len(present.DETAIL_COLUMNS)
+
+
+def test_small_files_are_cut_together(spark, tmp_path, monkeypatch):
+    for shop in range(600):
+        # A receipt made up for the test.
+        (tmp_path / f"{shop}.xml").write_text(f'<purchases><purchase shop="{shop}"></purchase></purchases>')
+    written = []
+    monkeypatch.setattr(xml_files, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    assert read_export_files(spark, str(tmp_path)).count() == 600
+    assert len(written[0].inputFiles()) <= spark.sparkContext.defaultParallelism + 1

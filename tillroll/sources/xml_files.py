@@ -28,9 +28,15 @@ SPACED_END = re.compile(rb"</purchase\s+>")
 # A comment, which the text may end before, or a CDATA section.
 HIDDEN = re.compile(rb"<!--.*?(-->|\Z)|<!\[CDATA\[.*?\]\]>", re.DOTALL)
 ENCODING = re.compile(rb"""(?:\xef\xbb\xbf)?<\?xml[^>]*?\sencoding\s*=\s*["']([A-Za-z0-9._-]+)["']""")
+# Encodings whose bytes are read as they are.
+PLAIN = ("utf-8", "ascii")
+
+# What opening a file costs, in bytes that a task could cut meanwhile. Spark's default of 4 MB is meant for plain scans, and
+# would give each task only a few of the small files.
+OPEN_COST_BYTES = 64 << 10
 
 PIECES = ("path string, part long, file_name string, file_size long, loaded_at timestamp, at long, length long, "
-          "encoding string, after_text boolean, after_comment boolean, "
+          "encoding string, is_utf8 boolean, after_text boolean, after_comment boolean, "
           "fragments array<struct<at: long, xml: binary, open: boolean, in_comment: boolean>>")
 
 
@@ -71,15 +77,17 @@ def fragments_of(text: bytes, seen: bytes, in_comment: bool | None) -> list[dict
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, position = None, 0
+    encoding = None  # that of the current part; only the part at the start of a file tells it
     cases: dict[bool, bool] = {}  # is the text inside a comment now, if the part started outside or inside one?
     for batch in batches:
-        rows = {c: [] for c in ("at", "length", "encoding", "after_text", "after_comment", "fragments")}
+        rows = {c: [] for c in ("at", "length", "encoding", "is_utf8", "after_text", "after_comment", "fragments")}
         for path, start, text in zip(*(batch.column(c).to_pylist() for c in ("path", "part", "text"))):
-            declared = None
+            named = None
             if (path, start) != part:
                 part, position = (path, start), 0
                 cases = {False: False, True: start > 0}
                 declared = ENCODING.match(text) if start == 0 else None
+                named = encoding = declared and codecs.lookup(declared[1].decode()).name
             known = cases[False] == cases[True]
             fragments = []
             for case in [False] if known else [False, True]:
@@ -87,12 +95,16 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 fragments += fragments_of(text, seen, None if known else case)
             if known:
                 cases[True] = cases[False]
-            for column, value in zip(rows, (position, len(text) + len(END), declared and codecs.lookup(declared[1].decode()).name,
+            recoded = encoding not in (None, *PLAIN)
+            if recoded:
+                for fragment in fragments:
+                    fragment["xml"] = fragment["xml"].decode(encoding, "replace").encode()
+            for column, value in zip(rows, (position, len(text) + len(END), named, recoded,
                                             cases[False], cases[True], fragments)):
                 rows[column].append(value)
             position += len(text) + len(END)
         fragment = pa.struct([("at", pa.int64()), ("xml", pa.binary()), ("open", pa.bool_()), ("in_comment", pa.bool_())])
-        types = [pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.bool_(), pa.list_(fragment)]
+        types = [pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.bool_(), pa.bool_(), pa.list_(fragment)]
         kept = ["path", "part", "file_name", "file_size", "loaded_at"]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *map(pa.array, rows.values(), types)],
                                          names=[*kept, *rows])
@@ -100,7 +112,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def as_text(xml: Column, encoding: str) -> Column:
     """Bytes as text. Encodings with one byte a character are read as Latin-1, and their upper half is then replaced."""
-    if encoding in ("utf-8", "ascii"):
+    if encoding in PLAIN:
         return xml.cast("string")
     upper = bytes(range(128, 256))
     characters = upper.decode(encoding, "replace")
@@ -123,7 +135,12 @@ def read_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("part"),
         "_metadata.file_name", "_metadata.file_size", F.col("_metadata.file_modification_time").alias("loaded_at"),
         F.col("value").cast("binary").alias("text"))
-    pieces = materialize(texts.mapInArrow(_cut, PIECES))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", OPEN_COST_BYTES)
+    try:
+        pieces = materialize(texts.mapInArrow(_cut, PIECES))
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
     file = Window.partitionBy("path")
     before = file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # A part without comment marks ends as it began, whichever that is.
@@ -134,13 +151,14 @@ def read_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
         F.coalesce(F.last("ends", ignorenulls=True).over(before), F.lit(False)).alias("began"),
         F.coalesce(F.max("encoding").over(file), F.lit("utf-8")).alias("encoding")))
     placed = pieces.drop("encoding").join(parts, ["path", "part"]).select(
-        "file_name", "loaded_at", (F.col("base") + F.col("at")).alias("start"), "length", "file_size", "began", "encoding",
+        "file_name", "loaded_at", (F.col("base") + F.col("at")).alias("start"), "length", "file_size", "began", "encoding", "is_utf8",
         F.explode("fragments").alias("fragment")).where("fragment.in_comment is null or fragment.in_comment = began")
     # Only the text after the last end tag of a file has none.
     ended = F.col("fragment.open") & (F.col("start") + F.col("length") <= F.col("file_size"))
     xml = F.lit(None).cast("string")
     for (encoding,) in parts.select("encoding").distinct().collect():
         xml = F.when(F.col("encoding") == encoding, as_text(F.col("fragment.xml"), encoding)).otherwise(xml)
+    xml = F.when(F.col("is_utf8"), F.col("fragment.xml").cast("string")).otherwise(xml)
     return placed.select(
         F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (F.col("start") + F.col("fragment.at")).alias("file_offset"), "loaded_at",
